@@ -34,7 +34,7 @@ def parse_sale_date(c: Column | str, formats: tuple[str, ...] = SALE_DATE_FORMAT
     no known spelling gives null.
     """
     t = F.trim(_col(c))
-    return F.coalesce(*[F.try_to_date(t, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(t, fmt) for fmt in formats])
 
 
 def percent_of(part: Column | str, whole: Column | str) -> Column:
