@@ -43,8 +43,13 @@ def percent_of(part: Column | str, whole: Column | str) -> Column:
 
 
 def mean_money(c: Column | str) -> Column:
-    """Exact mean of a decimal column, rounded half away from zero to cents."""
-    return F.round(F.avg(_col(c)), 2).cast("decimal(18,2)")
+    """Mean of a decimal column, rounded half away from zero to cents.
+
+    The sum and count are kept exact and divided at 12 decimal places before
+    the single rounding, so no intermediate rounding can move a half cent.
+    """
+    c = _col(c)
+    return F.round(F.try_divide(F.sum(c), F.count(c)), 2).cast("decimal(18,2)")
 
 
 def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:

@@ -53,4 +53,4 @@ def extreme_rows(df: DataFrame, keys: Sequence[str], value: str, largest: bool =
     for k in keys:
         known = known & F.col(k).isNotNull()
     best = df.where(known).groupBy(*keys).agg(agg.alias(value))
-    return df.join(best, on=[*keys, value], how="left_semi")
+    return df.join(best, on=[*keys, value], how="left_semi").select(*df.columns)
