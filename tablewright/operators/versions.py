@@ -25,19 +25,21 @@ def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/{LOG}"
 
 
-def commit_version(df: DataFrame, root: str, tag: int | None = None) -> str:
-    """Write ``df`` as the new current version of the table at ``root``.
+def commit_version(tables: DataFrame | dict[str, DataFrame], root: str, tag: int | None = None) -> str:
+    """Write ``tables`` as the new current version of the table set at ``root``.
 
-    ``tag`` is an optional caller sequence number (a stream's batch id) that
-    is recorded with the version.
+    ``tables`` is one DataFrame or several named ones; several are committed
+    together by one log entry, so readers never see one updated without the
+    others.  ``tag`` is an optional caller sequence number (a stream's batch
+    id) recorded with the version.
     """
-    spark = df.sparkSession
+    named = tables if isinstance(tables, dict) else {"": tables}
+    spark = next(iter(named.values())).sparkSession
     stamp = time.time_ns()
     path = f"{root.rstrip('/')}/v-{stamp:020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
-    entry = spark.createDataFrame(
-        [(stamp, path, tag)], "version long, path string, tag long"
-    )
+    for name, df in named.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{name}" if name else path)
+    entry = spark.createDataFrame([(stamp, path, tag)], "version long, path string, tag long")
     entry.coalesce(1).write.mode("append").parquet(_log_path(root))
     return path
 
@@ -58,13 +60,13 @@ def current_path(spark: SparkSession, root: str) -> str | None:
     return row["path"] if row else None
 
 
-def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """Read the newest committed version of the table at ``root``."""
+def read_current(spark: SparkSession, root: str, schema=None, name: str = "") -> DataFrame | None:
+    """Read the newest committed version of the table (or of table ``name`` of the set) at ``root``."""
     path = current_path(spark, root)
     if path is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return reader.parquet(f"{path}/{name}" if name else path)
 
 
 def last_tag(spark: SparkSession, root: str) -> int | None:

@@ -8,6 +8,8 @@ folder of part files with that name works the same way.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Column lists of every input table, as "name type" DDL.
@@ -82,8 +84,10 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Read one input table as a stream of arriving files, in file order."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table_path(base, name))
-    )
+    path = table_path(base, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    local = path.removeprefix("file:")
+    if "://" not in local and os.path.isfile(local):
+        # A table stored as one file: watch its folder for that file name.
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
