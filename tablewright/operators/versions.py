@@ -19,19 +19,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 LOG = "_log"
+LOG_SCHEMA = "version long, path string, tag long, writer string"
 
 
 def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/{LOG}"
 
 
-def commit_version(tables: DataFrame | dict[str, DataFrame], root: str, tag: int | None = None) -> str:
+def commit_version(tables: DataFrame | dict[str, DataFrame], root: str, tag: int | None = None,
+                   writer: str | None = None) -> str:
     """Write ``tables`` as the new current version of the table set at ``root``.
 
     ``tables`` is one DataFrame or several named ones; several are committed
     together by one log entry, so readers never see one updated without the
-    others.  ``tag`` is an optional caller sequence number (a stream's batch
-    id) recorded with the version.
+    others.  ``tag`` is an optional sequence number of the ``writer`` (a
+    stream's batch id and the stream's checkpoint) recorded with the version.
     """
     named = tables if isinstance(tables, dict) else {"": tables}
     spark = next(iter(named.values())).sparkSession
@@ -39,7 +41,7 @@ def commit_version(tables: DataFrame | dict[str, DataFrame], root: str, tag: int
     path = f"{root.rstrip('/')}/v-{stamp:020d}-{uuid.uuid4().hex[:8]}"
     for name, df in named.items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}" if name else path)
-    entry = spark.createDataFrame([(stamp, path, tag)], "version long, path string, tag long")
+    entry = spark.createDataFrame([(stamp, path, tag, writer)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(_log_path(root))
     return path
 
@@ -47,7 +49,7 @@ def commit_version(tables: DataFrame | dict[str, DataFrame], root: str, tag: int
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
     """The commit log of a table, or None if nothing was committed yet."""
     try:
-        return spark.read.schema("version long, path string, tag long").parquet(_log_path(root))
+        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
     except AnalysisException:
         return None
 
@@ -69,8 +71,11 @@ def read_current(spark: SparkSession, root: str, schema=None, name: str = "") ->
     return reader.parquet(f"{path}/{name}" if name else path)
 
 
-def last_tag(spark: SparkSession, root: str) -> int | None:
+def last_tag(spark: SparkSession, root: str, writer: str | None = None) -> int | None:
+    """The highest tag committed by ``writer`` (any writer when None)."""
     log = committed(spark, root)
     if log is None:
         return None
+    if writer is not None:
+        log = log.where(F.col("writer") == writer)
     return log.agg(F.max("tag")).first()[0]

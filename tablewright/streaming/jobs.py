@@ -34,9 +34,9 @@ def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     q.awaitTermination()
 
 
-def _fresh_batch(spark: SparkSession, root: str, batch_id: int) -> bool:
-    """False when this batch id is already committed (a replay after a restart)."""
-    done = last_tag(spark, root)
+def _fresh_batch(spark: SparkSession, root: str, batch_id: int, stream: str) -> bool:
+    """False when this stream already committed this batch (a replay after a restart)."""
+    done = last_tag(spark, root, stream)
     return done is None or batch_id > done
 
 
@@ -59,24 +59,27 @@ def typed_reports(batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_reports(spark: SparkSession, source_base: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def upsert_reports(spark: SparkSession, source_base: str, root: str, files_per_batch: int = 1,
+                   checkpoint: str | None = None) -> DataFrame:
     """Merge arriving death reports into a table of one current row per location and day.
 
     A row replaces the stored one only if its ``reported_at`` is later, so
     late-arriving older reports and exact repeats change nothing.  Returns
     the final target.
     """
+    checkpoint = checkpoint or f"{root}/_checkpoint"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not _fresh_batch(spark, root, batch_id):
+        if not _fresh_batch(spark, root, batch_id, checkpoint):
             return
         incoming = typed_reports(batch)
         prev = read_current(spark, root, REPORT_COLUMNS)
         both = incoming if prev is None else prev.unionByName(incoming)
-        commit_version(latest_per_key(both, ["location", "date"], "reported_at"), root, tag=batch_id)
+        merged = latest_per_key(both, ["location", "date"], "reported_at")
+        commit_version(merged, root, tag=batch_id, writer=checkpoint)
 
     stream = read_stream(spark, source_base, "covid_deaths", files_per_batch)
-    _run(stream, f"{root}/_checkpoint", merge)
+    _run(stream, checkpoint, merge)
     out = read_current(spark, root, REPORT_COLUMNS)
     return out if out is not None else spark.createDataFrame([], REPORT_COLUMNS)
 
@@ -100,7 +103,8 @@ def weekly_totals(current: DataFrame) -> DataFrame:
     )
 
 
-def weekly_cases_stream(spark: SparkSession, source_base: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def weekly_cases_stream(spark: SparkSession, source_base: str, root: str, files_per_batch: int = 1,
+                        checkpoint: str | None = None) -> DataFrame:
     """Weekly new cases per continent, kept current as revisions arrive.
 
     Each batch merges its reports into the table of current reports (latest
@@ -108,9 +112,10 @@ def weekly_cases_stream(spark: SparkSession, source_base: str, root: str, files_
     touched, for every continent, so a revision that moves a day's counts -
     or its continent - updates weeks emitted long before.
     """
+    checkpoint = checkpoint or f"{root}/_checkpoint"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not _fresh_batch(spark, root, batch_id):
+        if not _fresh_batch(spark, root, batch_id, checkpoint):
             return
         incoming = batch.select(
             "continent", F.rtrim("location").alias("location"), "date", "new_cases", "reported_at"
@@ -124,10 +129,10 @@ def weekly_cases_stream(spark: SparkSession, source_base: str, root: str, files_
         old = read_current(spark, root, WEEKLY_COLUMNS, name="weekly")
         kept = None if old is None else old.join(touched, "week_start", "left_anti")
         weekly = fresh if kept is None else kept.unionByName(fresh)
-        commit_version({"current": current, "weekly": weekly}, root, tag=batch_id)
+        commit_version({"current": current, "weekly": weekly}, root, tag=batch_id, writer=checkpoint)
 
     stream = read_stream(spark, source_base, "covid_deaths", files_per_batch)
-    _run(stream, f"{root}/_checkpoint", merge)
+    _run(stream, checkpoint, merge)
     out = read_current(spark, root, WEEKLY_COLUMNS, name="weekly")
     return out if out is not None else spark.createDataFrame([], WEEKLY_COLUMNS)
 
@@ -158,7 +163,8 @@ def classify_payments(batch: DataFrame, customers: DataFrame, rentals: DataFrame
     return j.select(*cols, reason.alias("reason"))
 
 
-def load_payments(spark: SparkSession, source_base: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def load_payments(spark: SparkSession, source_base: str, root: str, files_per_batch: int = 1,
+                  checkpoint: str | None = None) -> DataFrame:
     """Load raw payments into a clean table of one row per payment id, quarantining bad rows.
 
     Among rows sharing a payment id the latest ``last_update`` wins.  The
@@ -166,11 +172,12 @@ def load_payments(spark: SparkSession, source_base: str, root: str, files_per_ba
     replayed batch or a rerun over the same input changes nothing.  Returns
     the final clean table.
     """
+    checkpoint = checkpoint or f"{root}/_checkpoint"
     customers = read_table(spark, source_base, "film_customer")
     rentals = read_table(spark, source_base, "rental")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not _fresh_batch(spark, root, batch_id):
+        if not _fresh_batch(spark, root, batch_id, checkpoint):
             return
         checked = classify_payments(batch, customers, rentals)
         good = checked.where(F.col("reason").isNull()).drop("reason")
@@ -179,10 +186,10 @@ def load_payments(spark: SparkSession, source_base: str, root: str, files_per_ba
         prev_q = read_current(spark, root, QUARANTINE_COLUMNS, name="quarantine")
         target = latest_per_key(good if prev is None else prev.unionByName(good), ["payment_id"], "last_update")
         quarantine = (bad if prev_q is None else prev_q.unionByName(bad)).distinct()
-        commit_version({"payments": target, "quarantine": quarantine}, root, tag=batch_id)
+        commit_version({"payments": target, "quarantine": quarantine}, root, tag=batch_id, writer=checkpoint)
 
     stream = read_stream(spark, source_base, "payment", files_per_batch)
-    _run(stream, f"{root}/_checkpoint", merge)
+    _run(stream, checkpoint, merge)
     out = read_current(spark, root, PAYMENT_COLUMNS, name="payments")
     return out if out is not None else spark.createDataFrame([], PAYMENT_COLUMNS)
 
@@ -196,7 +203,8 @@ def films_payment_load(spark: SparkSession, base: str) -> DataFrame:
 REVENUE_COLUMNS = "store_id int, day date, revenue decimal(28,2), payments bigint"
 
 
-def daily_revenue_stream(spark: SparkSession, source_base: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def daily_revenue_stream(spark: SparkSession, source_base: str, root: str, files_per_batch: int = 1,
+                         checkpoint: str | None = None) -> DataFrame:
     """Revenue and payment count per store and payment day, from a payment stream.
 
     Repeated payment ids are dropped by Spark's checkpointed de-duplication
@@ -206,6 +214,7 @@ def daily_revenue_stream(spark: SparkSession, source_base: str, root: str, files
     emitted and a restart neither loses nor double counts.  Every batch
     commits the full aggregate as a new version.
     """
+    checkpoint = checkpoint or f"{root}/_checkpoint"
     stores = read_table(spark, source_base, "rental").select("rental_id", "inventory_id").join(
         read_table(spark, source_base, "inventory").select("inventory_id", "store_id"), "inventory_id"
     ).select("rental_id", "store_id")
@@ -218,13 +227,13 @@ def daily_revenue_stream(spark: SparkSession, source_base: str, root: str, files
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if _fresh_batch(spark, root, batch_id):
-            commit_version(batch, root, tag=batch_id)
+        if _fresh_batch(spark, root, batch_id, checkpoint):
+            commit_version(batch, root, tag=batch_id, writer=checkpoint)
 
     q = (
         revenue.writeStream.outputMode("complete")
         .foreachBatch(publish)
-        .option("checkpointLocation", f"{root}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
