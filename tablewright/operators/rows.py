@@ -34,9 +34,34 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
 
 
 def number_within_group(df: DataFrame, keys: Sequence[str], order: str, name: str = "row_num") -> DataFrame:
-    """Number the rows of each group 1, 2, ... by ``order`` ascending (NULL keys group together)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
-    return df.withColumn(name, F.row_number().over(w))
+    """Number the rows of each group 1, 2, ... by ``order`` ascending (NULL keys group together).
+
+    ``order`` must be unique.  A window partitioned by the group keys would
+    number a group holding a large share of the rows in a single task.
+    Instead the rows are sorted globally by (keys, order); the range
+    partitioner splits a hot group across many partitions.  Each row's
+    global position is its partition's offset (from per-partition counts,
+    one small row per partition) plus its index inside the partition, and
+    its number is that position minus the position of its group's first
+    row, which a partially aggregated ``groupBy`` finds.
+    """
+    ordered = df.orderBy(*[F.col(k).asc_nulls_first() for k in keys], F.col(order).asc_nulls_first())
+    tagged = ordered.withColumn("__mid", F.monotonically_increasing_id()).select(
+        "*",
+        F.shiftright("__mid", 33).alias("__part"),
+        F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("__local"),
+    )
+    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sort: a bounded table, safe to broadcast.
+    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    placed = tagged.join(F.broadcast(offsets), "__part").withColumn("__pos", F.col("__off") + F.col("__local"))
+    group = [F.col(k).alias(f"__g{i}") for i, k in enumerate(keys)]
+    firsts = placed.groupBy(*group).agg(F.min("__pos").alias("__first"))
+    cond = [F.col(k).eqNullSafe(F.col(f"__g{i}")) for i, k in enumerate(keys)]
+    return placed.join(firsts, cond).select(
+        *df.columns, (F.col("__pos") - F.col("__first") + 1).cast("int").alias(name)
+    )
 
 
 def extreme_rows(df: DataFrame, keys: Sequence[str], value: str, largest: bool = True) -> DataFrame:

@@ -23,8 +23,17 @@ from tablewright.sources import read_table
 # ---------------------------------------------------------------- helpers
 
 
-def current_reports(reports: DataFrame) -> DataFrame:
-    """Latest report per location (trailing spaces removed) and date."""
+def current_reports(reports: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest report per location (trailing spaces removed) and date.
+
+    ``columns`` limits the rows to the columns a job needs before the
+    selection, so the scan reads only those.  Rows of one location-day with
+    equal ``reported_at`` are exact copies, so which of them is kept does not
+    depend on the columns chosen.
+    """
+    if columns is not None:
+        keep = ["location", "date", "reported_at"] + [c for c in columns if c not in ("location", "date", "reported_at")]
+        reports = reports.select(*keep)
     return latest_per_key(reports.withColumn("location", F.rtrim("location")), ["location", "date"], "reported_at")
 
 
@@ -107,7 +116,9 @@ FROM covid_deaths WHERE continent IS NOT NULL
 
 def death_percentage(deaths: DataFrame, pattern: str = "%states%") -> DataFrame:
     """Daily deaths per confirmed case, in percent, for countries whose name matches ``pattern`` (any case)."""
-    cur = countries(current_reports(deaths)).where(F.col("location").ilike(pattern))
+    cur = countries(current_reports(deaths, ["continent", "total_cases", "total_deaths"])).where(
+        F.col("location").ilike(pattern)
+    )
     td = parse_count("total_deaths")
     return cur.select(
         "location",
@@ -133,7 +144,7 @@ FROM cur_deaths WHERE continent IS NOT NULL AND location ILIKE '%states%'
 def infection_percentage(deaths: DataFrame) -> DataFrame:
     """Daily cases per population, in percent, for every location including roll-ups."""
     return (
-        current_reports(deaths)
+        current_reports(deaths, ["population", "total_cases"])
         .select(
             "location",
             "date",
@@ -160,7 +171,7 @@ FROM cur_deaths
 def peak_infection(deaths: DataFrame, above: float = 10) -> DataFrame:
     """Peak case count and infection rate per location and population, rate above ``above``."""
     return (
-        current_reports(deaths)
+        current_reports(deaths, ["population", "total_cases"])
         .groupBy("location", "population")
         .agg(
             F.max("total_cases").alias("highest_infection_count"),
@@ -187,7 +198,7 @@ HAVING max({_pct_sql('total_cases', 'population')}) > 10
 def peak_deaths(deaths: DataFrame, above: int = 1000) -> DataFrame:
     """Largest cumulative death count per country (numeric, not text order), above ``above``."""
     return (
-        countries(current_reports(deaths))
+        countries(current_reports(deaths, ["continent", "total_deaths"]))
         .groupBy("location")
         .agg(F.max(parse_count("total_deaths")).alias("total_death_count"))
         .where(F.col("total_death_count") > above)
@@ -214,7 +225,7 @@ def continent_deaths(deaths: DataFrame, above: int = 50000) -> DataFrame:
     report did; :func:`continent_death_toll` counts each death once.
     """
     return (
-        countries(current_reports(deaths))
+        countries(current_reports(deaths, ["continent", "total_deaths"]))
         .groupBy("continent")
         .agg(F.sum(parse_count("total_deaths")).alias("total_death_count"))
         .where(F.col("total_death_count") > above)
@@ -237,7 +248,7 @@ HAVING sum({_count_sql('total_deaths')}) > 50000
 def global_totals(deaths: DataFrame) -> DataFrame:
     """World sums of new cases and new deaths over countries, with deaths per case in percent."""
     return (
-        countries(current_reports(deaths))
+        countries(current_reports(deaths, ["continent", "new_cases", "new_deaths"]))
         .agg(
             F.sum("new_cases").alias("total_cases"),
             F.sum(parse_count("new_deaths")).alias("total_deaths"),
@@ -261,7 +272,7 @@ SELECT total_cases, total_deaths, {_pct_sql('total_deaths', 'total_cases')} AS d
 def deaths_per_population(deaths: DataFrame) -> DataFrame:
     """Peak cumulative deaths per country as a percentage of its population."""
     return (
-        countries(current_reports(deaths))
+        countries(current_reports(deaths, ["continent", "total_deaths", "population"]))
         .groupBy("location")
         .agg(F.max(percent_of(parse_count("total_deaths"), "population")).alias("death_rate"))
     )
@@ -281,7 +292,7 @@ FROM cur_deaths WHERE continent IS NOT NULL GROUP BY location
 def continent_death_toll(deaths: DataFrame, above: int = 50000) -> DataFrame:
     """Deaths per continent counted once: the sum of each country's peak cumulative deaths."""
     peaks = (
-        countries(current_reports(deaths))
+        countries(current_reports(deaths, ["continent", "total_deaths"]))
         .groupBy("continent", "location")
         .agg(F.max(parse_count("total_deaths")).alias("peak"))
     )
@@ -316,10 +327,10 @@ def joined_vaccinations(deaths: DataFrame, vaccinations: DataFrame, countries_on
     before the first value).  The join comes first, so a vaccination day with
     no death report never enters a total.
     """
-    d = current_reports(deaths)
+    d = current_reports(deaths, ["continent", "population"])
     if countries_only:
         d = countries(d)
-    v = current_reports(vaccinations).select(
+    v = current_reports(vaccinations, ["new_vaccinations"]).select(
         "location", "date", parse_count("new_vaccinations").alias("new_vaccinations")
     )
     # One row per location and date on both sides, so rows and range frames agree.
@@ -506,7 +517,9 @@ FROM covid_vaccinations WHERE continent IS NOT NULL
 
 def above_average_vaccinations(vaccinations: DataFrame) -> DataFrame:
     """Location-days whose new vaccinations exceed the mean over all current reports."""
-    cur = current_reports(vaccinations).withColumn("__nv", parse_count("new_vaccinations"))
+    cur = current_reports(vaccinations, ["population", "new_vaccinations"]).withColumn(
+        "__nv", parse_count("new_vaccinations")
+    )
     mean = cur.agg(F.avg("__nv")).scalar()
     return cur.where(F.col("__nv") > mean).select("location", "population").orderBy("location")
 

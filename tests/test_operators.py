@@ -166,3 +166,17 @@ def test_results_do_not_depend_on_partitioning(spark):
     d = sorted(tuple(r) for r in fill_from_group(df.repartition(5), "parcel_id", "property_address",
                                                  "unique_id").collect())
     assert c == d
+
+
+def test_numbering_spreads_a_hot_group(spark):
+    from tablewright.operators import number_within_group
+    # One group holds most rows; keys include nulls.
+    rows = [(i, "HOT" if i % 10 else None if i % 20 == 0 else f"K{i % 7}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, k string").repartition(7)
+    got = {r.id: r.row_num for r in number_within_group(df, ["k"], "id").collect()}
+    want = {}
+    seen = {}
+    for i, k in sorted(rows):
+        seen[k] = seen.get(k, 0) + 1
+        want[i] = seen[k]
+    assert got == want
