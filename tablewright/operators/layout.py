@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 
 def write_range_clustered(df: DataFrame, path: str, by: Sequence[Column | str],
-                          files: int | None = None, mode: str = "overwrite") -> None:
+                          files: int | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` range-partitioned and sorted by ``by``.
 
     Each output file covers one contiguous range of the sort key and is

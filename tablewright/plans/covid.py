@@ -18,7 +18,7 @@ from tablewright.functions import parse_count, percent_of
 from tablewright.operators import latest_per_key, write_range_clustered
 from tablewright.operators.versions import commit_version, read_current
 from tablewright.session import fresh_dir, work_root
-from tablewright.sources import read_table
+from tablewright.sources import read_table, table_path
 
 # ---------------------------------------------------------------- helpers
 
@@ -469,18 +469,62 @@ FROM r GROUP BY continent
 )
 
 
-def publish_vaccination_view(deaths: DataFrame, vaccinations: DataFrame, name: str) -> DataFrame:
-    """Publish the joined country series as a temporary view named ``name``.
+# The joined country series as Spark SQL over two source relations.  A view
+# defined by SQL text is re-resolved on every read, so it lists the source
+# files again each time; a view made from a DataFrame would keep the file list
+# of the moment it was made.
+_VIEW_TEMPLATE = """
+CREATE OR REPLACE TEMPORARY VIEW {name} AS
+WITH d AS (
+  SELECT continent, location, date, population FROM (
+    SELECT continent, rtrim(location) AS location, date, population,
+           row_number() OVER (PARTITION BY rtrim(location), date
+                              ORDER BY reported_at DESC, continent, population) AS rn
+    FROM {deaths}) WHERE rn = 1 AND continent IS NOT NULL
+),
+v AS (
+  SELECT location, date,
+         CASE WHEN trim(new_vaccinations) RLIKE '^[0-9]+([.]0)?$'
+              THEN try_cast(regexp_extract(trim(new_vaccinations), '^([0-9]+)', 1) AS BIGINT) END
+           AS new_vaccinations
+  FROM (
+    SELECT rtrim(location) AS location, date, new_vaccinations,
+           row_number() OVER (PARTITION BY rtrim(location), date
+                              ORDER BY reported_at DESC, new_vaccinations) AS rn
+    FROM {vaccinations}) WHERE rn = 1
+)
+SELECT d.continent, d.location, d.date, d.population, v.new_vaccinations,
+       sum(v.new_vaccinations) OVER (PARTITION BY d.location ORDER BY d.date
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS rolling_people_vaccinated
+FROM d JOIN v ON d.location = v.location AND d.date = v.date
+"""
+
 
-    The view stores the plan, not the rows, so every read re-reads the
-    current source tables.  Returns the rows read through the view.
+def parquet_relation(path: str) -> str:
+    """A SQL relation that reads the parquet files at ``path`` afresh on every query."""
+    return "parquet.`" + path.replace("`", "``") + "`"
+
+
+def publish_vaccination_view(spark: SparkSession, deaths: str, vaccinations: str, name: str) -> DataFrame:
+    """Publish the joined country series as the temporary view ``name``, replacing an earlier one.
+
+    ``deaths`` and ``vaccinations`` are SQL relations (table names, or
+    :func:`parquet_relation` of a folder).  The view holds the query, not the
+    rows, so every read reflects the current source tables.  Returns the rows
+    read through the view.
     """
-    joined_vaccinations(deaths, vaccinations).createOrReplaceTempView(name)
-    return deaths.sparkSession.table(name)
+    spark.sql(_VIEW_TEMPLATE.format(name=name, deaths=deaths, vaccinations=vaccinations))
+    return spark.table(name)
 
 
 def covid_vaccination_view(spark: SparkSession, base: str) -> DataFrame:
-    return publish_vaccination_view(_deaths(spark, base), _vaccinations(spark, base), "percent_population_vaccinated")
+    return publish_vaccination_view(
+        spark,
+        parquet_relation(table_path(base, "covid_deaths")),
+        parquet_relation(table_path(base, "covid_vaccinations")),
+        "percent_population_vaccinated",
+    )
 
 
 VACCINATION_VIEW_SQL = ROLLING_VACCINATIONS_SQL
