@@ -8,7 +8,7 @@ table, so a join never multiplies rows that are only counted afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import percent_of, same_text_ci
@@ -298,3 +298,99 @@ SELECT b.ticket_no, b.flight_id, b.boarding_no,
        WHEN f.status NOT IN ('Departed', 'Arrived') THEN 'not_flown' END AS reason
 FROM boarding_passes b LEFT JOIN flights f ON b.flight_id = f.flight_id
 """
+
+
+def fare_class_mix(boarding_passes: DataFrame, ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
+    """Boarded passes per directed route and fare class, with the class's share of the route.
+
+    Passes are matched to their ticket leg for the fare class (passes
+    without a leg count under a null class) and to their flight for the
+    route (passes of unknown flights are left out).  Passes are counted per
+    flight and class before the flight join.
+    """
+    legs = unique_legs(ticket_flights).select("ticket_no", "flight_id", "fare_conditions")
+    per_flight = (
+        boarding_passes.select("ticket_no", "flight_id")
+        .join(legs, ["ticket_no", "flight_id"], "left")
+        .groupBy("flight_id", "fare_conditions")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_route = (
+        per_flight.join(flights.select("flight_id", "departure_airport", "arrival_airport"), "flight_id")
+        .groupBy("departure_airport", "arrival_airport", "fare_conditions")
+        .agg(F.sum("n").alias("passes"))
+    )
+    route_total = F.sum("passes").over(Window.partitionBy("departure_airport", "arrival_airport"))
+    return per_route.withColumn("share_percent", percent_of("passes", route_total)).orderBy(
+        "departure_airport", "arrival_airport", F.desc("passes")
+    )
+
+
+def flights_fare_class_mix(spark, base):
+    return fare_class_mix(_t(spark, base, "boarding_passes"), _t(spark, base, "ticket_flights"), _t(spark, base, "flights"))
+
+
+FARE_CLASS_MIX_SQL = f"""
+WITH {_LEGS},
+p AS (SELECT f.departure_airport, f.arrival_airport, l.fare_conditions, count(*) AS passes
+      FROM boarding_passes b LEFT JOIN legs l ON b.ticket_no = l.ticket_no AND b.flight_id = l.flight_id
+      JOIN flights f ON b.flight_id = f.flight_id GROUP BY 1, 2, 3)
+SELECT departure_airport, arrival_airport, fare_conditions, passes,
+       CAST(passes AS DOUBLE) / NULLIF(CAST(sum(passes) OVER (PARTITION BY departure_airport, arrival_airport) AS DOUBLE), 0)
+         * 100 AS share_percent
+FROM p
+"""
+
+
+def fare_levels(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
+    """Legs sold and fare levels per directed route and fare class.
+
+    Fares are summarised per flight and class first (sum, count, min, max),
+    then per route, so the flight join sees one row per flight and class.
+    Legs of unknown flights are left out; null fares are skipped.
+    """
+    per_flight = (
+        unique_legs(ticket_flights)
+        .groupBy("flight_id", "fare_conditions")
+        .agg(
+            F.count(F.lit(1)).alias("legs"),
+            F.count("amount").alias("priced"),
+            F.sum("amount").alias("total"),
+            F.min("amount").alias("low"),
+            F.max("amount").alias("high"),
+        )
+    )
+    per_route = (
+        per_flight.join(flights.select("flight_id", "departure_airport", "arrival_airport"), "flight_id")
+        .groupBy("departure_airport", "arrival_airport", "fare_conditions")
+        .agg(
+            F.sum("legs").alias("legs_sold"),
+            F.sum("priced").alias("priced"),
+            F.sum("total").alias("total"),
+            F.min("low").alias("min_fare"),
+            F.max("high").alias("max_fare"),
+        )
+    )
+    avg = F.round(F.try_divide(F.col("total"), F.col("priced")), 2).cast("decimal(18,2)")
+    return per_route.select(
+        "departure_airport", "arrival_airport", "fare_conditions", "legs_sold",
+        avg.alias("avg_fare"), "min_fare", "max_fare",
+    )
+
+
+def flights_fare_levels(spark, base):
+    return fare_levels(_t(spark, base, "ticket_flights"), _t(spark, base, "flights"))
+
+
+FARE_LEVELS_SQL = f"""
+WITH {_LEGS},
+r AS (SELECT f.departure_airport, f.arrival_airport, l.fare_conditions, count(*) AS legs_sold,
+             count(l.amount) AS priced, sum(l.amount) AS total, min(l.amount) AS min_fare, max(l.amount) AS max_fare
+      FROM legs l JOIN flights f ON l.flight_id = f.flight_id GROUP BY 1, 2, 3)
+SELECT departure_airport, arrival_airport, fare_conditions, legs_sold,
+       CASE WHEN priced > 0 THEN
+         CAST(sign(CAST(total * 100 AS HUGEINT)) * floor((2 * abs(CAST(total * 100 AS HUGEINT)) + priced) / (2 * priced)) / 100
+              AS DECIMAL(18,2)) END AS avg_fare,
+       min_fare, max_fare
+FROM r
+"""

@@ -438,6 +438,31 @@ def approx_price_quartiles(sales: DataFrame, k: float = 1.5, accuracy: int = APP
 def housing_approx_price_quartiles(spark: SparkSession, base: str) -> DataFrame:
     return approx_price_quartiles(_sales(spark, base))
 
+def price_trend(sales: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """Sales, mean price and approximate median price per month of sale.
+
+    Sale dates are read from their spellings and repeat entries are removed
+    first; sales without a readable date are left out.  The median comes from
+    a mergeable sketch per month (rank error at most 1 / ``accuracy`` of the
+    month's prices), so a month holding most sales is never sorted in one
+    task.
+    """
+    dated = drop_duplicates(standardize_date(sales)).where(F.col("sale_date_converted").isNotNull())
+    return (
+        dated.groupBy(F.date_format("sale_date_converted", "yyyy-MM").alias("sale_month"))
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.round(F.try_divide(F.sum(PRICE), F.count(PRICE)), 2).cast(PRICE_TYPE).alias("avg_price"),
+            F.percentile_approx(PRICE, 0.5, accuracy).cast(PRICE_TYPE).alias("median_price"),
+        )
+        .orderBy("sale_month")
+    )
+
+
+def housing_price_trend(spark: SparkSession, base: str) -> DataFrame:
+    return price_trend(_sales(spark, base))
+
+
 # ---------------------------------------------------------------- layout
 
 

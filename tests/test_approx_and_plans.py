@@ -63,3 +63,28 @@ def test_plans_stay_in_the_jvm(spark, data_dir, name):
     plan = out.getvalue()
     for word in FORBIDDEN:
         assert word not in plan, f"{name} plan uses {word}"
+
+
+def test_price_trend_counts_exact_and_median_within_bounds(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    con = duck(base)
+    con.execute(f"""
+      CREATE TEMP TABLE dated AS
+      WITH d AS (SELECT *, CAST(coalesce(try_strptime(trim(sale_date), '%B %d, %Y'),
+                   try_strptime(trim(sale_date), '%Y-%m-%d'),
+                   try_strptime(trim(sale_date), '%Y-%m-%d %H:%M:%S')) AS DATE) AS day FROM housing_sales)
+      SELECT * FROM d WHERE unique_id IN (SELECT min(unique_id) FROM housing_sales
+        GROUP BY parcel_id, property_address, sale_price, sale_date, legal_reference) AND day IS NOT NULL""")
+    got = {r.sale_month: r for r in housing.housing_price_trend(spark, base).collect()}
+    want = con.sql("SELECT strftime(day, '%Y-%m'), count(*), sum(sale_price), count(sale_price) FROM dated GROUP BY 1")
+    for month, n, total, priced in want.fetchall():
+        row = got.pop(month)
+        assert row.sales == n
+        if priced:
+            assert abs(float(row.avg_price) - float(total) / priced) <= 0.005 + 1e-9
+            lo, hi = con.sql(f"SELECT count(*) FILTER (WHERE sale_price < {row.median_price}) + 1, "
+                             f"count(*) FILTER (WHERE sale_price <= {row.median_price}) FROM dated "
+                             f"WHERE strftime(day, '%Y-%m') = '{month}'").fetchall()[0]
+            k = math.ceil(priced / 2)
+            assert lo - 0.001 * priced - 1 <= k <= hi + 0.001 * priced + 1
+    assert not got
