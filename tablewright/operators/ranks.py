@@ -24,25 +24,27 @@ SKETCH_ACCURACY = 10_000
 MAX_ROUNDS = 16
 
 
-def _finish(cand: DataFrame, rank: int):
-    """The ``rank``-th smallest (1-based) of a small candidate set."""
+def _finish(cand: DataFrame, ranks: Sequence[int]) -> list:
+    """The ``rank``-th smallest (1-based) values of a small candidate set, in one pass.
+
+    The candidate set holds at most ``FINAL_ROWS`` rows, so its distinct
+    values fit one ordered window.
+    """
     counts = cand.groupBy(_V).count()
     w = Window.orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hit = (
-        counts.withColumn("__cum", F.sum("count").over(w))
-        .where(F.col("__cum") >= rank)
-        .agg(F.min(_V).alias(_V))
-        .first()
-    )
-    return hit[_V]
+    cum = counts.withColumn("__cum", F.sum("count").over(w))
+    row = cum.agg(*[F.min(F.when(F.col("__cum") >= r, F.col(_V))).alias(f"r{i}") for i, r in enumerate(ranks)]).first()
+    return [row[f"r{i}"] for i in range(len(ranks))]
 
 
 def kth_smallest(df: DataFrame, column: str, rank: int, total: int | None = None,
-                 final_rows: int = FINAL_ROWS, accuracy: int = SKETCH_ACCURACY):
+                 final_rows: int | None = None, accuracy: int = SKETCH_ACCURACY):
     """The ``rank``-th smallest non-null value of ``column`` (1-based), exactly.
 
-    Returns None when ``rank`` is outside 1..n.
+    Returns None when ``rank`` is outside 1..n.  ``final_rows`` is the size
+    under which the candidates are ranked directly (default ``FINAL_ROWS``).
     """
+    final_rows = FINAL_ROWS if final_rows is None else final_rows
     cand = df.select(F.col(column).alias(_V)).where(F.col(_V).isNotNull())
     size = total if total is not None else cand.count()
     if rank < 1 or rank > size:
@@ -76,7 +78,19 @@ def kth_smallest(df: DataFrame, column: str, rank: int, total: int | None = None
             rank, size = rank - skip, size - skip
         # A wider sketch next time if the bracket missed the rank.
         accuracy = min(accuracy * 4, 1 << 24) if size > final_rows else accuracy
-    return _finish(cand, rank)
+    return _finish(cand, [rank])[0]
+
+
+def kth_smallest_many(df: DataFrame, column: str, ranks: Sequence[int], total: int | None = None) -> list:
+    """Several exact order statistics; one pass when the column is small enough."""
+    cand = df.select(F.col(column).alias(_V)).where(F.col(_V).isNotNull())
+    size = total if total is not None else cand.count()
+    inside = [r for r in ranks if 1 <= r <= size]
+    if size <= FINAL_ROWS:
+        found = dict(zip(inside, _finish(cand, inside))) if inside else {}
+    else:
+        found = {r: kth_smallest(df, column, r, total=size) for r in set(inside)}
+    return [found.get(r) for r in ranks]
 
 
 def _count(df: DataFrame, column: str) -> int:
@@ -98,17 +112,12 @@ def interpolated_quantiles(df: DataFrame, column: str, probabilities: Sequence[f
     n = _count(df, column)
     if not n:
         return [None for _ in probabilities]
-    cache: dict[int, float] = {}
-
-    def at(pos: int) -> float:
-        if pos not in cache:
-            cache[pos] = float(kth_smallest(df, column, pos + 1, total=n))
-        return cache[pos]
-
+    positions = sorted({f(p * (n - 1)) for p in probabilities for f in (math.floor, math.ceil)})
+    values = dict(zip(positions, kth_smallest_many(df, column, [pos + 1 for pos in positions], total=n)))
     out = []
     for p in probabilities:
         x = p * (n - 1)
         lo, hi = math.floor(x), math.ceil(x)
-        a, b = at(lo), at(hi)
+        a, b = float(values[lo]), float(values[hi])
         out.append(a + (b - a) * (x - lo) if hi != lo else a)
     return out
