@@ -533,7 +533,7 @@ SELECT * FROM pay WHERE customer_id IN (SELECT customer_id FROM film_customer WH
 
 def customers_paid_on(customers: DataFrame, payment: DataFrame, day: str = "2020-01-25") -> DataFrame:
     """Names of customers with at least one payment on ``day``, once per customer."""
-    paid = payment.where(_whole_days("payment_date", day, day)).select("customer_id")
+    paid = payment.where(_whole_days("payment_date", day, day)).select("customer_id").distinct()
     return customers.join(paid, "customer_id", "left_semi").select("first_name", "last_name")
 
 
@@ -672,7 +672,10 @@ FROM film_customer c LEFT JOIN t ON c.customer_id = t.customer_id
 
 
 def customers_without_payments(customers: DataFrame, payment: DataFrame) -> DataFrame:
-    return customers.join(payment.select("customer_id"), "customer_id", "left_anti").select(
+    # Distinct ids are combined inside each map task, so a customer with a
+    # large share of the payments sends one row per task, not all of them.
+    payers = payment.select("customer_id").distinct()
+    return customers.join(payers, "customer_id", "left_anti").select(
         "customer_id", full_name().alias("full_name")
     )
 

@@ -19,7 +19,7 @@ from tablewright.operators import (
     write_range_clustered,
 )
 from tablewright.session import fresh_dir
-from tablewright.sources import read_table
+from tablewright.sources import SCHEMAS, read_table
 
 PRICE = "sale_price"
 PRICE_TYPE = "decimal(18,2)"
@@ -481,23 +481,40 @@ DROP_COLUMNS_SQL = "SELECT * EXCLUDE (owner_address, tax_district, property_addr
 def write_sorted_copies(sales: DataFrame, target: str, files: int | None = None) -> dict[str, str]:
     """Write one copy of the sales per lookup key: parcel, sale date and price.
 
-    Each copy is range-partitioned and sorted by its key, so a point or range
-    lookup reads only the files and row groups whose statistics can hold it.
-    Rows are unchanged; the date copy is ordered by the date read from the
-    text (unreadable text first).
+    The parcel and price copies are range-partitioned and sorted by their
+    key, so a point or range lookup reads only the files and row groups
+    whose min/max statistics can hold it.  The sale date exists only as text
+    in several spellings, which statistics cannot order, so the date copy is
+    stored in one folder per month of the date read from the text (named
+    ``sale_month=YYYY-MM``; unreadable dates in the default folder), sorted
+    by that date inside; a date-range lookup names the months it needs and
+    skips every other folder.  Row values are unchanged in all copies.
     """
-    orders = {
-        "by_parcel": [F.col("parcel_id")],
-        "by_sale_date": [parse_sale_date("sale_date").asc_nulls_first()],
-        "by_price": [F.col(PRICE)],
-    }
-    paths = {}
-    for name, by in orders.items():
-        paths[name] = f"{target}/{name}"
-        write_range_clustered(sales, paths[name], by, files=files)
+    paths = {name: f"{target}/{name}" for name in ("by_parcel", "by_sale_date", "by_price")}
+    write_range_clustered(sales, paths["by_parcel"], [F.col("parcel_id")], files=files)
+    write_range_clustered(sales, paths["by_price"], [F.col(PRICE)], files=files)
+    day = parse_sale_date("sale_date")
+    n = files or max(1, sales.sparkSession.sparkContext.defaultParallelism)
+    (
+        sales.withColumn("sale_month", F.date_format(day, "yyyy-MM"))
+        .repartitionByRange(n, day.asc_nulls_first())
+        .sortWithinPartitions(day.asc_nulls_first())
+        .write.mode("errorifexists")
+        .partitionBy("sale_month")
+        .parquet(paths["by_sale_date"])
+    )
     return paths
 
 
+def read_sales_copy(spark: SparkSession, path: str) -> DataFrame:
+    """Read a sorted copy back with the sales columns only."""
+    return spark.read.parquet(path).select(*read_table_columns())
+
+
+def read_table_columns() -> list[str]:
+    return [c.split()[0] for c in SCHEMAS["housing_sales"].split(", ")]
+
+
 def layout(sales: DataFrame, target: str) -> DataFrame:
     """Write the three sorted copies and return the parcel-ordered copy read back."""
     paths = write_sorted_copies(sales, target)

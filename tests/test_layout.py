@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import glob
+import io
 import os
 import tempfile
 
@@ -55,8 +57,21 @@ def test_housing_layout_writes_three_sorted_copies(spark, data_dir):
     paths = housing.write_sorted_copies(sales, target, files=3)
     assert set(paths) == {"by_parcel", "by_sale_date", "by_price"}
     for name, path in paths.items():
-        copy = spark.read.parquet(path)
+        copy = housing.read_sales_copy(spark, path)
         assert copy.exceptAll(sales).count() == 0 and sales.exceptAll(copy).count() == 0
+    months = [d for d in os.listdir(paths["by_sale_date"]) if d.startswith("sale_month=")]
+    assert len(months) > 1
+    one = sorted(months)[1].split("=", 1)[1]
+    hit = spark.read.parquet(paths["by_sale_date"]).where(f"sale_month = '{one}'")
+    # Directory pruning: the month filter is applied to folders, not rows.
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        hit.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(sale_month" in out.getvalue() and one in out.getvalue()
+    assert hit.count() > 0
+    for f in glob.glob(os.path.join(paths["by_sale_date"], f"sale_month={one}", "*.parquet")):
+        dates = pq.read_table(f, columns=["sale_date"]).column(0).to_pylist()
+        assert dates, "files are not empty"
     for f in _files(paths["by_price"]):
         prices = pq.read_table(f, columns=["sale_price"]).column(0).to_pylist()
         assert prices == sorted(prices, key=lambda p: (p is not None, p))
