@@ -82,10 +82,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read one input table as a stream of arriving files, in file order."""
+def read_stream(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read one input table as a stream of arriving files, oldest first.
+
+    By default each micro-batch takes every file that arrived since the last
+    one; ``files_per_batch`` caps that number.
+    """
     path = table_path(base, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     local = path.removeprefix("file:")
     if "://" not in local and os.path.isfile(local):
         # A table stored as one file: watch its folder for that file name.

@@ -59,7 +59,7 @@ def typed_reports(batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_reports(spark: SparkSession, source_base: str, root: str, files_per_batch: int = 1,
+def upsert_reports(spark: SparkSession, source_base: str, root: str, files_per_batch: int | None = None,
                    checkpoint: str | None = None) -> DataFrame:
     """Merge arriving death reports into a table of one current row per location and day.
 
@@ -103,7 +103,7 @@ def weekly_totals(current: DataFrame) -> DataFrame:
     )
 
 
-def weekly_cases_stream(spark: SparkSession, source_base: str, root: str, files_per_batch: int = 1,
+def weekly_cases_stream(spark: SparkSession, source_base: str, root: str, files_per_batch: int | None = None,
                         checkpoint: str | None = None) -> DataFrame:
     """Weekly new cases per continent, kept current as revisions arrive.
 
@@ -163,7 +163,7 @@ def classify_payments(batch: DataFrame, customers: DataFrame, rentals: DataFrame
     return j.select(*cols, reason.alias("reason"))
 
 
-def load_payments(spark: SparkSession, source_base: str, root: str, files_per_batch: int = 1,
+def load_payments(spark: SparkSession, source_base: str, root: str, files_per_batch: int | None = None,
                   checkpoint: str | None = None) -> DataFrame:
     """Load raw payments into a clean table of one row per payment id, quarantining bad rows.
 
@@ -203,7 +203,7 @@ def films_payment_load(spark: SparkSession, base: str) -> DataFrame:
 REVENUE_COLUMNS = "store_id int, day date, revenue decimal(28,2), payments bigint"
 
 
-def daily_revenue_stream(spark: SparkSession, source_base: str, root: str, files_per_batch: int = 1,
+def daily_revenue_stream(spark: SparkSession, source_base: str, root: str, files_per_batch: int | None = None,
                          checkpoint: str | None = None) -> DataFrame:
     """Revenue and payment count per store and payment day, from a payment stream.
 

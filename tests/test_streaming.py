@@ -71,7 +71,7 @@ def _root():
 def test_upsert_many_batches_equals_one_pass(spark, small):
     src, con = small
     base, _ = split_copy(src, "covid_deaths", 5)
-    out = jobs.upsert_reports(spark, base, _root())
+    out = jobs.upsert_reports(spark, base, _root(), files_per_batch=1)
     assert_same(out, con, jobs.REPORT_UPSERT_SQL)
 
 
@@ -80,9 +80,9 @@ def test_upsert_restart_and_rerun(spark, small):
     base, files = split_copy(src, "covid_deaths", 6)
     later = hide(files[3:])
     root = _root()
-    jobs.upsert_reports(spark, base, root)
+    jobs.upsert_reports(spark, base, root, files_per_batch=1)
     restore(later)
-    out = jobs.upsert_reports(spark, base, root)
+    out = jobs.upsert_reports(spark, base, root, files_per_batch=1)
     assert_same(out, con, jobs.REPORT_UPSERT_SQL)
     # The same input loaded again by a new stream changes nothing.
     again = jobs.upsert_reports(spark, base, root, checkpoint=os.path.join(root, "_second"))
@@ -94,9 +94,9 @@ def test_weekly_cases_revisions_update_emitted_weeks(spark, small):
     base, files = split_copy(src, "covid_deaths", 6)
     later = hide(files[4:])
     root = _root()
-    jobs.weekly_cases_stream(spark, base, root)
+    jobs.weekly_cases_stream(spark, base, root, files_per_batch=1)
     restore(later)
-    out = jobs.weekly_cases_stream(spark, base, root)
+    out = jobs.weekly_cases_stream(spark, base, root, files_per_batch=1)
     assert_same(out, con, jobs.WEEKLY_CASES_STREAM_SQL)
 
 
@@ -105,9 +105,9 @@ def test_payment_load_restart_and_rerun(spark, small):
     base, files = split_copy(src, "payment", 5, others=("film_customer", "rental"))
     later = hide(files[2:])
     root = _root()
-    jobs.load_payments(spark, base, root)
+    jobs.load_payments(spark, base, root, files_per_batch=1)
     restore(later)
-    out = jobs.load_payments(spark, base, root)
+    out = jobs.load_payments(spark, base, root, files_per_batch=1)
     assert_same(out, con, jobs.PAYMENT_LOAD_SQL)
     again = jobs.load_payments(spark, base, root, checkpoint=os.path.join(root, "_second"))
     assert_same(again, con, jobs.PAYMENT_LOAD_SQL)
@@ -122,7 +122,7 @@ def test_daily_revenue_restart(spark, small):
     base, files = split_copy(src, "payment", 4, others=("rental", "inventory"))
     later = hide(files[2:])
     root = _root()
-    jobs.daily_revenue_stream(spark, base, root)
+    jobs.daily_revenue_stream(spark, base, root, files_per_batch=1)
     restore(later)
-    out = jobs.daily_revenue_stream(spark, base, root)
+    out = jobs.daily_revenue_stream(spark, base, root, files_per_batch=1)
     assert_same(out, con, jobs.DAILY_REVENUE_STREAM_SQL)
