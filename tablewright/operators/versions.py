@@ -1,25 +1,32 @@
 """Replaceable tables on plain parquet, without deleting anything.
 
 Each build of a table is written to a new version folder below the table's
-root, and only after the write has succeeded a one-row entry is appended to
-the table's commit log (``_log``).  Readers take the newest logged version, so
-a half-written folder is never seen and a replaced version stays readable by
-queries that already started.  Re-running a build writes a new folder and a
-new log entry, which makes builds safe to repeat after a lost executor or a
-restarted driver.
+root, and only after the write has succeeded its entries are appended to the
+root's commit log (``_log``) in one file.  Readers take the newest logged
+version, so a half-written folder is never seen and a replaced version stays
+readable by queries that already started.  Re-running a build writes a new
+folder and new log entries, which makes builds safe to repeat after a lost
+executor or a restarted driver.
+
+A table can also be kept in partitions (for example one per month): a commit
+then rewrites only the partitions it names, and a reader takes, for each
+partition, the newest version that wrote it.  Several tables committed
+together share one log file, so readers never see one updated without the
+others.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 LOG = "_log"
-LOG_SCHEMA = "version long, path string, tag long, writer string"
+LOG_SCHEMA = "version long, tbl string, part string, path string, tag long, writer string"
 
 
 def _log_path(root: str) -> str:
@@ -27,48 +34,80 @@ def _log_path(root: str) -> str:
 
 
 def commit_version(tables: DataFrame | dict[str, DataFrame], root: str, tag: int | None = None,
-                   writer: str | None = None) -> str:
+                   writer: str | None = None,
+                   partitions: dict[str, tuple[str, Sequence[str]]] | None = None) -> str:
     """Write ``tables`` as the new current version of the table set at ``root``.
 
-    ``tables`` is one DataFrame or several named ones; several are committed
-    together by one log entry, so readers never see one updated without the
-    others.  ``tag`` is an optional sequence number of the ``writer`` (a
-    stream's batch id and the stream's checkpoint) recorded with the version.
+    ``tables`` is one DataFrame or several named ones.  ``partitions`` maps a
+    table name to (column, values): that table holds exactly the partitions
+    ``values`` of ``column``, is written partitioned by it, and replaces only
+    those partitions.  ``tag`` is an optional sequence number of the
+    ``writer`` (a stream's batch id and the stream's checkpoint).
     """
     named = tables if isinstance(tables, dict) else {"": tables}
+    partitions = partitions or {}
     spark = next(iter(named.values())).sparkSession
     stamp = time.time_ns()
     path = f"{root.rstrip('/')}/v-{stamp:020d}-{uuid.uuid4().hex[:8]}"
+    entries = []
     for name, df in named.items():
-        df.write.mode("errorifexists").parquet(f"{path}/{name}" if name else path)
-    entry = spark.createDataFrame([(stamp, path, tag, writer)], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(_log_path(root))
+        where = f"{path}/{name}" if name else path
+        if name in partitions:
+            column, values = partitions[name]
+            df.write.mode("errorifexists").partitionBy(column).parquet(where)
+            entries += [(stamp, name, str(v), f"{where}/{column}={v}", tag, writer) for v in values]
+        else:
+            df.write.mode("errorifexists").parquet(where)
+            entries.append((stamp, name, None, where, tag, writer))
+    spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
     return path
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
-    """The commit log of a table, or None if nothing was committed yet."""
+    """The commit log of a table set, or None if nothing was committed yet."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
     except AnalysisException:
         return None
 
 
-def current_path(spark: SparkSession, root: str) -> str | None:
+def current_parts(spark: SparkSession, root: str, name: str = "",
+                  parts: Sequence[str] | None = None) -> dict:
+    """Folders holding the current rows of table ``name``: partition -> folder.
+
+    An unpartitioned table gives ``{None: folder}``.  The map has one entry
+    per partition, so its size is bounded by the number of partitions
+    (months), not by the data.
+    """
     log = committed(spark, root)
     if log is None:
-        return None
-    row = log.agg(F.max_by("path", "version").alias("path")).first()
-    return row["path"] if row else None
-
-
-def read_current(spark: SparkSession, root: str, schema=None, name: str = "") -> DataFrame | None:
-    """Read the newest committed version of the table (or of table ``name`` of the set) at ``root``."""
-    path = current_path(spark, root)
-    if path is None:
+        return {}
+    log = log.where(F.col("tbl") == name)
+    if parts is not None:
+        if not parts:
+            return {}
+        log = log.where(F.col("part").isin(list(parts)) | F.col("part").isNull())
+    newest = log.groupBy("part").agg(F.max_by("path", "version").alias("path"), F.max("version").alias("v"))
+    rows = newest.collect()
+    if any(r["part"] is None for r in rows):
+        top = max(rows, key=lambda r: r["v"])
+        return {top["part"]: top["path"]}
+    return {r["part"]: r["path"] for r in rows}
+
+
+def current_paths(spark: SparkSession, root: str, name: str = "",
+                  parts: Sequence[str] | None = None) -> list[str]:
+    return list(current_parts(spark, root, name, parts).values())
+
+
+def read_current(spark: SparkSession, root: str, schema=None, name: str = "",
+                 parts: Sequence[str] | None = None) -> DataFrame | None:
+    """Read the current rows of table ``name`` at ``root`` (only ``parts`` if given); None if there are none."""
+    paths = current_paths(spark, root, name, parts)
+    if not paths:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{path}/{name}" if name else path)
+    return reader.parquet(*paths)
 
 
 def last_tag(spark: SparkSession, root: str, writer: str | None = None) -> int | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import parse_count
 from tablewright.operators import latest_per_key
-from tablewright.operators.versions import commit_version, last_tag, read_current
+from tablewright.operators.versions import commit_version, current_parts, last_tag, read_current
 from tablewright.session import fresh_dir
 from tablewright.sources import read_stream, read_table
 
@@ -34,6 +35,19 @@ def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     q.awaitTermination()
 
 
+MONTH = "__month"
+
+
+def _month(c: str):
+    """Partition label of a row: the month of ``c`` as 'YYYY-MM' ('unknown' without a date)."""
+    return F.coalesce(F.date_format(c, "yyyy-MM"), F.lit("unknown"))
+
+
+def _labels(df: DataFrame) -> list[str]:
+    """The distinct month labels in ``df``: at most one per month of the data's time span."""
+    return sorted(r[0] for r in df.select(MONTH).distinct().collect())
+
+
 def _fresh_batch(spark: SparkSession, root: str, batch_id: int, stream: str) -> bool:
     """False when this stream already committed this batch (a replay after a restart)."""
     done = last_tag(spark, root, stream)
@@ -64,19 +78,24 @@ def upsert_reports(spark: SparkSession, source_base: str, root: str, files_per_b
     """Merge arriving death reports into a table of one current row per location and day.
 
     A row replaces the stored one only if its ``reported_at`` is later, so
-    late-arriving older reports and exact repeats change nothing.  Returns
-    the final target.
+    late-arriving older reports and exact repeats change nothing.  The target
+    is kept in monthly partitions of the report date, and each batch reads
+    and rewrites only the months it touches.  Returns the final target.
     """
     checkpoint = checkpoint or f"{root}/_checkpoint"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not _fresh_batch(spark, root, batch_id, checkpoint):
             return
-        incoming = typed_reports(batch)
-        prev = read_current(spark, root, REPORT_COLUMNS)
-        both = incoming if prev is None else prev.unionByName(incoming)
+        incoming = typed_reports(batch).withColumn(MONTH, _month("date"))
+        months = _labels(incoming)
+        if not months:
+            return
+        # Only the months this batch touches are read back and rewritten.
+        prev = read_current(spark, root, REPORT_COLUMNS, parts=months)
+        both = incoming if prev is None else prev.withColumn(MONTH, _month("date")).unionByName(incoming)
         merged = latest_per_key(both, ["location", "date"], "reported_at")
-        commit_version(merged, root, tag=batch_id, writer=checkpoint)
+        commit_version({"": merged}, root, tag=batch_id, writer=checkpoint, partitions={"": (MONTH, months)})
 
     stream = read_stream(spark, source_base, "covid_deaths", files_per_batch)
     _run(stream, checkpoint, merge)
@@ -94,11 +113,16 @@ CURRENT_COLUMNS = "continent string, location string, date timestamp_ntz, new_ca
 WEEKLY_COLUMNS = "continent string, week_start date, new_cases double, report_days bigint"
 
 
+def _week(c: str):
+    """The Monday (as a date) of the week holding ``c``."""
+    return F.date_trunc("week", c).cast("date")
+
+
 def weekly_totals(current: DataFrame) -> DataFrame:
     """New cases and reported location-days per continent and Monday-starting week."""
     return (
         current.where(F.col("continent").isNotNull())
-        .groupBy("continent", F.date_trunc("week", "date").cast("date").alias("week_start"))
+        .groupBy("continent", _week("date").alias("week_start"))
         .agg(F.sum("new_cases").alias("new_cases"), F.count(F.lit(1)).alias("report_days"))
     )
 
@@ -108,9 +132,11 @@ def weekly_cases_stream(spark: SparkSession, source_base: str, root: str, files_
     """Weekly new cases per continent, kept current as revisions arrive.
 
     Each batch merges its reports into the table of current reports (latest
-    ``reported_at`` per location and day) and recomputes only the weeks it
+    ``reported_at`` per location and day, kept in monthly partitions of which
+    only the touched ones are rewritten) and recomputes only the weeks it
     touched, for every continent, so a revision that moves a day's counts -
-    or its continent - updates weeks emitted long before.
+    or its continent - updates weeks emitted long before.  The weekly table
+    itself has one row per continent and week and is rewritten whole.
     """
     checkpoint = checkpoint or f"{root}/_checkpoint"
 
@@ -119,17 +145,30 @@ def weekly_cases_stream(spark: SparkSession, source_base: str, root: str, files_
             return
         incoming = batch.select(
             "continent", F.rtrim("location").alias("location"), "date", "new_cases", "reported_at"
+        ).withColumn(MONTH, _month("date"))
+        weeks = sorted(r[0] for r in incoming.select(_week("date")).distinct().collect() if r[0] is not None)
+        if not weeks:
+            return
+        # Every month holding a day of a touched week is read back and rewritten.
+        months = sorted(
+            {(w + dt.timedelta(days=d)).strftime("%Y-%m") for w in weeks for d in range(7)}
+            | set(_labels(incoming))
         )
-        prev = read_current(spark, root, CURRENT_COLUMNS, name="current")
-        both = incoming if prev is None else prev.unionByName(incoming)
+        stored = current_parts(spark, root, "current", months)
+        # Months written: those the batch brings plus those already holding rows.
+        months = sorted(set(_labels(incoming)) | set(stored))
+        both = incoming
+        if stored:
+            prev = spark.read.schema(CURRENT_COLUMNS).parquet(*stored.values())
+            both = prev.withColumn(MONTH, _month("date")).unionByName(incoming)
         current = latest_per_key(both, ["location", "date"], "reported_at")
-        touched = incoming.select(F.date_trunc("week", "date").cast("date").alias("week_start")).distinct()
-        fresh = weekly_totals(current.join(touched.withColumnRenamed("week_start", "__w"),
-                                           F.date_trunc("week", "date").cast("date") == F.col("__w"), "left_semi"))
+        touched = spark.createDataFrame([(w,) for w in weeks], "week_start date")
+        fresh = weekly_totals(current.where(_week("date").isin(weeks)))
         old = read_current(spark, root, WEEKLY_COLUMNS, name="weekly")
         kept = None if old is None else old.join(touched, "week_start", "left_anti")
         weekly = fresh if kept is None else kept.unionByName(fresh)
-        commit_version({"current": current, "weekly": weekly}, root, tag=batch_id, writer=checkpoint)
+        commit_version({"current": current, "weekly": weekly}, root, tag=batch_id, writer=checkpoint,
+                       partitions={"current": (MONTH, months)})
 
     stream = read_stream(spark, source_base, "covid_deaths", files_per_batch)
     _run(stream, checkpoint, merge)
@@ -167,10 +206,12 @@ def load_payments(spark: SparkSession, source_base: str, root: str, files_per_ba
                   checkpoint: str | None = None) -> DataFrame:
     """Load raw payments into a clean table of one row per payment id, quarantining bad rows.
 
-    Among rows sharing a payment id the latest ``last_update`` wins.  The
-    clean table and the quarantine are committed together per batch, so a
-    replayed batch or a rerun over the same input changes nothing.  Returns
-    the final clean table.
+    Among rows sharing a payment id the latest ``last_update`` wins.  Both
+    tables are kept in monthly partitions of ``payment_date`` (repeats of a
+    payment id are copies, so they share a month); a batch rewrites only the
+    months it touches, and the clean table and the quarantine are committed
+    together, so a replayed batch or a rerun over the same input changes
+    nothing.  Returns the final clean table.
     """
     checkpoint = checkpoint or f"{root}/_checkpoint"
     customers = read_table(spark, source_base, "film_customer")
@@ -179,14 +220,23 @@ def load_payments(spark: SparkSession, source_base: str, root: str, files_per_ba
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not _fresh_batch(spark, root, batch_id, checkpoint):
             return
-        checked = classify_payments(batch, customers, rentals)
+        checked = classify_payments(batch, customers, rentals).withColumn(MONTH, _month("payment_date"))
         good = checked.where(F.col("reason").isNull()).drop("reason")
         bad = checked.where(F.col("reason").isNotNull())
-        prev = read_current(spark, root, PAYMENT_COLUMNS, name="payments")
-        prev_q = read_current(spark, root, QUARANTINE_COLUMNS, name="quarantine")
-        target = latest_per_key(good if prev is None else prev.unionByName(good), ["payment_id"], "last_update")
-        quarantine = (bad if prev_q is None else prev_q.unionByName(bad)).distinct()
-        commit_version({"payments": target, "quarantine": quarantine}, root, tag=batch_id, writer=checkpoint)
+        good_months, bad_months = _labels(good), _labels(bad)
+        tables, parts = {}, {}
+        if good_months:
+            prev = read_current(spark, root, PAYMENT_COLUMNS, name="payments", parts=good_months)
+            both = good if prev is None else prev.withColumn(MONTH, _month("payment_date")).unionByName(good)
+            tables["payments"] = latest_per_key(both, ["payment_id"], "last_update")
+            parts["payments"] = (MONTH, good_months)
+        if bad_months:
+            prev_q = read_current(spark, root, QUARANTINE_COLUMNS, name="quarantine", parts=bad_months)
+            both_q = bad if prev_q is None else prev_q.withColumn(MONTH, _month("payment_date")).unionByName(bad)
+            tables["quarantine"] = both_q.distinct()
+            parts["quarantine"] = (MONTH, bad_months)
+        if tables:
+            commit_version(tables, root, tag=batch_id, writer=checkpoint, partitions=parts)
 
     stream = read_stream(spark, source_base, "payment", files_per_batch)
     _run(stream, checkpoint, merge)

@@ -7,6 +7,7 @@ import shutil
 import tempfile
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -100,9 +101,22 @@ def test_weekly_cases_revisions_update_emitted_weeks(spark, small):
     assert_same(out, con, jobs.WEEKLY_CASES_STREAM_SQL)
 
 
+def _add_bad_payments(base: str, files: list[str]) -> None:
+    """Append made-up payments: one of an unknown customer, one of an unknown rental."""
+    data = pq.read_table(files[0])
+    known = data.column("customer_id")[0].as_py()
+    first = data.slice(0, 2).to_pylist()
+    first[0].update(payment_id=-1, customer_id=-77)
+    first[1].update(payment_id=-2, customer_id=known, rental_id=-99)
+    path = os.path.join(base, "payment.parquet", "part-999.parquet")
+    pq.write_table(pa.Table.from_pylist(first, schema=data.schema), path)
+    files.append(path)
+
+
 def test_payment_load_restart_and_rerun(spark, small):
     src, con = small
     base, files = split_copy(src, "payment", 5, others=("film_customer", "rental"))
+    _add_bad_payments(base, files)
     later = hide(files[2:])
     root = _root()
     jobs.load_payments(spark, base, root, files_per_batch=1)
@@ -112,8 +126,9 @@ def test_payment_load_restart_and_rerun(spark, small):
     again = jobs.load_payments(spark, base, root, checkpoint=os.path.join(root, "_second"))
     assert_same(again, con, jobs.PAYMENT_LOAD_SQL)
     q = read_current(spark, root, jobs.QUARANTINE_COLUMNS, name="quarantine")
-    reasons = {r.reason for r in q.select("reason").distinct().collect()}
-    assert reasons <= {"unknown_customer", "unknown_rental"}
+    reasons = {(r.payment_id, r.reason) for r in q.where("payment_id < 0").collect()}
+    assert reasons == {(-1, "unknown_customer"), (-2, "unknown_rental")}
+    assert {r.reason for r in q.select("reason").distinct().collect()} <= {"unknown_customer", "unknown_rental"}
     assert q.count() == q.distinct().count()
 
 
