@@ -87,6 +87,7 @@ LATEST_RENTAL_SQL = "SELECT max(rental_date) AS rental_date FROM rental HAVING c
 
 
 def count_films(film: DataFrame) -> DataFrame:
+    """Number of films in the catalogue (non-null ids)."""
     return film.agg(F.count("film_id").alias("total_films"))
 
 
@@ -98,6 +99,7 @@ COUNT_SQL = "SELECT count(film_id) AS total_films FROM film"
 
 
 def distinct_last_names(customers: DataFrame) -> DataFrame:
+    """Number of distinct customer surnames, compared exactly as stored."""
     return customers.agg(F.count_distinct("last_name").alias("distinct_last_names"))
 
 
@@ -168,6 +170,7 @@ FROM film
 
 
 def rating_counts(film: DataFrame) -> DataFrame:
+    """Films per rating (exact text, null its own group), most first."""
     return film.groupBy("rating").agg(F.count("film_id").alias("total_films")).orderBy(F.desc("total_films"))
 
 
@@ -179,6 +182,7 @@ RATING_COUNTS_SQL = "SELECT rating, count(film_id) AS total_films FROM film GROU
 
 
 def average_rental_duration(film: DataFrame) -> DataFrame:
+    """Unrounded mean rental duration of the catalogue, in days."""
     return film.agg(F.avg(F.col("rental_duration").cast("double")).alias("avg_rental_duration"))
 
 
@@ -425,6 +429,7 @@ WHERE (amount = 0 OR amount BETWEEN 3.99 AND 7.99)
 
 
 def staff_payment_counts(payment: DataFrame) -> DataFrame:
+    """Payments with an amount taken by each staff member (null its own group), most first."""
     return (
         unique_payments(payment).groupBy("staff_id").agg(F.count("amount").alias("total_payments"))
         .orderBy(F.desc("total_payments"))
@@ -439,6 +444,7 @@ STAFF_PAYMENT_COUNTS_SQL = f"WITH {_PAY} SELECT staff_id, count(amount) AS total
 
 
 def staff_payment_totals(payment: DataFrame) -> DataFrame:
+    """Total amount taken by each staff member, refunds included, largest first."""
     return (
         unique_payments(payment).groupBy("staff_id").agg(F.sum("amount").alias("total_payment_amount"))
         .orderBy(F.desc("total_payment_amount"))
@@ -672,6 +678,7 @@ FROM film_customer c LEFT JOIN t ON c.customer_id = t.customer_id
 
 
 def customers_without_payments(customers: DataFrame, payment: DataFrame) -> DataFrame:
+    """Customers who never paid, with their full name."""
     # Distinct ids are combined inside each map task, so a customer with a
     # large share of the payments sends one row per task, not all of them.
     payers = payment.select("customer_id").distinct()
@@ -740,6 +747,7 @@ WHERE p.customer_id = 1
 
 
 def staff_high_value(payment: DataFrame, above: float = 50) -> DataFrame:
+    """Payments above ``above`` taken by each staff member, most first."""
     return (
         unique_payments(payment, F.col("amount") > above)
         .groupBy("staff_id")

@@ -29,6 +29,7 @@ _LEGS = "legs AS (SELECT DISTINCT * FROM ticket_flights)"
 
 
 def status_summary(flights: DataFrame) -> DataFrame:
+    """Flights in each status (exact text)."""
     return flights.groupBy("status").agg(F.count(F.lit(1)).alias("flight_count"))
 
 
@@ -96,6 +97,7 @@ SELECT avg(CAST(trunc(epoch(scheduled_arrival - scheduled_departure) / 60) AS DO
 
 
 def route_frequency(flights: DataFrame) -> DataFrame:
+    """Flights per directed route (A to B differs from B to A), busiest first."""
     return (
         flights.groupBy("departure_airport", "arrival_airport")
         .agg(F.count(F.lit(1)).alias("flight_frequency"))
@@ -198,6 +200,7 @@ FROM flights f LEFT JOIN n ON f.flight_id = n.flight_id LEFT JOIN cap ON f.aircr
 
 
 def top_origins(flights: DataFrame) -> DataFrame:
+    """Departing flights per airport, busiest first."""
     return (
         flights.groupBy("departure_airport")
         .agg(F.count(F.lit(1)).alias("flight_count"))

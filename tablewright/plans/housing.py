@@ -238,6 +238,7 @@ def recode_flag(c: Column | str) -> Column:
 
 
 def recode_vacant(sales: DataFrame) -> DataFrame:
+    """Spell the sold-as-vacant flag out: Y becomes Yes and N becomes No, other values stay."""
     return sales.withColumn("sold_as_vacant", recode_flag("sold_as_vacant"))
 
 
