@@ -22,6 +22,8 @@ _V = "__v"
 FINAL_ROWS = 1_000_000
 SKETCH_ACCURACY = 10_000
 MAX_ROUNDS = 16
+# Largest sketch used after a missed bracket: about 2^20 entries per task.
+MAX_ACCURACY = 1 << 20
 
 
 def _finish(cand: DataFrame, ranks: Sequence[int]) -> list:
@@ -77,7 +79,7 @@ def kth_smallest(df: DataFrame, column: str, rank: int, total: int | None = None
             cand = cand.where(F.col(_V) > F.greatest(F.lit(lo), F.lit(hi)))
             rank, size = rank - skip, size - skip
         # A wider sketch next time if the bracket missed the rank.
-        accuracy = min(accuracy * 4, 1 << 24) if size > final_rows else accuracy
+        accuracy = min(accuracy * 4, MAX_ACCURACY) if size > final_rows else accuracy
     return _finish(cand, [rank])[0]
 
 
