@@ -65,8 +65,9 @@ def kth_smallest(df: DataFrame, column: str, rank: int, total: int | None = None
             F.count_if((F.col(_V) > lo) & (F.col(_V) < hi)),
             F.count_if((F.col(_V) == hi) & (F.lit(hi) != F.lit(lo))),
         ).first()
+        missed = False
         if rank <= below:
-            cand, size = cand.where(F.col(_V) < lo), below
+            cand, size, missed = cand.where(F.col(_V) < lo), below, True
         elif rank <= below + at_lo:
             return lo
         elif rank <= below + at_lo + inside:
@@ -76,10 +77,11 @@ def kth_smallest(df: DataFrame, column: str, rank: int, total: int | None = None
             return hi
         else:
             skip = below + at_lo + inside + at_hi
-            cand = cand.where(F.col(_V) > F.greatest(F.lit(lo), F.lit(hi)))
-            rank, size = rank - skip, size - skip
-        # A wider sketch next time if the bracket missed the rank.
-        accuracy = min(accuracy * 4, MAX_ACCURACY) if size > final_rows else accuracy
+            cand = cand.where(F.col(_V) > F.lit(hi))
+            rank, size, missed = rank - skip, size - skip, True
+        if missed:
+            # The sketch's error bound was not met: use a finer one next round.
+            accuracy = min(accuracy * 4, MAX_ACCURACY)
     return _finish(cand, [rank])[0]
 
 
