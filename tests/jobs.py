@@ -4,19 +4,14 @@ from __future__ import annotations
 
 import inspect
 
+from tablewright.catalog import jobs
 from tablewright.plans import covid, films, flights, housing
-from tablewright.streaming import jobs as streams
 
 MODULES = {"covid_": covid, "housing_": housing, "films_": films, "flights_": flights}
 
 
 def all_jobs() -> dict:
-    out = {}
-    for mod in (covid, housing, films, flights, streams):
-        for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            if fn.__module__ == mod.__name__ and list(inspect.signature(fn).parameters) == ["spark", "base"]:
-                out[name] = fn
-    return out
+    return jobs()
 
 
 def jobs_with_sql() -> dict:
