@@ -180,3 +180,22 @@ def test_numbering_spreads_a_hot_group(spark):
         seen[k] = seen.get(k, 0) + 1
         want[i] = seen[k]
     assert got == want
+
+
+def test_fill_and_impute_keep_rows_and_known_values(spark, data_dir):
+    import os
+    from tablewright.plans.housing import fill_address, impute_price
+    from tablewright.sources import read_table
+    sales = read_table(spark, os.path.join(data_dir, "odd"), "housing_sales")
+    before = {r.unique_id: (r.property_address, r.sale_price) for r in sales.collect()}
+    filled = {r.unique_id: r.property_address for r in fill_address(sales).collect()}
+    imputed = {r.unique_id: r.sale_price for r in impute_price(sales).collect()}
+    assert set(filled) == set(before) == set(imputed)
+    assert fill_address(sales).count() == sales.count() == impute_price(sales).count()
+    for k, (addr, price) in before.items():
+        if addr is not None:
+            assert filled[k] == addr
+        if price is not None:
+            assert imputed[k] == price
+    assert any(before[k][0] is None and filled[k] is not None for k in before)
+    assert all(v is not None for v in imputed.values())
