@@ -334,6 +334,9 @@ def joined_vaccinations(deaths: DataFrame, vaccinations: DataFrame, countries_on
         "location", "date", parse_count("new_vaccinations").alias("new_vaccinations")
     )
     # One row per location and date on both sides, so rows and range frames agree.
+    # After the latest-report selection a location holds one row per day, so
+    # each window partition is bounded by the length of the series, however
+    # many revisions or repeats the raw reports of a location carry.
     running = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return d.select("continent", "location", "date", "population").join(v, ["location", "date"]).select(
         "continent",
