@@ -10,7 +10,8 @@ The package is organised as
   versioned merges),
 * ``plans``     - the four workloads: epidemic time series, property-sale
   cleaning, film-rental reporting and airline operations,
-* ``streaming`` - incremental loads and streaming aggregates.
+* ``streaming`` - incremental loads and streaming aggregates,
+* ``catalog``   - every job by name; ``python -m tablewright`` lists and runs them.
 """
 
 __version__ = "0.1.0"

@@ -534,6 +534,13 @@ LAYOUT_SQL = "SELECT * FROM housing_sales"
 def clean(sales: DataFrame, target: str) -> DataFrame:
     """Run the whole cleaning, write the cleaned table and the outlier report below ``target``.
 
+    Steps, in an order where each depends on the one before: dates are read
+    (so the duplicate key ignores the time of day), missing addresses are
+    filled (the split and the duplicate key need them), addresses are split
+    and flags recoded, repeat entries removed (before the median is taken),
+    missing prices set to the lower median, outliers reported on the imputed
+    prices while the raw columns still exist, and the raw columns dropped.
+
     The deduplicated table is written once and read back, so the median, the
     quartiles and both outputs read it instead of recomputing the fill and
     deduplication shuffles.  Returns the cleaned table read back.
