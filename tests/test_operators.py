@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 from decimal import Decimal
 
@@ -11,9 +12,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.functions import full_name, parse_count, parse_sale_date, percent_of, split_first, split_from_right
-from tablewright.operators import extreme_rows, interpolated_quantiles, kth_smallest, latest_per_key, lower_median
-from tablewright.operators import ranks
-from tablewright.plans.housing import drop_duplicates, fill_from_group, find_duplicates, recode_vacant
+from tablewright.operators import (
+    extreme_rows,
+    interpolated_quantiles,
+    kth_smallest,
+    latest_per_key,
+    lower_median,
+    number_within_group,
+    ranks,
+)
+from tablewright.plans.housing import (
+    drop_duplicates,
+    fill_address,
+    fill_from_group,
+    find_duplicates,
+    impute_price,
+    recode_vacant,
+)
+from tablewright.sources import read_table
 
 
 def test_parse_count(spark):
@@ -169,7 +185,6 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 
 def test_numbering_spreads_a_hot_group(spark):
-    from tablewright.operators import number_within_group
     # One group holds most rows; keys include nulls.
     rows = [(i, "HOT" if i % 10 else None if i % 20 == 0 else f"K{i % 7}") for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, k string").repartition(7)
@@ -183,9 +198,6 @@ def test_numbering_spreads_a_hot_group(spark):
 
 
 def test_fill_and_impute_keep_rows_and_known_values(spark, data_dir):
-    import os
-    from tablewright.plans.housing import fill_address, impute_price
-    from tablewright.sources import read_table
     sales = read_table(spark, os.path.join(data_dir, "odd"), "housing_sales")
     before = {r.unique_id: (r.property_address, r.sale_price) for r in sales.collect()}
     filled = {r.unique_id: r.property_address for r in fill_address(sales).collect()}
