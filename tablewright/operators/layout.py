@@ -7,6 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 
+def default_files(df: DataFrame) -> int:
+    """One output file per input split, so files stay near the scan's split size.
+
+    The split count follows the data volume (``spark.sql.files.maxPartitionBytes``
+    per split), not the size of the cluster.
+    """
+    return max(1, df.rdd.getNumPartitions())
+
+
 def write_range_clustered(df: DataFrame, path: str, by: Sequence[Column | str],
                           files: int | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` range-partitioned and sorted by ``by``.
@@ -17,7 +26,7 @@ def write_range_clustered(df: DataFrame, path: str, by: Sequence[Column | str],
     Range bounds come from a sample, so a hot key value is spread across
     neighbouring files instead of one oversized file.
     """
-    n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    n = files or default_files(df)
     (
         df.repartitionByRange(n, *by)
         .sortWithinPartitions(*by)

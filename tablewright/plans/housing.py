@@ -18,6 +18,7 @@ from tablewright.operators import (
     number_within_group,
     write_range_clustered,
 )
+from tablewright.operators.layout import default_files
 from tablewright.session import fresh_dir
 from tablewright.sources import SCHEMAS, read_table
 
@@ -495,7 +496,7 @@ def write_sorted_copies(sales: DataFrame, target: str, files: int | None = None)
     write_range_clustered(sales, paths["by_parcel"], [F.col("parcel_id")], files=files)
     write_range_clustered(sales, paths["by_price"], [F.col(PRICE)], files=files)
     day = parse_sale_date("sale_date")
-    n = files or max(1, sales.sparkSession.sparkContext.defaultParallelism)
+    n = files or default_files(sales)
     (
         sales.withColumn("sale_month", F.date_format(day, "yyyy-MM"))
         .repartitionByRange(n, day.asc_nulls_first())
