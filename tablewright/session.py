@@ -34,9 +34,13 @@ def work_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder below the work root for one run of one job."""
+    """A new, unused folder name below the work root for one run of one job.
+
+    Writers create the folder; in a local session it is also created here so
+    that plain file tools can list it.
+    """
     path = f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
+    if spark.sparkContext.master.startswith("local") and "://" not in path.removeprefix("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
 
