@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tablewright.operators.versions import read_current
+from tablewright.operators.versions import committed, read_current
 from tablewright.streaming import jobs
 from tests.compare import assert_same, duck
 
@@ -141,3 +141,29 @@ def test_daily_revenue_restart(spark, small):
     restore(later)
     out = jobs.daily_revenue_stream(spark, base, root, files_per_batch=1)
     assert_same(out, con, jobs.DAILY_REVENUE_STREAM_SQL)
+
+
+def test_upsert_survives_a_crash_between_commit_and_checkpoint(spark, small, monkeypatch):
+    src, con = small
+    base, _ = split_copy(src, "covid_deaths", 4)
+    root = _root()
+    real = jobs.commit_version
+    calls = {"n": 0}
+
+    def commit_then_crash(*args, **kwargs):
+        path = real(*args, **kwargs)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated crash after the commit of the second batch")
+        return path
+
+    monkeypatch.setattr(jobs, "commit_version", commit_then_crash)
+    with pytest.raises(Exception):
+        jobs.upsert_reports(spark, base, root, files_per_batch=1)
+    monkeypatch.setattr(jobs, "commit_version", real)
+    out = jobs.upsert_reports(spark, base, root, files_per_batch=1)
+    assert_same(out, con, jobs.REPORT_UPSERT_SQL)
+    # The replayed batch was recognised: every batch id was committed once.
+    commits = committed(spark, root).select("tag", "version").distinct().collect()
+    tags = [r.tag for r in commits]
+    assert len(tags) == len(set(tags)) == 4
