@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.functions import parse_count, split_first, split_from_right
+from tablewright.operators import kth_smallest
 
 TEXT = st.one_of(
     st.none(),
@@ -58,3 +59,18 @@ def test_text_rules(spark, values):
         assert r[0] == count_rule(v)
         assert (r[1], r[2]) == first_rule(v)
         assert tuple(r[3:]) == right_rule(v)
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.integers(-50, 50), st.sampled_from([7, 7, 7, 7])), min_size=1, max_size=400),
+    st.floats(0, 1),
+)
+def test_kth_smallest_matches_sorting(spark, values, where):
+    known = sorted(v for v in values if v is not None)
+    df = spark.createDataFrame([(v,) for v in values], "x long").repartition(3)
+    if not known:
+        assert kth_smallest(df, "x", 1) is None
+        return
+    k = 1 + int(where * (len(known) - 1))
+    assert kth_smallest(df, "x", k, final_rows=8, accuracy=20) == known[k - 1]
