@@ -4,6 +4,7 @@ so they run inside whole-stage code generation with no Python worker."""
 from tablewright.functions.columns import (
     full_name,
     mean_money,
+    money_ratio,
     parse_count,
     parse_sale_date,
     percent_of,
@@ -16,6 +17,7 @@ from tablewright.functions.columns import (
 __all__ = [
     "full_name",
     "mean_money",
+    "money_ratio",
     "parse_count",
     "parse_sale_date",
     "percent_of",

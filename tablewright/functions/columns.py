@@ -42,14 +42,26 @@ def percent_of(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(_col(part).cast("double"), _col(whole).cast("double")) * F.lit(100.0)
 
 
-def mean_money(c: Column | str) -> Column:
-    """Mean of a decimal column, rounded half away from zero to cents.
-
-    The sum and count are kept exact and divided at 12 decimal places before
-    the single rounding, so no intermediate rounding can move a half cent.
+def money_ratio(total: str, count: str) -> Column:
+    """``total / count`` for a money total and a count (SQL expressions), rounded half away
+    from zero to cents, exactly.
+
+    With S the total in cents and n the count, the rounded quotient in cents
+    is ``(2|S| + n) div (2n)`` with the sign of S: whole-number arithmetic, so
+    no intermediate decimal rounding can move a half cent however large n
+    is.  Null when the count is 0 or null.
     """
-    c = _col(c)
-    return F.round(F.try_divide(F.sum(c), F.count(c)), 2).cast("decimal(18,2)")
+    cents = f"CAST(({total}) * 100 AS DECIMAL(38,0))"
+    whole = f"((2 * abs({cents}) + ({count})) div (2 * ({count})))"
+    return F.expr(
+        f"CASE WHEN ({count}) > 0 THEN CAST(CAST(CASE WHEN {cents} < 0 THEN -{whole} ELSE {whole} END"
+        f" AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) END"
+    )
+
+
+def mean_money(c: str) -> Column:
+    """Mean of a decimal money column, rounded half away from zero to cents, exactly (see :func:`money_ratio`)."""
+    return money_ratio(f"sum(`{c}`)", f"count(`{c}`)")
 
 
 def full_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:

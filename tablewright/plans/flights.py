@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions import percent_of, same_text_ci
+from tablewright.functions import money_ratio, percent_of, same_text_ci
 from tablewright.session import fresh_dir
 from tablewright.sources import read_table
 
@@ -374,10 +374,9 @@ def fare_levels(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
             F.max("high").alias("max_fare"),
         )
     )
-    avg = F.round(F.try_divide(F.col("total"), F.col("priced")), 2).cast("decimal(18,2)")
     return per_route.select(
         "departure_airport", "arrival_airport", "fare_conditions", "legs_sold",
-        avg.alias("avg_fare"), "min_fare", "max_fare",
+        money_ratio("total", "priced").alias("avg_fare"), "min_fare", "max_fare",
     )
 
 

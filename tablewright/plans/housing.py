@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions import parse_sale_date, split_first, split_from_right
+from tablewright.functions import mean_money, parse_sale_date, split_first, split_from_right
 from tablewright.operators import (
     interpolated_quantiles,
     lower_median,
@@ -454,7 +454,7 @@ def price_trend(sales: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
         dated.groupBy(F.date_format("sale_date_converted", "yyyy-MM").alias("sale_month"))
         .agg(
             F.count(F.lit(1)).alias("sales"),
-            F.round(F.try_divide(F.sum(PRICE), F.count(PRICE)), 2).cast(PRICE_TYPE).alias("avg_price"),
+            mean_money(PRICE).alias("avg_price"),
             F.percentile_approx(PRICE, 0.5, accuracy).cast(PRICE_TYPE).alias("median_price"),
         )
         .orderBy("sale_month")

@@ -11,7 +11,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.functions import full_name, parse_count, parse_sale_date, percent_of, split_first, split_from_right
+from tablewright.functions import (
+    full_name,
+    mean_money,
+    parse_count,
+    parse_sale_date,
+    percent_of,
+    split_first,
+    split_from_right,
+)
 from tablewright.operators import (
     extreme_rows,
     interpolated_quantiles,
@@ -211,3 +219,11 @@ def test_fill_and_impute_keep_rows_and_known_values(spark, data_dir):
             assert imputed[k] == price
     assert any(before[k][0] is None and filled[k] is not None for k in before)
     assert all(v is not None for v in imputed.values())
+
+
+def test_mean_money_rounds_half_away_from_zero(spark):
+    rows = [("a", Decimal(v)) for v in ["0.01", "0.00"]] + [("b", Decimal(v)) for v in ["-0.01", "0.00"]] + \
+        [("c", Decimal(v)) for v in ["1.00", "1.01", "1.01"]] + [("d", None)]
+    df = spark.createDataFrame(rows, "g string, m decimal(18,2)")
+    got = {r.g: r.avg for r in df.groupBy("g").agg(mean_money("m").alias("avg")).collect()}
+    assert got == {"a": Decimal("0.01"), "b": Decimal("-0.01"), "c": Decimal("1.01"), "d": None}
