@@ -26,8 +26,17 @@ def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     The checkpoint records which input files each batch read, so a restarted
     run resumes after the last completed batch.
     """
+    def cached(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read several times (labels, merge); keep it for the
+        # batch's duration.  A lost executor's blocks are re-read from the files.
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     q = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(cached)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
