@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import work_root
+
 _RANK = "__rank"
 
 
@@ -51,6 +53,11 @@ def number_within_group(df: DataFrame, keys: Sequence[str], order: str, name: st
         F.shiftright("__mid", 33).alias("__part"),
         F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("__local"),
     )
+    # The ids depend on how the sorted rows are split into tasks, which
+    # adaptive execution may choose differently for each reader of the sort;
+    # a checkpoint in the shared folder fixes one split for all of them.
+    work_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition of the sort: a bounded table, safe to broadcast.

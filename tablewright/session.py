@@ -22,6 +22,8 @@ def work_root(spark: SparkSession) -> str:
     not visible to the executors.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:

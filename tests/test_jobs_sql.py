@@ -33,3 +33,11 @@ def test_job_matches_sql(spark, folder, name):
     path, con = folder
     job, sql = PAIRS[name]
     assert_same(job(spark, path), con, sql)
+
+
+@pytest.mark.parametrize("name", ["housing_find_duplicates", "housing_drop_duplicates", "housing_clean"])
+def test_numbering_on_the_largest_set(spark, data_dir, name):
+    """Enough rows that the sorted data spans several tasks, which adaptive execution may regroup."""
+    path = os.path.join(data_dir, "sf0.1")
+    job, sql = PAIRS[name]
+    assert_same(job(spark, path), duck(path), sql)
