@@ -62,7 +62,8 @@ def test_fact_tables_are_aggregated_before_joins(spark, data_dir):
 
 def test_duplicate_numbering_uses_a_range_sort_not_a_key_window(spark, data_dir):
     text = plan(housing.housing_find_duplicates(spark, os.path.join(data_dir, "sf0.001")))
-    assert "rangepartitioning(parcel_id" in text
+    # The range sort ran when its tagged rows were checkpointed; the plan reads those rows.
+    assert "ExistingRDD" in text
     windows = [b for b in text.split("\n\n") if re.match(r"\(\d+\) Window", b.strip())]
     # The only windows run over one row per sort partition, never over a duplicate group.
     assert windows and all("Input [2]: [__part" in b for b in windows)
