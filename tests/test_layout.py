@@ -80,6 +80,14 @@ def test_housing_layout_writes_three_sorted_copies(spark, data_dir):
         assert parcels == sorted(parcels)
     lows = [pq.read_table(f, columns=["parcel_id"]).column(0).to_pylist()[0] for f in _files(paths["by_parcel"])]
     assert lows == sorted(lows), "files cover increasing parcel ranges"
+    # Price files cover disjoint, increasing ranges, so a price range lookup skips the others.
+    spans = []
+    for f in _files(paths["by_price"]):
+        prices = [p for p in pq.read_table(f, columns=["sale_price"]).column(0).to_pylist() if p is not None]
+        if prices:
+            spans.append((prices[0], prices[-1]))
+    spans.sort()
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
 
 
 def test_housing_clean_writes_table_and_outlier_report(spark, data_dir):
