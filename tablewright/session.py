@@ -17,22 +17,22 @@ def work_root(spark: SparkSession) -> str:
     On a cluster this setting points at storage every executor can reach, and
     all scratch tables, snapshots and streaming checkpoints live below it.
     Only a local session (as in tests) may leave it unset: then a fresh local
-    folder is created and recorded in the session so later calls agree.  A
+    folder becomes the context's checkpoint folder, so later calls agree.  A
     cluster session without it is refused, since a folder on one machine is
     not visible to the executors.
     """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if root and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on storage shared by all executors")
-        root = tempfile.mkdtemp(prefix="tablewright-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on storage shared by all executors")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -16,6 +16,7 @@ import textwrap
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -32,7 +33,8 @@ def _skewed_sales(src: str, copies: int) -> str:
     return base
 
 
-def test_hot_group_of_copies_is_spread(data_dir):
+@pytest.mark.parametrize("job", ["drop_duplicates", "find_duplicates"])
+def test_hot_group_of_copies_is_spread(data_dir, job):
     copies = 6000
     base = _skewed_sales(os.path.join(data_dir, "sf0.01"), copies)
     logs = tempfile.mkdtemp(prefix="events-", dir="/tmp")
@@ -40,16 +42,17 @@ def test_hot_group_of_copies_is_spread(data_dir):
         import sys
         sys.path.insert(0, {ROOT!r})
         from pyspark.sql import SparkSession
-        from tablewright.plans.housing import drop_duplicates
+        from tablewright.plans.housing import {job}
         from tablewright.sources import read_table
         spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
                  .config("spark.eventLog.enabled", "true").config("spark.eventLog.dir", {logs!r})
                  .config("spark.eventLog.compress", "false")
+                 .config("spark.checkpoint.dir", {logs!r} + "-work")
                  .config("spark.sql.shuffle.partitions", "8")
                  .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
                  .config("spark.sql.files.maxPartitionBytes", "65536").getOrCreate())
-        kept = drop_duplicates(read_table(spark, {base!r}, "housing_sales"))
-        print("KEPT", kept.count())
+        kept = {job}(read_table(spark, {base!r}, "housing_sales"))
+        print("ROWS", kept.count())
         spark.stop()
     """)
     out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600)
@@ -66,5 +69,6 @@ def test_hot_group_of_copies_is_spread(data_dir):
                     reads.append(metrics.get("Shuffle Read Metrics", {}).get("Total Records Read", 0))
     total = pq.read_metadata(os.path.join(base, "housing_sales.parquet")).num_rows
     assert reads and copies > total / 2
-    # Map-side combining folds the copies before the shuffle: no task reads even a third of them.
+    # Removal folds the copies map-side; numbering range-sorts them over several
+    # tasks.  Either way no task reads even a third of the hot group.
     assert max(reads) < copies / 3, (max(reads), copies, total)
