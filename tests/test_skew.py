@@ -21,28 +21,43 @@ import pytest
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
-def _skewed_sales(src: str, copies: int) -> str:
-    """The sales table plus ``copies`` made-up repeat entries of its first sale (new ids)."""
+def _skewed(src: str, table: str, copies: int) -> str:
+    """``table`` plus ``copies`` made-up repeats of its first row.
+
+    Sales get new ids (repeat entries of one sale); reports stay exact
+    copies (one location-day reported again and again).
+    """
     base = tempfile.mkdtemp(prefix="skew-", dir="/tmp")
-    data = pq.read_table(os.path.join(src, "housing_sales.parquet"))
+    data = pq.read_table(os.path.join(src, f"{table}.parquet"))
     first = data.slice(0, 1).to_pylist()[0]
-    top = max(data.column("unique_id").to_pylist())
-    extra = [dict(first, unique_id=top + 1 + i) for i in range(copies)]
-    table = pa.concat_tables([data, pa.Table.from_pylist(extra, schema=data.schema)])
-    pq.write_table(table, os.path.join(base, "housing_sales.parquet"), row_group_size=2000)
+    if table == "housing_sales":
+        top = max(data.column("unique_id").to_pylist())
+        extra = [dict(first, unique_id=top + 1 + i) for i in range(copies)]
+    else:
+        extra = [dict(first) for _ in range(copies)]
+    out = pa.concat_tables([data, pa.Table.from_pylist(extra, schema=data.schema)])
+    pq.write_table(out, os.path.join(base, f"{table}.parquet"), row_group_size=2000)
     return base
 
 
-@pytest.mark.parametrize("job", ["drop_duplicates", "find_duplicates"])
-def test_hot_group_of_copies_is_spread(data_dir, job):
+CASES = {
+    "drop_duplicates": ("housing_sales", "from tablewright.plans.housing import drop_duplicates as job"),
+    "find_duplicates": ("housing_sales", "from tablewright.plans.housing import find_duplicates as job"),
+    "peak_deaths": ("covid_deaths", "from tablewright.plans.covid import peak_deaths as job"),
+}
+
+
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_hot_group_of_copies_is_spread(data_dir, case):
     copies = 6000
-    base = _skewed_sales(os.path.join(data_dir, "sf0.01"), copies)
+    table, load = CASES[case]
+    base = _skewed(os.path.join(data_dir, "sf0.01"), table, copies)
     logs = tempfile.mkdtemp(prefix="events-", dir="/tmp")
     script = textwrap.dedent(f"""
         import sys
         sys.path.insert(0, {ROOT!r})
         from pyspark.sql import SparkSession
-        from tablewright.plans.housing import {job}
+        {load}
         from tablewright.sources import read_table
         spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
                  .config("spark.eventLog.enabled", "true").config("spark.eventLog.dir", {logs!r})
@@ -51,7 +66,7 @@ def test_hot_group_of_copies_is_spread(data_dir, job):
                  .config("spark.sql.shuffle.partitions", "8")
                  .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
                  .config("spark.sql.files.maxPartitionBytes", "65536").getOrCreate())
-        kept = {job}(read_table(spark, {base!r}, "housing_sales"))
+        kept = job(read_table(spark, {base!r}, {table!r}))
         print("ROWS", kept.count())
         spark.stop()
     """)
@@ -67,8 +82,9 @@ def test_hot_group_of_copies_is_spread(data_dir, job):
                 if event.get("Event") == "SparkListenerTaskEnd":
                     metrics = event.get("Task Metrics") or {}
                     reads.append(metrics.get("Shuffle Read Metrics", {}).get("Total Records Read", 0))
-    total = pq.read_metadata(os.path.join(base, "housing_sales.parquet")).num_rows
+    total = pq.read_metadata(os.path.join(base, f"{table}.parquet")).num_rows
     assert reads and copies > total / 2
-    # Removal folds the copies map-side; numbering range-sorts them over several
-    # tasks.  Either way no task reads even a third of the hot group.
+    # Removal folds the copies map-side, the latest-report selection limits each
+    # group before the shuffle, numbering range-sorts them over several tasks:
+    # no task reads even a third of the hot group.
     assert max(reads) < copies / 3, (max(reads), copies, total)
