@@ -41,16 +41,15 @@ def _skewed(src: str, table: str, copies: int) -> str:
 
 
 CASES = {
-    "drop_duplicates": ("housing_sales", "from tablewright.plans.housing import drop_duplicates as job"),
-    "find_duplicates": ("housing_sales", "from tablewright.plans.housing import find_duplicates as job"),
-    "peak_deaths": ("covid_deaths", "from tablewright.plans.covid import peak_deaths as job"),
+    "drop_duplicates": ("housing_sales", 6000, "from tablewright.plans.housing import drop_duplicates as job"),
+    "find_duplicates": ("housing_sales", 6000, "from tablewright.plans.housing import find_duplicates as job"),
+    "peak_deaths": ("covid_deaths", 15000, "from tablewright.plans.covid import peak_deaths as job"),
 }
 
 
 @pytest.mark.parametrize("case", sorted(CASES))
 def test_hot_group_of_copies_is_spread(data_dir, case):
-    copies = 6000
-    table, load = CASES[case]
+    table, copies, load = CASES[case]
     base = _skewed(os.path.join(data_dir, "sf0.01"), table, copies)
     logs = tempfile.mkdtemp(prefix="events-", dir="/tmp")
     script = textwrap.dedent(f"""
