@@ -40,7 +40,7 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences."""
-    return jobs.packed(docs, jobs.tokenizer_json())
+    return jobs.packed(docs, jobs.vocabulary())
 
 
 def _resized(docs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ NEIGHBOURS = 5
 WEIGHTS = (5, 2, 1)
 SHINGLE, RADIUS = 3, 2
 SEQUENCE = 2048
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 #: Host, path and verdict.
 URL_RULES = (
     ("com", "/", "allow"),
@@ -68,8 +68,8 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def tokenizer_json(folder: str | None = None) -> str:
-    """The tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
+def vocabulary(folder: str | None = None) -> str:
+    """The tokens in ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         return file.read()
 
@@ -82,7 +82,7 @@ def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents tokenized and packed into sequences of 2048 tokens."""
-    return packed(read(spark, base, "documents"), tokenizer_json())
+    return packed(read(spark, base, "documents"), vocabulary())
 
 
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:

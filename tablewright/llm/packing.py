@@ -10,53 +10,81 @@ data is packed together and no task sees more than its share.
 
 from __future__ import annotations
 
+import base64
 import re
+from array import array
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from tablewright.llm.common import number_within, without, written
 
-#: Unicode white space, which the pre-tokenizer's pattern tells from other characters.
-SPACE = "".join(map(chr, (
-    *range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
-)))
-#: No token of a byte-level BPE spans two of these chunks.
-CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Chunks whose ids a task remembers.
-MEMORY = 400_000
+#: How the tokenizer splits a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space, other than one leading space, at either end of a word or next to white space.
+WIDE = re.compile(r"^[^\S ]|\s\s|\s\Z|^\Z")
+#: Words whose ids a task remembers, twice over.
+MEMORY = 500_000
 
 
 class Encoder:
-    """Token ids of texts as little-endian 32-bit numbers, remembering the ids of recurring chunks."""
+    """Token ids of texts as little-endian 32-bit numbers, remembering the ids of recurring words.
 
-    def __init__(self, tokenizer: str) -> None:
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
+    No token spans the place before a space that follows and precedes other
+    characters, nor such a place around a line break.  Texts with further white
+    space are encoded as a whole.
+    """
+
+    def __init__(self, ranks: str) -> None:
+        pairs = (line.split() for line in ranks.splitlines())
+        self.tokenizer = tiktoken.Encoding(
+            "words", pat_str=PATTERN, special_tokens={},
+            mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
+        )
+        self.line_break = {"\n": self._ids("\n")}
+        self.known, self.earlier = dict(self.line_break), {}
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_ordinary(text)).tobytes()
+
+    def _learn(self, words: list[str]) -> bool:
+        """Remember ``words``; false if one of them depends on its neighbours."""
+        if len(self.known) > MEMORY:
+            self.known, self.earlier = dict(self.line_break), self.known
+        for word in words:
+            if word not in self.known:
+                if WIDE.search(word):
+                    return False
+                self.known[word] = self.earlier.get(word) or self._ids(word)
+        return True
 
     def __call__(self, text: str) -> bytes:
-        known, chunks = self.known, CHUNK.findall(text)
+        words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         try:
-            return b"".join([known[c] for c in chunks])
+            return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            if len(known) > MEMORY:
-                known.clear()
-            new = list({c for c in chunks if c not in known})
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(new, found))
-            return b"".join([known[c] for c in chunks])
+            if "\0" in text or not self._learn(words):
+                return self._ids(text)
+            return b"".join(map(self.known.__getitem__, words))
+
+
+@cache
+def encoder(ranks: str) -> Encoder:
+    """One encoder per process, whose memory lasts from task to task."""
+    return Encoder(ranks)
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0, text: str = "text",
            key: str = "doc_id") -> DataFrame:
     """Tokenize every text, add the id ``end``, and cut what is longer than ``capacity``.
 
-    ``tokenizer`` is the JSON of a byte-level BPE tokenizer.  Returns a row per
+    ``tokenizer`` lists the tokens of a byte-level BPE vocabulary in base 64 with their ids.  Returns a row per
     piece: ``key``, ``piece`` (from 0), ``start`` (ids before it in its
     document), ``length`` and ``ids`` (little-endian unsigned 32-bit).  Only the
     first piece of a cut document may be shorter than ``capacity``.  A null text counts as empty
@@ -66,7 +94,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0,
     names = [key, "piece", "start", "length", "ids"]
 
     def run(batches):
-        encode, last = Encoder(tokenizer), np.array([end], "<u4").tobytes()
+        encode, last = encoder(tokenizer), np.array([end], "<u4").tobytes()
         for batch in batches:
             out: list[tuple] = []
             for row, value in enumerate(batch.column(1)):

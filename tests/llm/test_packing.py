@@ -11,7 +11,9 @@ from tokenizers import Tokenizer
 
 from tablewright.llm import jobs, packing
 
-TOKENIZER = jobs.tokenizer_json()
+VOCABULARY = jobs.vocabulary()
+#: The same vocabulary as read by another library.
+TOKENIZER = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def check_sequences(rows, capacity):
@@ -42,7 +44,6 @@ def best_fit(lengths, capacity) -> int:
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_documents_are_cut_and_packed(spark, request, folder):
     base = request.getfixturevalue(folder)
-    tokenizer = Tokenizer.from_str(TOKENIZER)
     texts = {r["doc_id"]: r["text"] for r in jobs.read(spark, base, "documents").distinct().collect()}
     rows = jobs.packed_sequences(spark, base).distinct().collect()
     seen = defaultdict(dict)
@@ -50,7 +51,7 @@ def test_documents_are_cut_and_packed(spark, request, folder):
         seen[r["doc_id"]][r["piece"]] = r
     assert set(seen) == set(texts)
     for doc, text in texts.items():
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        ids = [*TOKENIZER.encode(text or "", add_special_tokens=False).ids, 0]
         pieces = [seen[doc][n] for n in range(len(seen[doc]))]
         assert sum(p["length"] for p in pieces) == len(ids)
         assert len(pieces) == -(-len(ids) // 2048) and all(p["length"] == 2048 for p in pieces[1:])
@@ -72,20 +73,20 @@ def test_rules_equal_best_fit_decreasing(lengths):
     assert check_sequences(rows, 30) == best_fit(lengths, 30)
 
 
-def test_remembered_chunks_give_the_tokenizer_s_ids():
-    encode, tokenizer = packing.Encoder(TOKENIZER), Tokenizer.from_str(TOKENIZER)
+def test_remembered_words_give_the_ids_of_whole_texts():
+    encode = packing.Encoder(VOCABULARY)
     rng = random.Random(3)
     alphabet = [*"ab'st1² .,\n\t\r", "  ", "\x1c", "\x85", "\xa0", " ", "　", "é", "中", "\U0001f600", " the", "'ll", "​"]
     for _ in range(3000):
         text = "".join(rng.choices(alphabet, k=rng.randrange(12)))
-        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+        assert np.frombuffer(encode(text), "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids, text
 
 
 def test_empty_repeated_and_clashing_rows(spark):
     docs = spark.createDataFrame([(1, None, 5), (1, None, 5), (2, "", 5), (3, "word " * 9, 5)], "doc_id long, text string, offset int")
-    rows = packing.pack(packing.pieces(docs, TOKENIZER, 4), 4).collect()
+    rows = packing.pack(packing.pieces(docs, VOCABULARY, 4), 4).collect()
     assert sorted((r["doc_id"], r["piece"]) for r in rows)[:4] == [(1, 0), (1, 0), (2, 0), (3, 0)]
     check_sequences(rows, 4)
-    assert packing.pack(packing.pieces(docs.limit(0), TOKENIZER)).count() == 0
+    assert packing.pack(packing.pieces(docs.limit(0), VOCABULARY)).count() == 0
     with pytest.raises(ValueError, match="between 1 and 4"):
         packing.pack(spark.createDataFrame([(1, 0, 5)], "doc_id long, piece int, length long"), 4)
