@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.llm.common import without
+from tablewright.llm.common import slices, without
 
 #: Places in a profile.
 PLACES = 300
@@ -87,14 +87,14 @@ def profiles(labelled: DataFrame, text: str = "text", lang: str = "lang", places
                 )
             held.clear()
 
-        for batch in batches:
+        for batch in slices(batches):
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 value = value.as_py()
                 for at in range(0, len(value), STEP):
                     codes = grams(value[at:at + STEP])
                     held.setdefault(name, []).append(codes)
                     size += len(codes)
-                    if size > 4 * STEP:
+                    if size > 2 * STEP:
                         yield from flush()
                         size = 0
         yield from flush()
@@ -148,7 +148,7 @@ def identify(docs: DataFrame, known: dict[str, np.ndarray], text: str = "text",
 
     def run(batches):
         judge = Judge(known, places)
-        for batch in batches:
+        for batch in slices(batches):
             found = [judge(value.as_py()) for value in batch.column(text)]
             names, scores = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays(

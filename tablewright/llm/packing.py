@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.llm.common import number_within, without, written
+from tablewright.llm.common import number_within, slices, without, written
 
 #: How the tokenizer splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space, other than one leading space, at either end of a word or next to white space.
 WIDE = re.compile(r"^[^\S ]|\s\s|\s\Z|^\Z")
 #: Words whose ids a task remembers, twice over.
-MEMORY = 500_000
+MEMORY = 250_000
 
 
 class Encoder:
@@ -95,7 +95,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0,
 
     def run(batches):
         encode, last = encoder(tokenizer), np.array([end], "<u4").tobytes()
-        for batch in batches:
+        for batch in slices(batches):
             out: list[tuple] = []
             for row, value in enumerate(batch.column(1)):
                 ids = encode(value.as_py()) + last

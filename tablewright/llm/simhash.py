@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import written
+from tablewright.llm.common import slices, written
 from tablewright.llm.components import components
 
 QUARTERS = 4
@@ -61,7 +61,7 @@ def fingerprints(docs: DataFrame, shingle: int, text: str = "text", key: str = "
     rows = docs.select(key, F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("_text"))
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             marks = [fingerprint(t, shingle) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.int64())], names=[key, "fingerprint"])
 
