@@ -17,18 +17,19 @@ def default_files(df: DataFrame) -> int:
 
 
 def write_range_clustered(df: DataFrame, path: str, by: Sequence[Column | str],
-                          files: int | None = None, mode: str = "errorifexists") -> None:
+                          files: int | None = None, mode: str = "errorifexists",
+                          spread: Sequence[Column | str] = ()) -> None:
     """Write ``df`` range-partitioned and sorted by ``by``.
 
     Each output file covers one contiguous range of the sort key and is
     sorted inside, so parquet min/max statistics on the key let a lookup by
     key or key range skip every file and row group that cannot hold it.
-    Range bounds come from a sample, so a hot key value is spread across
-    neighbouring files instead of one oversized file.
+    ``spread`` names columns that tell rows with equal keys apart: they split
+    a hot key value over neighbouring files instead of one oversized file.
     """
     n = files or default_files(df)
     (
-        df.repartitionByRange(n, *by)
+        df.repartitionByRange(n, *by, *spread)
         .sortWithinPartitions(*by)
         .write.mode(mode)
         .parquet(path)

@@ -1,13 +1,11 @@
 """Exact order statistics that scale past what one task can hold.
 
 Spark's exact ``percentile`` and ``percentile_disc`` merge a map of every
-distinct value into a single task.  Here the k-th smallest value is found by
-narrowing: an approximate quantile sketch (mergeable, bounded memory) gives a
-bracket around the wanted rank, one counting pass checks it, and only rows
-inside the bracket are kept for the next round.  Once the bracket holds few
-rows, their distinct values are counted and the exact rank is read off a
-running sum.  Every pass is a distributed aggregate; only a handful of
-scalars reach the driver.
+distinct value into a single task.  Here values are found by narrowing, all
+wanted ranks together: mergeable quantile sketches give cuts around each rank,
+and one counting pass shows on which cut, or between which, the rank lies.
+Cuts are values of the column, so every round settles a rank or leaves fewer
+values for it.  Only a few numbers per rank reach the driver.
 """
 
 from __future__ import annotations
@@ -15,86 +13,62 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _V = "__v"
-FINAL_ROWS = 1_000_000
 SKETCH_ACCURACY = 10_000
-MAX_ROUNDS = 16
-# Largest sketch used after a missed bracket: about 2^20 entries per task.
-MAX_ACCURACY = 1 << 20
 
 
-def _finish(cand: DataFrame, ranks: Sequence[int]) -> list:
-    """The ``rank``-th smallest (1-based) values of a small candidate set, in one pass.
-
-    The candidate set holds at most ``FINAL_ROWS`` rows, so its distinct
-    values fit one ordered window.
-    """
-    counts = cand.groupBy(_V).count()
-    w = Window.orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("__cum", F.sum("count").over(w))
-    row = cum.agg(*[F.min(F.when(F.col("__cum") >= r, F.col(_V))).alias(f"r{i}") for i, r in enumerate(ranks)]).first()
-    return [row[f"r{i}"] for i in range(len(ranks))]
-
+def _between(low, high) -> Column:
+    """Whether the value lies strictly between two bounds; None is no bound."""
+    inside = F.lit(True)
+    if low is not None:
+        inside &= F.col(_V) > F.lit(low)
+    if high is not None:
+        inside &= F.col(_V) < F.lit(high)
+    return inside
+
+
+def order_statistics(df: DataFrame, column: str, ranks: Sequence[int], total: int | None = None,
+                     accuracy: int = SKETCH_ACCURACY) -> list:
+    """The ``rank``-th smallest non-null values of ``column`` (from 1), exactly; None outside 1..n."""
+    values = df.select(F.col(column).alias(_V)).where(F.col(_V).isNotNull())
+    size = total if total is not None else values.count()
+    found: dict = {}
+    # Per rank: the open interval that holds it, its rank in there and the number of values in there.
+    sought = {r: (None, None, r, size) for r in ranks if 1 <= r <= size}
+    while sought:
+        near = 2.0 / accuracy
+        sketches = values.agg(*(
+            F.percentile_approx(F.when(_between(low, high), F.col(_V)),
+                                [max(k / n - near, 0.0), k / n, min(k / n + near, 1.0)], accuracy).alias(f"r{r}")
+            for r, (low, high, k, n) in sought.items()
+        )).first()
+        cuts = {r: sorted(set(sketches[f"r{r}"])) for r in sought}
+        counts = values.agg(*(
+            F.array(*(c for a, b in zip([low, *cuts[r]], cuts[r])
+                      for c in (F.count_if(_between(a, b)), F.count_if(F.col(_V) == F.lit(b))))).alias(f"r{r}")
+            for r, (low, _, _, _) in sought.items()
+        )).first()
+        for r, (low, high, k, n) in list(sought.items()):
+            del sought[r]
+            for a, b, between, on in zip([low, *cuts[r]], cuts[r], counts[f"r{r}"][::2], counts[f"r{r}"][1::2]):
+                if k <= between:
+                    sought[r] = (a, b, k, between)
+                    break
+                if k <= between + on:
+                    found[r] = b
+                    break
+                k, n = k - between - on, n - between - on
+            else:
+                sought[r] = (cuts[r][-1], high, k, n)
+    return [found.get(r) for r in ranks]
 
-def kth_smallest(df: DataFrame, column: str, rank: int, total: int | None = None,
-                 final_rows: int | None = None, accuracy: int = SKETCH_ACCURACY):
-    """The ``rank``-th smallest non-null value of ``column`` (1-based), exactly.
 
-    Returns None when ``rank`` is outside 1..n.  ``final_rows`` is the size
-    under which the candidates are ranked directly (default ``FINAL_ROWS``).
-    """
-    final_rows = FINAL_ROWS if final_rows is None else final_rows
-    cand = df.select(F.col(column).alias(_V)).where(F.col(_V).isNotNull())
-    size = total if total is not None else cand.count()
-    if rank < 1 or rank > size:
-        return None
-    for _ in range(MAX_ROUNDS):
-        if size <= final_rows:
-            break
-        p = rank / size
-        eps = 4.0 / accuracy
-        lo, hi = cand.agg(
-            F.percentile_approx(_V, [max(p - eps, 0.0), min(p + eps, 1.0)], accuracy)
-        ).first()[0]
-        below, at_lo, inside, at_hi = cand.agg(
-            F.count_if(F.col(_V) < lo),
-            F.count_if(F.col(_V) == lo),
-            F.count_if((F.col(_V) > lo) & (F.col(_V) < hi)),
-            F.count_if((F.col(_V) == hi) & (F.lit(hi) != F.lit(lo))),
-        ).first()
-        missed = False
-        if rank <= below:
-            cand, size, missed = cand.where(F.col(_V) < lo), below, True
-        elif rank <= below + at_lo:
-            return lo
-        elif rank <= below + at_lo + inside:
-            cand = cand.where((F.col(_V) > lo) & (F.col(_V) < hi))
-            rank, size = rank - below - at_lo, inside
-        elif rank <= below + at_lo + inside + at_hi:
-            return hi
-        else:
-            skip = below + at_lo + inside + at_hi
-            cand = cand.where(F.col(_V) > F.lit(hi))
-            rank, size, missed = rank - skip, size - skip, True
-        if missed:
-            # The sketch's error bound was not met: use a finer one next round.
-            accuracy = min(accuracy * 4, MAX_ACCURACY)
-    return _finish(cand, [rank])[0]
-
-
-def kth_smallest_many(df: DataFrame, column: str, ranks: Sequence[int], total: int | None = None) -> list:
-    """Several exact order statistics; one pass when the column is small enough."""
-    cand = df.select(F.col(column).alias(_V)).where(F.col(_V).isNotNull())
-    size = total if total is not None else cand.count()
-    inside = [r for r in ranks if 1 <= r <= size]
-    if size <= FINAL_ROWS:
-        found = dict(zip(inside, _finish(cand, inside))) if inside else {}
-    else:
-        found = {r: kth_smallest(df, column, r, total=size) for r in set(inside)}
-    return [found.get(r) for r in ranks]
+def kth_smallest(df: DataFrame, column: str, rank: int, total: int | None = None, accuracy: int = SKETCH_ACCURACY):
+    """The ``rank``-th smallest non-null value of ``column`` (from 1), exactly; None outside 1..n."""
+    return order_statistics(df, column, [rank], total, accuracy)[0]
 
 
 def _count(df: DataFrame, column: str) -> int:
@@ -117,7 +91,7 @@ def interpolated_quantiles(df: DataFrame, column: str, probabilities: Sequence[f
     if not n:
         return [None for _ in probabilities]
     positions = sorted({f(p * (n - 1)) for p in probabilities for f in (math.floor, math.ceil)})
-    values = dict(zip(positions, kth_smallest_many(df, column, [pos + 1 for pos in positions], total=n)))
+    values = dict(zip(positions, order_statistics(df, column, [pos + 1 for pos in positions], total=n)))
     out = []
     for p in probabilities:
         x = p * (n - 1)

@@ -31,6 +31,12 @@ def unique_payments(payment: DataFrame, where: Column | None = None) -> DataFram
     return payment.dropDuplicates(["payment_id"])
 
 
+def _above_mean(df: DataFrame, column: str) -> Column:
+    """Whether ``column`` exceeds its exact mean in ``df``; a mean of decimals would be rounded."""
+    total, count = df.agg(F.sum(column)).scalar(), df.agg(F.count(column)).scalar()
+    return F.col(column) * count > total
+
+
 def customer_totals_frame(payment: DataFrame) -> DataFrame:
     """customer_id, total: the sum of each paying customer's payments, refunds included."""
     return unique_payments(payment).groupBy("customer_id").agg(F.sum("amount").alias("total"))
@@ -195,8 +201,7 @@ AVERAGE_RENTAL_DURATION_SQL = "SELECT avg(CAST(rental_duration AS DOUBLE)) AS av
 
 def above_average_cost(film: DataFrame) -> DataFrame:
     """Films costing more than the exact catalogue mean."""
-    mean = film.agg(F.avg("replacement_cost")).scalar()
-    return film.where(F.col("replacement_cost") > mean).select("title", "replacement_cost")
+    return film.where(_above_mean(film, "replacement_cost")).select("title", "replacement_cost")
 
 
 def films_above_average_cost(spark, base):
@@ -329,28 +334,18 @@ WHERE lower(district) = 'texas'
 """
 
 ADDRESS_COLUMNS = ["address_id", "address", "address2", "district", "city", "country", "postal_code", "phone"]
-CUSTOMER_COLUMNS = ["customer_id", "store_id", "first_name", "last_name", "email", "active", "create_date"]
 
 
 def orphan_addresses(addresses: DataFrame, customers: DataFrame) -> DataFrame:
-    """Address records that no customer uses, padded with null customer columns.
+    """Address records whose id no customer has, as stored."""
+    return addresses.join(customers.select("address_id"), "address_id", "left_anti").select(*ADDRESS_COLUMNS)
 
-    The customer's own address id is named ``customer_address_id``.
-    """
-    unused = addresses.join(customers.select("address_id"), "address_id", "left_anti")
-    pads = [F.lit(None).cast(customers.schema[c].dataType).alias(c) for c in CUSTOMER_COLUMNS]
-    pads.insert(5, F.lit(None).cast("bigint").alias("customer_address_id"))
-    return unused.select(*ADDRESS_COLUMNS, *pads)
 
+def films_orphan_addresses(spark, base):
+    return orphan_addresses(_t(spark, base, "address"), _t(spark, base, "film_customer"))
 
-def address_records(customers: DataFrame) -> DataFrame:
-    """The distinct address records carried by the customer rows."""
-    return customers.select(*ADDRESS_COLUMNS).dropDuplicates(["address_id"])
 
-
-def films_orphan_addresses(spark, base):
-    customers = _t(spark, base, "film_customer")
-    return orphan_addresses(address_records(customers), customers)
+ORPHAN_ADDRESSES_SQL = "SELECT * FROM address WHERE address_id NOT IN (SELECT address_id FROM film_customer)"
 
 
 def country_contacts(customers: DataFrame, name: str = "Brazil") -> DataFrame:
@@ -369,25 +364,28 @@ SELECT first_name, last_name, email, country, district, address FROM film_custom
 """
 
 
-def all_names(customers: DataFrame, actors: DataFrame | None = None, staff: DataFrame | None = None) -> DataFrame:
+def all_names(customers: DataFrame, actors: DataFrame, staff: DataFrame) -> DataFrame:
     """Distinct (first, last) names tagged by origin, by origin descending.
 
-    Staff first names are upper-cased; actor and customer names are kept as
-    stored.  Origins without a table are left out.
+    Staff first names are upper-cased; actor and customer names are kept as stored.
     """
-    parts = [customers.select("first_name", "last_name", F.lit("customer").alias("origin"))]
-    if actors is not None:
-        parts.append(actors.select("first_name", "last_name", F.lit("actor").alias("origin")))
-    if staff is not None:
-        parts.append(staff.select(F.upper("first_name").alias("first_name"), "last_name", F.lit("staff").alias("origin")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct().orderBy(F.desc("origin"))
+    tagged = [
+        people.select("first_name", "last_name", F.lit(origin).alias("origin"))
+        for people, origin in (
+            (customers, "customer"), (actors, "actor"), (staff.withColumn("first_name", F.upper("first_name")), "staff"))
+    ]
+    return tagged[0].unionByName(tagged[1]).unionByName(tagged[2]).distinct().orderBy(F.desc("origin"))
 
 
 def films_all_names(spark, base):
-    return all_names(_t(spark, base, "film_customer"))
+    return all_names(_t(spark, base, "film_customer"), _t(spark, base, "actor"), _t(spark, base, "staff"))
+
+
+ALL_NAMES_SQL = """
+SELECT first_name, last_name, 'actor' AS origin FROM actor
+UNION SELECT first_name, last_name, 'customer' FROM film_customer
+UNION SELECT upper(first_name), last_name, 'staff' FROM staff
+"""
 
 
 def customer_addresses(customers: DataFrame) -> DataFrame:
@@ -507,8 +505,7 @@ GROUP BY 1, 2 HAVING count(*) > 1
 def above_average_payments(payment: DataFrame) -> DataFrame:
     """Payments larger than the exact mean payment."""
     pays = unique_payments(payment)
-    mean = pays.agg(F.avg("amount")).scalar()
-    return pays.where(F.col("amount") > mean)
+    return pays.where(_above_mean(pays, "amount"))
 
 
 def films_above_average_payments(spark, base):
@@ -627,7 +624,7 @@ SELECT pay.*, m.a AS avg_payment_amount FROM pay, m
 def difference_from_max(payment: DataFrame) -> DataFrame:
     """Every payment with the largest payment minus its amount."""
     pays = unique_payments(payment)
-    top = pays.agg(F.max("amount")).scalar()
+    top = payment.agg(F.max("amount")).scalar()
     return pays.withColumn("difference", F.lit(top).cast("decimal(18,2)") - F.col("amount"))
 
 
@@ -643,7 +640,7 @@ SELECT pay.*, (SELECT max(amount) FROM pay) - amount AS difference FROM pay
 
 def customer_max_payments(payment: DataFrame) -> DataFrame:
     """Each customer's largest payments, ties kept, by customer."""
-    return extreme_rows(unique_payments(payment), ["customer_id"], "amount").orderBy("customer_id")
+    return unique_payments(extreme_rows(payment, ["customer_id"], "amount")).orderBy("customer_id")
 
 
 def films_customer_max_payments(spark, base):
@@ -703,7 +700,7 @@ def district_revenue(payment: DataFrame, customers: DataFrame) -> DataFrame:
     return (
         totals.join(customers.select("customer_id", "district"), "customer_id")
         .groupBy("district")
-        .agg(F.sum("total").alias("total_payments"))
+        .agg(F.sum("total").cast("decimal(28,2)").alias("total_payments"))
         .orderBy(F.desc("total_payments"))
     )
 
@@ -790,8 +787,8 @@ GROUP BY c.customer_id, c.first_name, c.last_name ORDER BY total_rental_amount D
 
 def first_payment_customers(customers: DataFrame, payment: DataFrame) -> DataFrame:
     """One row per payment made at its customer's earliest payment time."""
-    firsts = extreme_rows(unique_payments(payment).select("customer_id", "payment_date"), ["customer_id"],
-                          "payment_date", largest=False)
+    firsts = unique_payments(extreme_rows(payment.select("payment_id", "customer_id", "payment_date"), ["customer_id"],
+                                          "payment_date", largest=False))
     return firsts.join(customers.select("customer_id", "first_name", "last_name"), "customer_id").select(
         "customer_id", full_name().alias("full_name")
     )

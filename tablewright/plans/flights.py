@@ -254,19 +254,19 @@ def check_boarding(boarding_passes: DataFrame, flights: DataFrame, ticket_flight
 
     Checks in order: 'unknown_flight' (no such flight), 'no_ticket_leg' (no
     ticket leg with its ticket and flight), 'not_flown' (flight not departed
-    or arrived).
+    or arrived, or without a status).
     """
     legs = ticket_flights.select("ticket_no", "flight_id").distinct().withColumn("__leg", F.lit(True))
-    fl = flights.select("flight_id", "status")
+    fl = flights.select("flight_id", "status", F.lit(True).alias("__flight"))
     j = (
         boarding_passes.select("ticket_no", "flight_id", "boarding_no")
         .join(fl, "flight_id", "left")
         .join(legs, ["ticket_no", "flight_id"], "left")
     )
     reason = (
-        F.when(F.col("status").isNull(), F.lit("unknown_flight"))
+        F.when(F.col("__flight").isNull(), F.lit("unknown_flight"))
         .when(F.col("__leg").isNull(), F.lit("no_ticket_leg"))
-        .when(~F.col("status").isin(*FLOWN_STATUSES), F.lit("not_flown"))
+        .when(F.col("status").isNull() | ~F.col("status").isin(*FLOWN_STATUSES), F.lit("not_flown"))
     )
     return j.select("ticket_no", "flight_id", "boarding_no", reason.alias("reason"))
 
@@ -298,7 +298,7 @@ SELECT b.ticket_no, b.flight_id, b.boarding_no,
   CASE WHEN f.flight_id IS NULL THEN 'unknown_flight'
        WHEN NOT EXISTS (SELECT 1 FROM ticket_flights t WHERE t.ticket_no = b.ticket_no AND t.flight_id = b.flight_id)
          THEN 'no_ticket_leg'
-       WHEN f.status NOT IN ('Departed', 'Arrived') THEN 'not_flown' END AS reason
+       WHEN f.status IS NULL OR f.status NOT IN ('Departed', 'Arrived') THEN 'not_flown' END AS reason
 FROM boarding_passes b LEFT JOIN flights f ON b.flight_id = f.flight_id
 """
 

@@ -26,6 +26,8 @@ PRICE = "sale_price"
 PRICE_TYPE = "decimal(18,2)"
 # Columns that identify one sale entered more than once.
 DUPLICATE_KEYS = ("parcel_id", "property_address", "sale_price", "sale_date", "legal_reference")
+# The same once dates are read from their spellings.
+CLEANED_KEYS = ("parcel_id", "property_address", "sale_price", "sale_date_converted", "legal_reference")
 # Raw columns dropped once their cleaned forms exist.
 RAW_COLUMNS = ("owner_address", "tax_district", "property_address", "sale_date")
 
@@ -449,7 +451,7 @@ def price_trend(sales: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     month's prices), so a month holding most sales is never sorted in one
     task.
     """
-    dated = drop_duplicates(standardize_date(sales)).where(F.col("sale_date_converted").isNotNull())
+    dated = drop_duplicates(standardize_date(sales), CLEANED_KEYS).where(F.col("sale_date_converted").isNotNull())
     return (
         dated.groupBy(F.date_format("sale_date_converted", "yyyy-MM").alias("sale_month"))
         .agg(
@@ -489,18 +491,19 @@ def write_sorted_copies(sales: DataFrame, target: str, files: int | None = None)
     in several spellings, which statistics cannot order, so the date copy is
     stored in one folder per month of the date read from the text (named
     ``sale_month=YYYY-MM``; unreadable dates in the default folder), sorted
-    by that date inside; a date-range lookup names the months it needs and
-    skips every other folder.  Row values are unchanged in all copies.
+    by that date, ``sale_day``, inside; a date-range lookup names the months it
+    needs and skips every other folder, and other days within a file.  Row values are unchanged in all copies.
     """
     paths = {name: f"{target}/{name}" for name in ("by_parcel", "by_sale_date", "by_price")}
-    write_range_clustered(sales, paths["by_parcel"], [F.col("parcel_id")], files=files)
-    write_range_clustered(sales, paths["by_price"], [F.col(PRICE)], files=files)
+    write_range_clustered(sales, paths["by_parcel"], [F.col("parcel_id")], files=files, spread=["unique_id"])
+    write_range_clustered(sales, paths["by_price"], [F.col(PRICE)], files=files, spread=["unique_id"])
     day = parse_sale_date("sale_date")
     n = files or default_files(sales)
     (
         sales.withColumn("sale_month", F.date_format(day, "yyyy-MM"))
-        .repartitionByRange(n, day.asc_nulls_first())
-        .sortWithinPartitions(day.asc_nulls_first())
+        .withColumn("sale_day", day)
+        .repartitionByRange(n, F.asc_nulls_first("sale_day"), "unique_id")
+        .sortWithinPartitions("sale_month", F.asc_nulls_first("sale_day"))
         .write.mode("errorifexists")
         .partitionBy("sale_month")
         .parquet(paths["by_sale_date"])
@@ -553,7 +556,7 @@ def clean(sales: DataFrame, target: str) -> DataFrame:
     df = split_owner_address(df)
     df = recode_vacant(df)
     df = drop_duplicates(
-        df, ("parcel_id", "property_address", "sale_price", "sale_date_converted", "legal_reference")
+        df, CLEANED_KEYS
     )
     df.write.parquet(f"{target}/deduplicated")
     deduped = spark.read.parquet(f"{target}/deduplicated")

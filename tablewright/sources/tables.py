@@ -44,6 +44,12 @@ _DDL = {
         "address2 string, district string, city string, country string, postal_code string, "
         "phone string"
     ),
+    "address": (
+        "address_id bigint, address string, address2 string, district string, city string, "
+        "country string, postal_code string, phone string"
+    ),
+    "actor": "actor_id bigint, first_name string, last_name string",
+    "staff": "staff_id bigint, first_name string, last_name string",
     "rental": (
         "rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint, "
         "return_date timestamp_ntz, staff_id int, last_update timestamp_ntz"

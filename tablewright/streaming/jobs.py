@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +53,19 @@ def _month(c: str):
     return F.coalesce(F.date_format(c, "yyyy-MM"), F.lit("unknown"))
 
 
-def _labels(df: DataFrame) -> list[str]:
-    """The distinct month labels in ``df``: at most one per month of the data's time span."""
-    return sorted(r[0] for r in df.select(MONTH).distinct().collect())
+# Payments are kept in this many buckets.
+BUCKETS = 64
+BUCKET = "__bucket"
+
+
+def _bucket():
+    """Partition label of a payment."""
+    return F.pmod(F.xxhash64("payment_id"), F.lit(BUCKETS)).cast("string")
+
+
+def _labels(df: DataFrame, column: str = MONTH) -> list[str]:
+    """The distinct partition labels in ``df``: months of the data's time span, or buckets."""
+    return sorted(r[0] for r in df.select(column).distinct().collect())
 
 
 def _fresh_batch(spark: SparkSession, root: str, batch_id: int, stream: str) -> bool:
@@ -216,11 +227,11 @@ def load_payments(spark: SparkSession, source_base: str, root: str, files_per_ba
     """Load raw payments into a clean table of one row per payment id, quarantining bad rows.
 
     Among rows sharing a payment id the latest ``last_update`` wins.  Both
-    tables are kept in monthly partitions of ``payment_date`` (repeats of a
-    payment id are copies, so they share a month); a batch rewrites only the
-    months it touches, and the clean table and the quarantine are committed
-    together, so a replayed batch or a rerun over the same input changes
-    nothing.  Returns the final clean table.
+    tables are kept in buckets of the payment id, which never changes, so a
+    correction finds the row it replaces whatever else it changes.  A batch
+    rewrites only the buckets it touches, and the clean table and the
+    quarantine are committed together, so a replayed batch or a rerun over the
+    same input changes nothing.  Returns the final clean table.
     """
     checkpoint = checkpoint or f"{root}/_checkpoint"
     customers = read_table(spark, source_base, "film_customer")
@@ -229,21 +240,21 @@ def load_payments(spark: SparkSession, source_base: str, root: str, files_per_ba
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not _fresh_batch(spark, root, batch_id, checkpoint):
             return
-        checked = classify_payments(batch, customers, rentals).withColumn(MONTH, _month("payment_date"))
-        good = checked.where(F.col("reason").isNull()).drop("reason")
-        bad = checked.where(F.col("reason").isNotNull())
-        good_months, bad_months = _labels(good), _labels(bad)
+        # Written once: the joins do not run again for the labels and the two tables.
+        folder = f"{root}/checked/{batch_id}-{uuid.uuid4().hex[:8]}"
+        classify_payments(batch, customers, rentals).write.parquet(folder)
+        checked = spark.read.schema(QUARANTINE_COLUMNS).parquet(folder).withColumn(BUCKET, _bucket())
         tables, parts = {}, {}
-        if good_months:
-            prev = read_current(spark, root, PAYMENT_COLUMNS, name="payments", parts=good_months)
-            both = good if prev is None else prev.withColumn(MONTH, _month("payment_date")).unionByName(good)
-            tables["payments"] = latest_per_key(both, ["payment_id"], "last_update")
-            parts["payments"] = (MONTH, good_months)
-        if bad_months:
-            prev_q = read_current(spark, root, QUARANTINE_COLUMNS, name="quarantine", parts=bad_months)
-            both_q = bad if prev_q is None else prev_q.withColumn(MONTH, _month("payment_date")).unionByName(bad)
-            tables["quarantine"] = both_q.distinct()
-            parts["quarantine"] = (MONTH, bad_months)
+        for name, columns, rows in (
+            ("payments", PAYMENT_COLUMNS, checked.where(F.col("reason").isNull()).drop("reason")),
+            ("quarantine", QUARANTINE_COLUMNS, checked.where(F.col("reason").isNotNull())),
+        ):
+            buckets = _labels(rows, BUCKET)
+            if buckets:
+                earlier = read_current(spark, root, columns, name=name, parts=buckets)
+                both = rows if earlier is None else earlier.withColumn(BUCKET, _bucket()).unionByName(rows)
+                tables[name] = latest_per_key(both, ["payment_id"], "last_update") if name == "payments" else both.distinct()
+                parts[name] = (BUCKET, buckets)
         if tables:
             commit_version(tables, root, tag=batch_id, writer=checkpoint, partitions=parts)
 

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = (
-    "covid_deaths covid_vaccinations housing_sales film inventory film_customer rental "
+    "covid_deaths covid_vaccinations housing_sales film inventory film_customer address actor staff rental "
     "payment flights ticket_flights boarding_passes seats"
 ).split()
 

@@ -73,8 +73,8 @@ def test_price_trend_counts_exact_and_median_within_bounds(spark, data_dir):
       WITH d AS (SELECT *, CAST(coalesce(try_strptime(trim(sale_date), '%B %d, %Y'),
                    try_strptime(trim(sale_date), '%Y-%m-%d'),
                    try_strptime(trim(sale_date), '%Y-%m-%d %H:%M:%S')) AS DATE) AS day FROM housing_sales)
-      SELECT * FROM d WHERE unique_id IN (SELECT min(unique_id) FROM housing_sales
-        GROUP BY parcel_id, property_address, sale_price, sale_date, legal_reference) AND day IS NOT NULL""")
+      SELECT * FROM d WHERE unique_id IN (SELECT min(unique_id) FROM d
+        GROUP BY parcel_id, property_address, sale_price, day, legal_reference) AND day IS NOT NULL""")
     got = {r.sale_month: r for r in housing.housing_price_trend(spark, base).collect()}
     want = con.sql("SELECT strftime(day, '%Y-%m'), count(*), sum(sale_price), count(sale_price) FROM dated GROUP BY 1")
     for month, n, total, priced in want.fetchall():

@@ -70,8 +70,8 @@ def test_housing_layout_writes_three_sorted_copies(spark, data_dir):
     assert "PartitionFilters: [isnotnull(sale_month" in out.getvalue() and one in out.getvalue()
     assert hit.count() > 0
     for f in glob.glob(os.path.join(paths["by_sale_date"], f"sale_month={one}", "*.parquet")):
-        dates = pq.read_table(f, columns=["sale_date"]).column(0).to_pylist()
-        assert dates, "files are not empty"
+        days = pq.read_table(f, columns=["sale_day"]).column(0).to_pylist()
+        assert days and days == sorted(days)
     for f in _files(paths["by_price"]):
         prices = pq.read_table(f, columns=["sale_price"]).column(0).to_pylist()
         assert prices == sorted(prices, key=lambda p: (p is not None, p))

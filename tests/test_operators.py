@@ -112,7 +112,7 @@ def test_kth_smallest_narrowing_matches_sorting(spark, seed, monkeypatch):
     df = spark.createDataFrame([(v,) for v in values], "x long").repartition(4)
     n = sum(v is not None for v in values)
     for k in [1, 2, n // 4, (n + 1) // 2, n - 1, n]:
-        got = kth_smallest(df, "x", k, final_rows=50, accuracy=100)
+        got = kth_smallest(df, "x", k, accuracy=100)
         assert got == _brute_kth(values, k), k
     assert kth_smallest(df, "x", 0) is None and kth_smallest(df, "x", n + 1) is None
 
@@ -130,7 +130,7 @@ def test_lower_median_and_quantiles(spark):
 
 def test_quantiles_against_numpy_when_narrowing(spark, monkeypatch):
     np = pytest.importorskip("numpy")
-    monkeypatch.setattr(ranks, "FINAL_ROWS", 40)
+    monkeypatch.setattr(ranks, "SKETCH_ACCURACY", 50)
     rnd = random.Random(7)
     values = [rnd.gauss(0, 100) for _ in range(2001)]
     df = spark.createDataFrame([(v,) for v in values], "x double")

@@ -73,4 +73,4 @@ def test_kth_smallest_matches_sorting(spark, values, where):
         assert kth_smallest(df, "x", 1) is None
         return
     k = 1 + int(where * (len(known) - 1))
-    assert kth_smallest(df, "x", k, final_rows=8, accuracy=20) == known[k - 1]
+    assert kth_smallest(df, "x", k, accuracy=20) == known[k - 1]
