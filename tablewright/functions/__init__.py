@@ -2,6 +2,7 @@
 so they run inside whole-stage code generation with no Python worker."""
 
 from tablewright.functions.columns import (
+    elapsed,
     full_name,
     mean_money,
     money_ratio,
@@ -15,6 +16,7 @@ from tablewright.functions.columns import (
 )
 
 __all__ = [
+    "elapsed",
     "full_name",
     "mean_money",
     "money_ratio",

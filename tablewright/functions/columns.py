@@ -79,6 +79,19 @@ def timestamp_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def elapsed(unit: str, start: Column | str, end: Column | str) -> Column:
+    """Whole units (``DAY`` or ``MINUTE``) from one zone-free timestamp to another, cut toward zero.
+
+    Taken from the interval between them, so the session's time zone and its
+    clock changes play no part.
+    """
+    gap = _col(end) - _col(start)
+    days = F.extract(F.lit("DAY"), gap).cast("int")
+    if unit == "DAY":
+        return days
+    return days * 1440 + F.extract(F.lit("HOUR"), gap).cast("int") * 60 + F.extract(F.lit("MINUTE"), gap).cast("int")
+
+
 def split_first(c: Column | str, sep: str = ",") -> tuple[Column, Column]:
     """Split text at the first separator.
 

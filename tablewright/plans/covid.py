@@ -581,6 +581,95 @@ c AS (SELECT location, population, {_count_sql('new_vaccinations')} AS nv FROM c
 SELECT location, population FROM c WHERE nv > (SELECT avg(nv) FROM c)
 """
 
+# ---------------------------------------------------------------- reports over time
+
+
+def country_months(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Cases, deaths, fatality and vaccinated share per country and month.
+
+    Both tables are cut to one row per location and month before they meet.
+    The vaccinated people of a month are the most ever reported up to its end,
+    also where the months between have no death report.
+    """
+    month = F.trunc("date", "month").alias("month")
+    died = (
+        countries(current_reports(deaths, ["continent", "population", "new_cases", "new_deaths"]))
+        .groupBy("location", month)
+        .agg(
+            F.sum("new_cases").alias("new_cases"),
+            F.sum(parse_count("new_deaths")).alias("new_deaths"),
+            F.max_by("population", "date").alias("population"),
+        )
+    )
+    vaccinated = (
+        current_reports(vaccinations, ["people_vaccinated"])
+        .groupBy("location", month).agg(F.max(parse_count("people_vaccinated")).alias("vaccinated"))
+    )
+    so_far = Window.partitionBy("location").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        died.withColumn("reported", F.lit(True))
+        .join(vaccinated, ["location", "month"], "full")
+        .withColumn("people_vaccinated", F.max("vaccinated").over(so_far))
+        .where("reported")
+        .select(
+            "location", "month", "new_cases", "new_deaths",
+            percent_of("new_deaths", "new_cases").alias("fatality_percent"),
+            "people_vaccinated", "population",
+            percent_of("people_vaccinated", "population").alias("vaccinated_percent"),
+        )
+    )
+
+
+def covid_country_months(spark: SparkSession, base: str) -> DataFrame:
+    return country_months(_deaths(spark, base), _vaccinations(spark, base))
+
+
+COUNTRY_MONTHS_SQL = f"""
+WITH {_CURRENT_DEATHS}, {_CURRENT_VACCINATIONS},
+d AS (SELECT location, CAST(date_trunc('month', date) AS DATE) AS month, sum(new_cases) AS new_cases,
+             CAST(sum({_count_sql("new_deaths")}) AS BIGINT) AS new_deaths, arg_max(population, date) AS population
+      FROM cur_deaths WHERE continent IS NOT NULL GROUP BY 1, 2),
+v AS (SELECT location, date, {_count_sql("people_vaccinated")} AS people FROM cur_vacc),
+m AS (SELECT d.location, d.month, max(v.people) AS people_vaccinated
+      FROM d LEFT JOIN v ON v.location = d.location AND v.date < d.month + INTERVAL 1 MONTH GROUP BY 1, 2)
+SELECT location, month, new_cases, new_deaths, {_pct_sql("new_deaths", "new_cases")} AS fatality_percent,
+       people_vaccinated, population, {_pct_sql("people_vaccinated", "population")} AS vaccinated_percent
+FROM d JOIN m USING (location, month)
+"""
+
+
+def seven_day_cases(deaths: DataFrame) -> DataFrame:
+    """Mean new cases over the seven calendar days up to each report, and its ratio to a week before.
+
+    The windows span days, not rows, so days without a report are neither
+    filled nor counted.
+    """
+    day = F.datediff("date", F.lit("1970-01-01").cast("date"))
+    by_day = Window.partitionBy("location").orderBy("day")
+    return (
+        countries(current_reports(deaths, ["continent", "new_cases"]))
+        .withColumn("day", day)
+        .withColumn("seven_day_mean", F.avg("new_cases").over(by_day.rangeBetween(-6, 0)))
+        .withColumn("week_before", F.max("seven_day_mean").over(by_day.rangeBetween(-7, -7)))
+        .select("location", "date", "new_cases", "seven_day_mean",
+                F.try_divide("seven_day_mean", "week_before").alias("week_ratio"))
+    )
+
+
+def covid_seven_day_cases(spark: SparkSession, base: str) -> DataFrame:
+    return seven_day_cases(_deaths(spark, base))
+
+
+SEVEN_DAY_CASES_SQL = f"""
+WITH {_CURRENT_DEATHS},
+c AS (SELECT * FROM cur_deaths WHERE continent IS NOT NULL),
+m AS (SELECT a.location, a.date, any_value(a.new_cases) AS new_cases, avg(b.new_cases) AS seven_day_mean
+      FROM c a JOIN c b ON a.location = b.location AND b.date BETWEEN a.date - INTERVAL 6 DAY AND a.date GROUP BY 1, 2)
+SELECT m.location, m.date, m.new_cases, m.seven_day_mean,
+       m.seven_day_mean / NULLIF(w.seven_day_mean, 0) AS week_ratio
+FROM m LEFT JOIN m w ON w.location = m.location AND w.date = m.date - INTERVAL 7 DAY
+"""
+
 # ---------------------------------------------------------------- layout
 
 

@@ -10,10 +10,10 @@ broadcasts a side only when its measured size is under the threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions import full_name, mean_money, same_text_ci, timestamp_literal
+from tablewright.functions import elapsed, full_name, mean_money, percent_of, same_text_ci, timestamp_literal
 from tablewright.operators import extreme_rows
 from tablewright.sources import read_table
 
@@ -999,3 +999,180 @@ def approx_daily_customers(payment: DataFrame, lg_k: int = 14) -> DataFrame:
 
 def payment_approx_daily_customers(spark, base):
     return approx_daily_customers(_t(spark, base, "payment"))
+
+# ---------------------------------------------------------------- stock and customers over time
+
+
+def cohort_retention(payment: DataFrame) -> DataFrame:
+    """Paying customers and revenue by month of first payment and months since then.
+
+    Payments are first summed per customer and month, so a busy customer is
+    one short series in the window that finds the first month.
+    """
+    month = (F.year("payment_date") * 12 + F.month("payment_date") - 1).alias("month")
+    monthly = unique_payments(payment).groupBy("customer_id", month).agg(F.sum("amount").alias("paid"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    cohorts = (
+        monthly.withColumn("cohort", first)
+        .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("paid").alias("revenue"))
+    )
+    # Every customer of a cohort paid in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    named = F.date_format(F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)), "yyyy-MM")
+    return cohorts.withColumn("cohort_size", size).select(
+        named.alias("cohort_month"), "months_since", "cohort_size", "customers",
+        percent_of("customers", "cohort_size").alias("retention_percent"),
+        F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+
+
+def films_cohort_retention(spark, base):
+    return cohort_retention(_t(spark, base, "payment"))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH {_PAY},
+c AS (SELECT customer_id, date_trunc('month', min(payment_date)) AS first FROM pay GROUP BY 1),
+n AS (SELECT first, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT strftime(c.first, '%Y-%m') AS cohort_month,
+       CAST(date_diff('month', c.first, date_trunc('month', p.payment_date)) AS INTEGER) AS months_since,
+       any_value(n.cohort_size) AS cohort_size, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) * 100.0 / any_value(n.cohort_size) AS retention_percent, sum(p.amount) AS revenue
+FROM pay p JOIN c USING (customer_id) JOIN n ON n.first = c.first GROUP BY 1, 2
+"""
+
+
+def overdue_rentals(rental: DataFrame, inventory: DataFrame, film: DataFrame, customers: DataFrame,
+                    as_of: str = "2021-01-01 00:00:00") -> DataFrame:
+    """Copies still out at ``as_of`` after their rental period, with whom to ask and what a new copy costs."""
+    due = F.col("rental_date") + F.make_dt_interval("rental_duration")
+    return (
+        rental.where(F.col("return_date").isNull()).select("rental_id", "customer_id", "inventory_id", "rental_date")
+        .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+        .join(film.select("film_id", "title", "rental_duration", "replacement_cost"), "film_id")
+        .withColumn("due_at", due)
+        .where(F.col("due_at") < timestamp_literal(as_of))
+        .join(customers.select("customer_id", full_name().alias("full_name"), "phone"), "customer_id", "left")
+        .select("rental_id", "customer_id", "full_name", "phone", "title", "due_at",
+                elapsed("DAY", "due_at", timestamp_literal(as_of)).alias("days_overdue"), "replacement_cost")
+    )
+
+
+def films_overdue_rentals(spark, base):
+    return overdue_rentals(_t(spark, base, "rental"), _t(spark, base, "inventory"), _t(spark, base, "film"),
+                           _t(spark, base, "film_customer"))
+
+
+OVERDUE_RENTALS_SQL = """
+WITH o AS (SELECT r.rental_id, r.customer_id, f.title, r.rental_date + to_days(f.rental_duration) AS due_at, f.replacement_cost
+           FROM rental r JOIN inventory i ON r.inventory_id = i.inventory_id JOIN film f ON i.film_id = f.film_id
+           WHERE r.return_date IS NULL)
+SELECT o.rental_id, o.customer_id, c.first_name || ' ' || c.last_name AS full_name, c.phone, o.title, o.due_at,
+       CAST(floor(epoch(TIMESTAMP '2021-01-01' - o.due_at) / 86400) AS INTEGER) AS days_overdue, o.replacement_cost
+FROM o LEFT JOIN film_customer c ON o.customer_id = c.customer_id WHERE o.due_at < TIMESTAMP '2021-01-01'
+"""
+
+
+def rented_together(rental: DataFrame, inventory: DataFrame, top: int = 5, at_least: int = 2) -> DataFrame:
+    """For each film the ``top`` others that most customers rented as well, by ``at_least`` customers or more.
+
+    Two films that ``at_least`` customers share are also shared by one who is
+    not among the ``at_least - 1`` with the most films.  Those few, such as a
+    house account that has rented everything, therefore give no pairs of their
+    own; they are only looked up for the pairs that the others give.
+    """
+    rented = (
+        rental.select("customer_id", "inventory_id").distinct()
+        .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+        .select("customer_id", "film_id").distinct()
+    )
+    busiest = (
+        rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films"))
+        .orderBy(F.desc("films"), "customer_id").limit(at_least - 1).select("customer_id")
+    )
+    others = rented.join(busiest, "customer_id", "left_anti")
+    pairs = (
+        others.withColumnRenamed("film_id", "a").join(others.withColumnRenamed("film_id", "b"), "customer_id")
+        .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    )
+    busy = rented.join(busiest, "customer_id", "left_semi").groupBy("film_id").agg(F.collect_set("customer_id").alias("by"))
+    both = F.size(F.array_intersect("a_by", "b_by"))
+    counted = (
+        pairs.join(busy.toDF("a", "a_by"), "a", "left").join(busy.toDF("b", "b_by"), "b", "left")
+        .withColumn("customers", F.col("shared") + F.when(F.col("a_by").isNull() | F.col("b_by").isNull(), 0).otherwise(both))
+        .where(F.col("customers") >= at_least)
+    )
+    sides = F.array(F.struct(F.col("a").alias("film_id"), F.col("b").alias("other_film_id")),
+                    F.struct(F.col("b").alias("film_id"), F.col("a").alias("other_film_id")))
+    best = Window.partitionBy("film_id").orderBy(F.desc("customers"), "other_film_id")
+    return (
+        counted.select(F.inline(sides), "customers")
+        .withColumn("position", F.row_number().over(best)).where(F.col("position") <= top)
+        .select("film_id", "position", "other_film_id", "customers")
+    )
+
+
+def films_rented_together(spark, base):
+    return rented_together(_t(spark, base, "rental"), _t(spark, base, "inventory"))
+
+
+RENTED_TOGETHER_SQL = """
+WITH s AS (SELECT DISTINCT r.customer_id, i.film_id FROM rental r JOIN inventory i ON r.inventory_id = i.inventory_id),
+p AS (SELECT a.film_id, b.film_id AS other_film_id, count(*) AS customers
+      FROM s a JOIN s b ON a.customer_id = b.customer_id AND a.film_id <> b.film_id GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT film_id, CAST(row_number() OVER w AS INTEGER) AS position, other_film_id, customers
+FROM p WINDOW w AS (PARTITION BY film_id ORDER BY customers DESC, other_film_id)
+QUALIFY row_number() OVER w <= 5
+"""
+
+
+def stock_return(film: DataFrame, inventory: DataFrame, rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Copies, rentals, revenue and stock cost of every film.
+
+    Payments are summed per rental, rentals per copy and copies per film, so
+    that no join repeats an amount.
+    """
+    paid = unique_payments(payment, F.col("rental_id").isNotNull()).groupBy("rental_id").agg(F.sum("amount").alias("paid"))
+    per_copy = (
+        rental.select("rental_id", "inventory_id", "rental_date").join(paid, "rental_id", "left")
+        .groupBy("inventory_id")
+        .agg(F.count(F.lit(1)).alias("rentals"), F.sum("paid").alias("revenue"), F.max("rental_date").alias("last_rental"))
+    )
+    per_film = (
+        inventory.select("inventory_id", "film_id").join(per_copy, "inventory_id", "left")
+        .groupBy("film_id")
+        .agg(F.count(F.lit(1)).alias("copies"), F.sum("rentals").alias("rentals"), F.sum("revenue").alias("revenue"),
+             F.max("last_rental").alias("last_rental"))
+    )
+    money = "decimal(28,2)"
+    return (
+        film.select("film_id", "title", "replacement_cost").join(per_film, "film_id", "left")
+        .withColumn("copies", F.coalesce("copies", F.lit(0)))
+        .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(money))
+        .select(
+            "film_id", "title", "copies", F.coalesce("rentals", F.lit(0)).alias("rentals"), "revenue",
+            (F.col("copies") * F.col("replacement_cost")).cast(money).alias("stock_cost"),
+            F.try_divide(F.col("revenue").cast("double"), F.col("copies").cast("double")).alias("revenue_per_copy"),
+            "last_rental",
+        )
+    )
+
+
+def films_stock_return(spark, base):
+    return stock_return(_t(spark, base, "film"), _t(spark, base, "inventory"), _t(spark, base, "rental"),
+                        _t(spark, base, "payment"))
+
+
+STOCK_RETURN_SQL = f"""
+WITH {_PAY},
+c AS (SELECT film_id, count(*) AS copies FROM inventory GROUP BY 1),
+r AS (SELECT i.film_id, count(*) AS rentals, max(r.rental_date) AS last_rental
+      FROM rental r JOIN inventory i ON r.inventory_id = i.inventory_id GROUP BY 1),
+m AS (SELECT i.film_id, sum(p.amount) AS revenue FROM pay p JOIN rental r ON p.rental_id = r.rental_id
+      JOIN inventory i ON r.inventory_id = i.inventory_id GROUP BY 1)
+SELECT f.film_id, f.title, coalesce(c.copies, 0) AS copies, coalesce(r.rentals, 0) AS rentals,
+       coalesce(m.revenue, 0) AS revenue, coalesce(c.copies, 0) * f.replacement_cost AS stock_cost,
+       CAST(coalesce(m.revenue, 0) AS DOUBLE) / NULLIF(c.copies, 0) AS revenue_per_copy, r.last_rental
+FROM film f LEFT JOIN c ON f.film_id = c.film_id LEFT JOIN r ON f.film_id = r.film_id LEFT JOIN m ON f.film_id = m.film_id
+"""

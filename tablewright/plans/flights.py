@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions import money_ratio, percent_of, same_text_ci
+from tablewright.functions import elapsed, money_ratio, percent_of, same_text_ci
 from tablewright.session import fresh_dir
 from tablewright.sources import read_table
 
@@ -396,3 +396,80 @@ SELECT departure_airport, arrival_airport, fare_conditions, legs_sold,
        min_fare, max_fare
 FROM r
 """
+
+
+def booking_curve(ticket_flights: DataFrame, flights: DataFrame) -> DataFrame:
+    """Legs sold and their mean fare by fare class and calendar days before departure, with running shares.
+
+    Legs are counted per flight, class and day of sale before they meet the
+    flights; the running sums go over one row per class and day.
+    """
+    sold = (
+        unique_legs(ticket_flights).where(F.col("sale_date").isNotNull())
+        .groupBy("flight_id", "fare_conditions", F.to_date("sale_date").alias("sold_on"))
+        .agg(F.count(F.lit(1)).alias("legs"), F.count("amount").alias("priced"), F.sum("amount").alias("total"))
+    )
+    days = F.datediff("scheduled_departure", "sold_on").alias("days_before")
+    per_day = (
+        sold.join(flights.select("flight_id", "scheduled_departure"), "flight_id")
+        .groupBy("fare_conditions", days)
+        .agg(F.sum("legs").alias("legs_sold"), F.sum("priced").alias("priced"), F.sum("total").alias("total"))
+    )
+    whole = Window.partitionBy("fare_conditions")
+    so_far = whole.orderBy(F.desc("days_before")).rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.withColumn("legs_so_far", F.sum("legs_sold").over(so_far)).select(
+        "fare_conditions", "days_before", "legs_sold",
+        F.try_divide(F.col("total").cast("double"), F.col("priced").cast("double")).alias("mean_fare"),
+        "legs_so_far", percent_of("legs_so_far", F.sum("legs_sold").over(whole)).alias("sold_percent"),
+    )
+
+
+def flights_booking_curve(spark, base):
+    return booking_curve(_t(spark, base, "ticket_flights"), _t(spark, base, "flights"))
+
+
+BOOKING_CURVE_SQL = f"""
+WITH {_LEGS},
+d AS (SELECT l.fare_conditions, CAST(CAST(f.scheduled_departure AS DATE) - CAST(l.sale_date AS DATE) AS INTEGER)
+             AS days_before, l.amount
+      FROM legs l JOIN flights f ON l.flight_id = f.flight_id WHERE l.sale_date IS NOT NULL),
+g AS (SELECT fare_conditions, days_before, count(*) AS legs_sold,
+             CAST(sum(amount) AS DOUBLE) / NULLIF(count(amount), 0) AS mean_fare FROM d GROUP BY 1, 2)
+SELECT *, CAST(sum(legs_sold) OVER (PARTITION BY fare_conditions ORDER BY days_before DESC) AS BIGINT) AS legs_so_far,
+       sum(legs_sold) OVER (PARTITION BY fare_conditions ORDER BY days_before DESC) * 100.0
+         / sum(legs_sold) OVER (PARTITION BY fare_conditions) AS sold_percent
+FROM g
+"""
+
+
+def punctuality(flights: DataFrame, late_from: int = 15) -> DataFrame:
+    """Mean delays in minutes, and the share of arrivals less than ``late_from`` minutes late, per directed route.
+
+    Flights that have not landed are left out; early ones have negative delays.
+    """
+    late = elapsed("MINUTE", "scheduled_arrival", "actual_arrival")
+    return (
+        flights.where(F.col("actual_arrival").isNotNull())
+        .groupBy("departure_airport", "arrival_airport")
+        .agg(
+            F.count(F.lit(1)).alias("landed"),
+            F.avg(elapsed("MINUTE", "scheduled_departure", "actual_departure")).alias("mean_departure_delay"),
+            F.avg(late).alias("mean_arrival_delay"),
+            percent_of(F.count_if(late < late_from), F.count(F.lit(1))).alias("on_time_percent"),
+        )
+    )
+
+
+def flights_punctuality(spark, base):
+    return punctuality(_t(spark, base, "flights"))
+
+
+PUNCTUALITY_SQL = """
+WITH d AS (SELECT departure_airport, arrival_airport,
+                  trunc(epoch(actual_departure - scheduled_departure) / 60) AS left_late,
+                  trunc(epoch(actual_arrival - scheduled_arrival) / 60) AS came_late
+           FROM flights WHERE actual_arrival IS NOT NULL)
+SELECT departure_airport, arrival_airport, count(*) AS landed, avg(left_late) AS mean_departure_delay,
+       avg(came_late) AS mean_arrival_delay, count(*) FILTER (WHERE came_late < 15) * 100.0 / count(*) AS on_time_percent
+FROM d GROUP BY 1, 2
+"""

@@ -8,7 +8,7 @@ the order in which each step's input depends on the previous one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import mean_money, parse_sale_date, split_first, split_from_right
@@ -259,10 +259,20 @@ FROM housing_sales
 # ---------------------------------------------------------------- duplicates
 
 
+def _first_entries(sales: DataFrame, keys, id_column: str = "unique_id") -> DataFrame:
+    """The lowest id of each group of equal ``keys`` (null keys equal)."""
+    return sales.groupBy(*keys).agg(F.min(id_column).alias(id_column)).select(id_column)
+
+
 def find_duplicates(sales: DataFrame, keys=DUPLICATE_KEYS) -> DataFrame:
-    """Repeat entries: every sale numbered 2 or more within its group, by property address."""
-    numbered = number_within_group(sales, list(keys), "unique_id")
-    return numbered.where(F.col("row_num") > 1).orderBy(F.asc_nulls_first("property_address"))
+    """Repeat entries: every sale numbered 2 or more within its group, by property address.
+
+    The first entry of each group leaves before the numbering, so only the
+    repeats themselves are sorted and stored.
+    """
+    repeats = sales.join(_first_entries(sales, keys), "unique_id", "left_anti")
+    numbered = number_within_group(repeats, list(keys), "unique_id").withColumn("row_num", F.col("row_num") + 1)
+    return numbered.orderBy(F.asc_nulls_first("property_address"))
 
 
 def housing_find_duplicates(spark: SparkSession, base: str) -> DataFrame:
@@ -284,8 +294,7 @@ def drop_duplicates(sales: DataFrame, keys=DUPLICATE_KEYS, id_column: str = "uni
     even a group holding a large share of all rows is reduced inside each map
     task; rows are then kept by a semi join on the (evenly spread) id.
     """
-    keep = sales.groupBy(*keys).agg(F.min(id_column).alias(id_column)).select(id_column)
-    return sales.join(keep, id_column, "left_semi")
+    return sales.join(_first_entries(sales, keys, id_column), id_column, "left_semi")
 
 
 def housing_drop_duplicates(spark: SparkSession, base: str) -> DataFrame:
@@ -467,6 +476,42 @@ def housing_price_trend(spark: SparkSession, base: str) -> DataFrame:
     return price_trend(_sales(spark, base))
 
 
+def resale_gains(sales: DataFrame) -> DataFrame:
+    """Price change and days between each sale of a parcel and the one before it.
+
+    Sales without a readable date or a price are left out, and a sale entered
+    more than once counts once, so a parcel's window holds its real sales only.
+    """
+    dated = standardize_date(sales).where(F.col("sale_date_converted").isNotNull() & F.col(PRICE).isNotNull())
+    once = dated.groupBy(*CLEANED_KEYS).agg(F.min("unique_id").alias("unique_id"))
+    order = Window.partitionBy("parcel_id").orderBy("sale_date_converted", "unique_id")
+    before = F.lag(F.struct("unique_id", "sale_date_converted", PRICE)).over(order)
+    return once.withColumn("before", before).where("before is not null").select(
+        "unique_id",
+        "parcel_id",
+        F.col("sale_date_converted").alias("sold_on"),
+        F.col("before.unique_id").alias("previous_id"),
+        F.datediff("sale_date_converted", "before.sale_date_converted").alias("days_held"),
+        (F.col(PRICE) - F.col(f"before.{PRICE}")).cast(PRICE_TYPE).alias("price_change"),
+        F.try_divide(F.col(PRICE).cast("double"), F.col(f"before.{PRICE}").cast("double")).alias("price_ratio"),
+    )
+
+
+def housing_resale_gains(spark: SparkSession, base: str) -> DataFrame:
+    return resale_gains(_sales(spark, base))
+
+
+RESALE_GAINS_SQL = f"""
+WITH s AS (SELECT parcel_id, property_address, sale_price, {_DATE_SQL} AS sold_on, legal_reference,
+                  min(unique_id) AS unique_id FROM housing_sales GROUP BY 1, 2, 3, 4, 5),
+p AS (SELECT *, lag(unique_id) OVER w AS previous_id, lag(sold_on) OVER w AS earlier, lag(sale_price) OVER w AS paid
+      FROM s WHERE sold_on IS NOT NULL AND sale_price IS NOT NULL
+      WINDOW w AS (PARTITION BY parcel_id ORDER BY sold_on, unique_id))
+SELECT unique_id, parcel_id, sold_on, previous_id, CAST(sold_on - earlier AS INTEGER) AS days_held,
+       sale_price - paid AS price_change, CAST(sale_price AS DOUBLE) / NULLIF(CAST(paid AS DOUBLE), 0) AS price_ratio
+FROM p WHERE previous_id IS NOT NULL
+"""
+
 # ---------------------------------------------------------------- layout
 
 
@@ -545,9 +590,9 @@ def clean(sales: DataFrame, target: str) -> DataFrame:
     missing prices set to the lower median, outliers reported on the imputed
     prices while the raw columns still exist, and the raw columns dropped.
 
-    The deduplicated table is written once and read back, so the median, the
-    quartiles and both outputs read it instead of recomputing the fill and
-    deduplication shuffles.  Returns the cleaned table read back.
+    The filled and the deduplicated table are each written once and read back,
+    so no later step repeats the fill or deduplication shuffles.  Returns the
+    cleaned table read back.
     """
     spark = sales.sparkSession
     df = standardize_date(sales)
@@ -555,10 +600,8 @@ def clean(sales: DataFrame, target: str) -> DataFrame:
     df = split_property_address(df)
     df = split_owner_address(df)
     df = recode_vacant(df)
-    df = drop_duplicates(
-        df, CLEANED_KEYS
-    )
-    df.write.parquet(f"{target}/deduplicated")
+    df.write.parquet(f"{target}/filled")
+    drop_duplicates(spark.read.parquet(f"{target}/filled"), CLEANED_KEYS).write.parquet(f"{target}/deduplicated")
     deduped = spark.read.parquet(f"{target}/deduplicated")
     imputed = impute_price(deduped)
     outliers(imputed).write.parquet(f"{target}/outliers")

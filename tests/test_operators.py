@@ -29,6 +29,7 @@ from tablewright.operators import (
     number_within_group,
     ranks,
 )
+from tablewright.plans import films
 from tablewright.plans.housing import (
     drop_duplicates,
     fill_address,
@@ -37,7 +38,7 @@ from tablewright.plans.housing import (
     impute_price,
     recode_vacant,
 )
-from tablewright.sources import read_table
+from tablewright.sources import SCHEMAS, read_table
 
 
 def test_parse_count(spark):
@@ -227,3 +228,15 @@ def test_mean_money_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame(rows, "g string, m decimal(18,2)")
     got = {r.g: r.avg for r in df.groupBy("g").agg(mean_money("m").alias("avg")).collect()}
     assert got == {"a": Decimal("0.01"), "b": Decimal("-0.01"), "c": Decimal("1.01"), "d": None}
+
+
+def test_house_account_counts_for_films_rented_together(spark):
+    """Customer 1 rented every film: it adds to pairs of others but makes none alone."""
+    rented = {1: [1, 2, 3, 4], 2: [1, 2], 3: [1, 2], 4: [2, 3]}
+    rows = [(c * 10 + f, None, f, c, None, 1, None) for c, films_ in rented.items() for f in films_]
+    rental = spark.createDataFrame(rows, SCHEMAS["rental"])
+    inventory = spark.createDataFrame([(f, f, 1, None) for f in range(1, 5)], SCHEMAS["inventory"])
+    got = {tuple(r) for r in films.rented_together(rental, inventory).collect()}
+    assert got == {(1, 1, 2, 3), (2, 1, 1, 3), (2, 2, 3, 2), (3, 1, 2, 2)}
+    three = {tuple(r) for r in films.rented_together(rental, inventory, at_least=3).collect()}
+    assert three == {(1, 1, 2, 3), (2, 1, 1, 3)}
