@@ -84,9 +84,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, confidence: float = 0.98,
     vectors count as filled up with zeros.  Other columns are ignored.
     """
     rows = usable(vectors, key, vector).filter(F.exists("vector", lambda x: x != 0))
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    width, total = rows.agg(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count(F.lit(1))).first()
     axes = np.random.default_rng(seed).standard_normal((width, PROJECTIONS))
-    known_ids, known = sample(rows, FIT_ROWS, width)
+    known_ids, known = sample(rows, FIT_ROWS, total, width)
     known /= _lengths(known)[:, None]
     tree = grow(known @ axes, UPPER_LEVELS)
     known_ids, known = known_ids[:PROJECTIONS * k], known[:PROJECTIONS * k]

@@ -42,6 +42,18 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sampled(df: DataFrame, key: str, count: int, total: int) -> DataFrame:
+    """``count`` of the ``total`` rows of ``df`` at most, chosen by a hash of ``key``.
+
+    Only the rows with the lowest hashes compete, some four times as many as are
+    wanted, so what the tasks send to the caller does not grow with their number.
+    """
+    mark = F.xxhash64(key)
+    if 4 * count < total:
+        df = df.filter(mark < F.lit(4 * count * 2 ** 64 // total - 2 ** 63))
+    return df.orderBy(mark, key).limit(count)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so that what a task makes of long texts stays small."""
     for batch in batches:

@@ -47,9 +47,9 @@ def top_products(vectors: DataFrame, is_query, k: int = 5, key: str = "vec_id",
     """
     rows = usable(vectors, key, vector)
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    width, length = rows.agg(F.max(F.size("vector")), F.max(square)).first()
+    width, length, total = rows.agg(F.max(F.size("vector")), F.max(square), F.count(F.lit(1))).first()
     width, length = width or 0, length or 0.0
-    pivot_ids, pivot_rows = sample(rows, PIVOTS, width)
+    pivot_ids, pivot_rows = sample(rows, PIVOTS, total, width)
     pivots = _raised(pivot_rows, length)
 
     def keyed(batches):

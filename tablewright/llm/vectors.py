@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.common import sampled
 from tablewright.session import fresh_dir
 
 #: Queries that go to the tasks at once.
@@ -99,8 +100,8 @@ def search(index: DataFrame, queries: DataFrame, width: int, k: int,
     )
 
 
-def sample(vectors: DataFrame, count: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """``count`` rows at most, chosen by a hash of the id: their ids and vectors."""
-    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(count).toArrow().combine_chunks()
+def sample(vectors: DataFrame, count: int, total: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """``count`` of ``total`` rows at most, chosen by a hash of the id: their ids and vectors."""
+    rows = sampled(vectors, "id", count, total).toArrow().combine_chunks()
     ids = rows.column("id").to_numpy()
     return ids, matrix(rows.column("vector").combine_chunks(), width) if len(ids) else np.zeros((0, width))

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import written
+from tablewright.llm.common import sampled, written
 
 DICTIONARY_MAGIC = 0x184D2A5D
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
@@ -57,7 +57,7 @@ def mark_revisits(pages: DataFrame, least: int = 0, key: str = "page_id", payloa
 def train(payloads: DataFrame) -> bytes:
     """A compression dictionary from a bounded sample of ``payload``; empty if there is too little to learn from."""
     start = F.substring("payload", 1, SAMPLE_CHARS).alias("start")
-    rows = payloads.select(start).orderBy(F.xxhash64("start"), "start").limit(SAMPLE).collect()
+    rows = sampled(payloads.select("page_id", start), "page_id", SAMPLE, payloads.count()).collect()
     samples = [bytes(r["start"]) for r in rows if r["start"]]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
