@@ -271,44 +271,76 @@ def films_payment_load(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- store revenue
 
 REVENUE_COLUMNS = "store_id int, day date, revenue decimal(28,2), payments bigint"
+COUNTED_COLUMNS = "payment_id bigint, rental_id bigint, amount decimal(18,2), payment_date timestamp_ntz"
+# Counted payment ids are kept in ranges of this width.
+ID_RANGE = 10_000_000
+RANGE = "__range"
 
 
-def daily_revenue_stream(spark: SparkSession, source_base: str, root: str, files_per_batch: int | None = None,
-                         checkpoint: str | None = None) -> DataFrame:
-    """Revenue and payment count per store and payment day, from a payment stream.
+def _id_range():
+    """Partition label of a counted payment id; new payments have ids near each other."""
+    return F.coalesce(F.floor(F.col("payment_id") / ID_RANGE).cast("string"), F.lit("none"))
+
 
-    Repeated payment ids are dropped by Spark's checkpointed de-duplication
-    state, each payment finds its store through its rental's copy (a join
-    with the static rental and inventory tables), and the per-store-day
-    aggregate is kept in streaming state, so late rows update days already
-    emitted and a restart neither loses nor double counts.  Every batch
-    commits the full aggregate as a new version.
+def store_revenue(payments: DataFrame, rentals: DataFrame, copies: DataFrame) -> DataFrame:
+    """Revenue and number of ``payments`` per store and day; without a known rental and copy the store is null.
+
+    Only the rentals asked for meet the copies, so a small batch moves neither
+    table; payments without a rental skip the joins.
     """
-    checkpoint = checkpoint or f"{root}/_checkpoint"
-    stores = read_table(spark, source_base, "rental").select("rental_id", "inventory_id").join(
-        read_table(spark, source_base, "inventory").select("inventory_id", "store_id"), "inventory_id"
-    ).select("rental_id", "store_id")
-    revenue = (
-        read_stream(spark, source_base, "payment", files_per_batch)
-        .dropDuplicates(["payment_id"])
-        .join(stores, "rental_id", "left")
+    rented = payments.where(F.col("rental_id").isNotNull())
+    stores = (
+        rentals.select("rental_id", "inventory_id").join(rented.select("rental_id").distinct(), "rental_id")
+        .join(copies.select("inventory_id", "store_id"), "inventory_id").select("rental_id", "store_id")
+    )
+    other = payments.where(F.col("rental_id").isNull()).withColumn("store_id", F.lit(None).cast("int"))
+    return (
+        rented.join(stores, "rental_id", "left").unionByName(other)
         .groupBy("store_id", F.to_date("payment_date").alias("day"))
         .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments"))
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        if _fresh_batch(spark, root, batch_id, checkpoint):
-            commit_version(batch, root, tag=batch_id, writer=checkpoint)
 
-    q = (
-        revenue.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    out = read_current(spark, root, REVENUE_COLUMNS)
+def daily_revenue_stream(spark: SparkSession, source_base: str, root: str, files_per_batch: int | None = None,
+                         checkpoint: str | None = None) -> DataFrame:
+    """Revenue and payment count per store and payment day, from a payment stream.
+
+    The ids of counted payments are kept as a table in ranges of the id; a
+    batch reads and rewrites only the ranges that its own ids fall in, however
+    late they arrive, and nothing is held in streaming state.  Payments not
+    counted before are added to the days they belong to.  Ids and revenue are
+    committed together, so a restart neither loses nor double counts.
+    """
+    checkpoint = checkpoint or f"{root}/_checkpoint"
+    rentals = read_table(spark, source_base, "rental")
+    copies = read_table(spark, source_base, "inventory")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not _fresh_batch(spark, root, batch_id, checkpoint):
+            return
+        ranges = _labels(batch.select(_id_range().alias(RANGE)), RANGE)
+        if not ranges:
+            return
+        arrived = batch.select(*(c.split()[0] for c in COUNTED_COLUMNS.split(", "))).dropDuplicates(["payment_id"])
+        counted = read_current(spark, root, "payment_id bigint", name="counted", parts=ranges)
+        if counted is not None:
+            arrived = arrived.join(counted, arrived["payment_id"].eqNullSafe(counted["payment_id"]), "left_anti")
+        # Written once: ids and revenue come from the same rows.
+        folder = f"{root}/arrived/{batch_id}-{uuid.uuid4().hex[:8]}"
+        arrived.write.parquet(folder)
+        fresh = spark.read.schema(COUNTED_COLUMNS).parquet(folder)
+        ids = fresh.select("payment_id")
+        ids = (ids if counted is None else counted.unionByName(ids)).withColumn(RANGE, _id_range())
+        revenue = store_revenue(fresh, rentals, copies)
+        earlier = read_current(spark, root, REVENUE_COLUMNS, name="revenue")
+        if earlier is not None:
+            revenue = earlier.unionByName(revenue).groupBy("store_id", "day").agg(
+                F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("payments").alias("payments"))
+        commit_version({"revenue": revenue, "counted": ids}, root, tag=batch_id, writer=checkpoint,
+                       partitions={"counted": (RANGE, ranges)})
+
+    _run(read_stream(spark, source_base, "payment", files_per_batch), checkpoint, merge)
+    out = read_current(spark, root, REVENUE_COLUMNS, name="revenue")
     return out if out is not None else spark.createDataFrame([], REVENUE_COLUMNS)
 
 

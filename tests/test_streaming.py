@@ -141,6 +141,22 @@ def test_daily_revenue_restart(spark, small):
     restore(later)
     out = jobs.daily_revenue_stream(spark, base, root, files_per_batch=1)
     assert_same(out, con, jobs.DAILY_REVENUE_STREAM_SQL)
+    # The same input read again by a new stream counts nothing twice.
+    again = jobs.daily_revenue_stream(spark, base, root, checkpoint=os.path.join(root, "_second"))
+    assert_same(again, con, jobs.DAILY_REVENUE_STREAM_SQL)
+    assert not os.path.exists(os.path.join(root, "_checkpoint", "state"))
+
+
+def test_daily_revenue_reads_only_the_id_ranges_of_a_batch(spark, small, monkeypatch):
+    src, con = small
+    monkeypatch.setattr(jobs, "ID_RANGE", 100)
+    base, _ = split_copy(src, "payment", 3, others=("rental", "inventory"))
+    root = _root()
+    out = jobs.daily_revenue_stream(spark, base, root, files_per_batch=1)
+    assert_same(out, con, jobs.DAILY_REVENUE_STREAM_SQL)
+    log = committed(spark, root).where("tbl = 'counted'")
+    first, last = ({r.part for r in log.where(f"tag = {tag}").collect()} for tag in (0, 2))
+    assert first - last
 
 
 def test_upsert_survives_a_crash_between_commit_and_checkpoint(spark, small, monkeypatch):
