@@ -93,7 +93,8 @@ def near_pairs(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, n
     for i in range(0, len(a), 256):
         for j in range(0, len(b), 2048):
             x, y = a[i:i + 256], b[j:j + 2048]
-            r, c = np.nonzero(np.bitwise_count(x[:, None] ^ y[None, :]) <= radius)
+            # Of signed numbers, bitwise_count would take the absolute value.
+            r, c = np.nonzero(np.bitwise_count((x[:, None] ^ y[None, :]).view(np.uint64)) <= radius)
             keep = x[r] != y[c]
             if keep.any():
                 found.append(_forest(x[r[keep]], y[c[keep]]))

@@ -1,3 +1,4 @@
+import itertools
 import re
 
 import numpy as np
@@ -48,14 +49,21 @@ def test_groups_match_all_pairs(spark, request, folder):
     assert len(set(groups.values())) < len(groups)
 
 
+def test_any_two_bits_may_differ():
+    for a, b in itertools.combinations(range(64), 2):
+        value = np.array([1 << a | 1 << b], dtype=np.uint64).view(np.int64)
+        assert len(simhash.near_pairs(np.zeros(1, np.int64), value, 2)[0]) == 1, (a, b)
+        assert len(simhash.near_pairs(np.zeros(1, np.int64), value, 1)[0]) == 0, (a, b)
+
+
 def test_links_connect_what_all_pairs_connect(spark):
     rng = np.random.default_rng(5)
     seeds = rng.integers(0, 1 << 63, 60, dtype=np.int64)
     marks = {0, -1, *map(int, seeds)}
     for seed in list(marks):
         value = seed
-        for bit in rng.integers(0, 63, 12):
-            value ^= 1 << int(bit)
+        for bit in rng.integers(0, 64, 12):
+            value ^= -1 << 63 if bit == 63 else 1 << int(bit)
             marks.add(value)
     frame = spark.createDataFrame([(m,) for m in marks], "fingerprint long")
     got = {r["node"]: r["component"] for r in components(simhash.links(frame, 2)).collect()}
