@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import boilerplate, jobs, language, mixing, simhash
+from tablewright.llm import boilerplate, jobs, language, mixing, packing, simhash
 from tablewright.llm.common import read, written
 
 #: A text less like every known language than this is no prose in any of them.
@@ -39,8 +39,8 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences."""
-    return jobs.packed(docs, jobs.vocabulary())
+    """Tokenize the documents and pack them into sequences: the token ids of every piece and where they go."""
+    return packing.pack(packing.pieces(docs, jobs.vocabulary(), jobs.SEQUENCE), jobs.SEQUENCE)
 
 
 def _resized(docs: DataFrame) -> DataFrame:

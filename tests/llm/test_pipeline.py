@@ -1,7 +1,10 @@
+from array import array
+from collections import defaultdict
+
 import pytest
 
 import corpus_pipeline
-from tablewright.llm import jobs
+from tablewright.llm import jobs, packing
 from tablewright.llm.common import written
 
 ROWS = [
@@ -22,6 +25,7 @@ def test_stages_keep_the_columns_and_act(spark, rows):
             assert out.columns == docs.columns
         docs = out
         seen.append({r["doc_id"] for r in docs.select("doc_id").collect()})
+    assert dict(docs.dtypes)["ids"] == "binary"
     if rows:
         assert seen[:3] == [{1, 2, 3, 7}, {1, 2, 3, 7}, {1, 3, 7}]
     else:
@@ -34,3 +38,13 @@ def test_the_whole_table_goes_through(spark, small):
     assert kept.count() == docs.count()
     packed = corpus_pipeline.run(spark, small).collect()
     assert len({r["doc_id"] for r in packed}) > 0.5 * docs.count()
+    sequences = defaultdict(bytes)
+    for r in sorted(packed, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert len(sequences[r["sequence_id"]]) == 4 * r["offset"] and len(r["ids"]) == 4 * r["length"]
+        sequences[r["sequence_id"]] += r["ids"]
+    assert max(map(len, sequences.values())) <= 4 * jobs.SEQUENCE
+    decode = packing.encoder(jobs.vocabulary()).tokenizer.decode
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    whole = next(r for r in packed if r["start"] == 0 and 1 < r["length"] < jobs.SEQUENCE)
+    words = decode(array("I", whole["ids"][:-4]).tolist()).split()
+    assert words and set(words) <= set(texts[whole["doc_id"]].split())
