@@ -166,6 +166,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, text: st
 
 def deduplicate(docs: DataFrame, shingle: int = 3, radius: int = 2, text: str = "text",
                 key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is the least of its near-duplicate group."""
-    first = near_duplicates(docs, shingle, radius, text, key).filter(F.col(key) == F.col("component_id"))
-    return docs.join(first.select(key).distinct(), key, "left_semi")
+    """One row of each near-duplicate group of ``docs``: the one with the least ``key``.
+
+    A null ``key`` comes after all others.  Of rows with the same ``key`` in one
+    group any one stays; in different groups each of them stays.
+    """
+    row = "_" * (1 + max(map(len, docs.columns)))  # longer than any other name
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.col(row).alias("row"))
+    placed = numbered.select(place.alias("place"), F.col(text).alias("text"))
+    first = near_duplicates(placed, shingle, radius, "text", "place").filter("place.row = component_id.row")
+    return numbered.join(first.select(F.col("place.row").alias(row)), row, "left_semi").select(*docs.columns)

@@ -85,3 +85,11 @@ def test_texts_without_words_and_clashing_columns(spark):
     kept = simhash.deduplicate(docs)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {1, 4, 6}
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(None, "no other text is like this"), (None, "one two three"), (7, "one two three"), (7, "One two three"),
+            (8, "one two three"), (7, "a text of its own"), (None, "twice without a key"), (None, "twice without a key")]
+    kept = simhash.deduplicate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"].lower(), r["doc_id"]) for r in kept) == [
+        ("a text of its own", 7), ("no other text is like this", None), ("one two three", 7), ("twice without a key", None)]
