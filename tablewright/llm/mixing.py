@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.common import WORD, hash_range, without, written
 
-WHITE = "\t\n\x0b\x0c\r"
-
 
 def level(sizes: DataFrame, total: float) -> float | None:
     """The words per unit of weight at which the capped targets add up to ``total``.
@@ -99,16 +97,12 @@ def mix(docs: DataFrame, weigh, share: float = 1.5, repeats: float = 2.0, seed:
     )
 
 
-def draw(mixed: DataFrame, text: str = "text") -> DataFrame:
+def draw(mixed: DataFrame) -> DataFrame:
     """The mixed documents themselves: a row for each time a document is taken.
 
-    A document taken in part keeps its first words.  Documents without words are not drawn.
+    Documents are drawn whole.  One taken in part is drawn the nearest number of
+    times, at least once, so a source gives its target to within one document.
+    Documents without words are not drawn.
     """
-    whole = F.floor(F.col("taken") / F.col("size"))
-    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    copies = mixed.filter("taken > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), times)))
-    spaced = F.translate(F.col(text), WHITE, " " * len(WHITE))
-    filled = F.array_compact(F.transform(F.split(spaced, " "), lambda part, i: F.when(part != "", i + 1)))
-    last = F.element_at(filled, (F.col("taken") % F.col("size")).cast("int"))
-    words = F.substring(F.col(text), F.lit(1), F.length(F.call_function("substring_index", spaced, F.lit(" "), last)))
-    return copies.withColumn(text, F.when(F.col("_copy") > whole, words).otherwise(F.col(text))).drop("_copy")
+    times = F.greatest(F.lit(1), F.round(F.col("taken") / F.col("size")).cast("int"))
+    return mixed.filter("taken > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).drop("_copy")

@@ -44,16 +44,25 @@ def test_sources_reach_their_targets(spark, request, folder):
     assert sorted(map(tuple, rows), key=repr) == sorted(map(tuple, jobs.source_mix(spark, base).collect()), key=repr)
 
 
-def test_drawn_documents_hold_the_words_taken(spark):
+def test_drawn_documents_are_whole(spark):
     rows = [(1, "a  b\tc", "x", 9), (1, "a  b\tc", "x", 9), (2, " d\n\n e ", "x", 9), (3, None, None, 9), (4, "", "y", 9),
             (5, "f g h i", None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, Size int")
     mixed = mixing.mix(docs, jobs.by_rank, share=1.25)
     assert mixed.columns == ["doc_id", "text", "source", "size", "source_size", "target", "taken"]
     drawn = mixing.draw(mixed).collect()
-    assert sum(len(r["text"].split()) for r in drawn) == sum(r["taken"] for r in mixed.collect()) == 14
-    texts = {r[1] for r in rows if r[1]}
-    assert all(any(t.startswith(r["text"]) for t in texts) for r in drawn)
+    assert sum(r["taken"] for r in mixed.collect()) == 14
+    assert {(r["doc_id"], r["text"]) for r in drawn} <= {r[:2] for r in rows if r[1]}
+    for source, longest in (("x", 3), (None, 4)):
+        words = sum(len(r["text"].split()) for r in drawn if r["source"] == source)
+        assert abs(words - sum(r["taken"] for r in mixed.collect() if r["source"] == source)) < longest
+
+
+def test_sources_of_one_document_keep_it_whole(spark):
+    rows = [(n, " ".join(f"w{i}" for i in range(5 + n)), f"source{n:02}") for n in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = mixing.draw(mixing.mix(docs, jobs.by_rank, share=0.5)).collect()
+    assert {tuple(r[c] for c in docs.columns) for r in drawn} == set(rows)
 
 
 def test_no_documents(spark):
