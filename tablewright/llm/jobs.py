@@ -126,7 +126,10 @@ def _listed(spans: str, last: int) -> Column:
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
-    """Credentials in every document: counts by kind, places, and how many look live or copied."""
+    """Credentials in every document: counts by kind, places, how many look live or copied.
+
+    ``documents`` lists how many documents hold the value of each of the ``spans``, in their order.
+    """
     found = secrets.find_secrets(read(spark, base, "documents"))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [
@@ -134,4 +137,5 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
         for n, (kind, *_) in enumerate(secrets.KINDS[:secrets.BASE])
     ]
     return found.select("doc_id", *counts, F.sha2(_listed("spans", secrets.BASE), 256).alias("base_sha256"),
-                        _listed("spans", len(secrets.KINDS)).alias("spans"), "live", "copied")
+                        _listed("spans", len(secrets.KINDS)).alias("spans"), "live", "copied",
+                        F.array_join(F.transform("spans", lambda s: s["documents"].cast("string")), ",").alias("documents"))

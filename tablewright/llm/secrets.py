@@ -61,10 +61,11 @@ def find_secrets(docs: DataFrame, owners: int = 3, text: str = "text", key: str
                  owner: str = "source") -> DataFrame:
     """``key``, ``spans``, ``live`` and ``copied`` of every document.
 
-    ``spans`` is an array of (start, kind, end, live) by start, then kind as
+    ``spans`` is an array of (start, kind, end, live, own, documents) by start, then kind as
     listed in ``KINDS``; places are code points, the end exclusive.  A value
     held by fewer than ``owners`` owners is live-looking, others are copied
-    examples; ``live`` and ``copied`` count the document's spans of either sort.  Values
+    examples.  How many documents hold it does not change that, as one owner may use a real
+    credential in many places; ``documents`` tells it from a value found once.  ``live`` and ``copied`` count the document's spans of either sort.  Values
     of the last kind are reported only where they stay with one owner and touch no other span.  A null
     text has no spans; a null owner is an owner of its own; repeated rows get the same result each and count
     once; an empty table gives an empty result.  Other columns are ignored.
@@ -75,7 +76,8 @@ def find_secrets(docs: DataFrame, owners: int = 3, text: str = "text", key: str
         .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("documents"))
         .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("documents").alias("documents"))
     )
-    span = F.struct("start", "kind", "end", (F.col("owners") < owners).alias("live"), (F.col("owners") == 1).alias("own"))
+    span = F.struct("start", "kind", "end", (F.col("owners") < owners).alias("live"), (F.col("owners") == 1).alias("own"),
+                    "documents")
     spans = F.array_sort(F.collect_set(span))
     listed = found.join(held, "value").groupBy("_id", "_mark").agg(spans.alias("all"))
     base = F.filter("all", lambda s: s["kind"] < BASE)
