@@ -10,6 +10,7 @@
 * ``language``    - language identification by n-gram rank profiles,
 * ``warc``        - write and read compressed web archives,
 * ``secrets``     - find credentials and tell live-looking ones from copied examples,
+* ``passages``    - remove passages that an earlier document already has,
 * ``jobs``        - one job per operator over the stored tables.
 
 The top-level module ``corpus_pipeline`` chains five of them.

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm import (
-    approx_search, boilerplate, exact_search, language, mixing, packing, secrets, simhash, url_rules, warc,
+    approx_search, boilerplate, exact_search, language, mixing, packing, passages, secrets, simhash, url_rules,
+    warc,
 )
 from tablewright.llm.common import read
 from tablewright.session import fresh_dir
@@ -25,6 +26,8 @@ WEIGHTS = (5, 2, 1)
 SHINGLE, RADIUS = 3, 2
 SEQUENCE = 2048
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+#: Words in the shortest passage that is removed where it repeats.
+PASSAGE = 13
 #: Host, path and verdict.
 URL_RULES = (
     ("com", "/", "allow"),
@@ -139,3 +142,9 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(_listed("spans", secrets.BASE), 256).alias("base_sha256"),
                         _listed("spans", len(secrets.KINDS)).alias("spans"), "live", "copied",
                         F.array_join(F.transform("spans", lambda s: s["documents"].cast("string")), ",").alias("documents"))
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that an earlier one has, as a checksum of its text."""
+    found = passages.drop_repeated_passages(read(spark, base, "documents"), PASSAGE)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
