@@ -7,13 +7,14 @@ embedding) and ``pages`` (page_id, url, html).
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm import (
-    approx_search, boilerplate, exact_search, language, mixing, packing, passages, secrets, simhash, url_rules,
-    warc,
+    approx_search, boilerplate, exact_search, language, manifest, mixing, packing, passages, secrets, simhash,
+    url_rules, warc,
 )
 from tablewright.llm.common import read
 from tablewright.session import fresh_dir
@@ -148,3 +149,23 @@ def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the passages of 13 words or more that an earlier one has, as a checksum of its text."""
     found = passages.drop_repeated_passages(read(spark, base, "documents"), PASSAGE)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def verified_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Certify every document in a manifest by language, then prove it again after some texts lost their capitals.
+
+    The changed texts are those of every third document by a checksum of its id; their proofs fail
+    unless they have no capitals.
+    """
+    docs = read(spark, base, "documents")
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    text, changed = F.col("text"), F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    leaves = docs.select(
+        "doc_id", "lang", manifest.digest(*row, text).alias("leaf"),
+        manifest.digest(*row, F.when(changed, lower).otherwise(text)).alias("shown"),
+    )
+    return manifest.certify(leaves, "leaf", "lang", "doc_id").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(), 256).alias("proof_sha256"),
+        manifest.folded("shown").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

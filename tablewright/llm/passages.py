@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.common import slices
@@ -166,29 +166,33 @@ def matches(marked: DataFrame, mark: Callable[..., tuple[np.ndarray, np.ndarray]
     return answers.groupBy("_key", "_id").agg(F.collect_list("places").alias("places"))
 
 
-def _identified(docs: DataFrame, text: str, key: str) -> tuple[Column, Column, Column]:
-    """What tells documents apart - a hash of id and text, and the id, null last - and the text."""
-    return (F.xxhash64(key, text).alias("_key"), F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("_id"),
-            F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("_text"))
+def _identified(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """What tells documents apart - a hash of id and text, and the id, null last - with the id as it is and the text."""
+    return docs.select(
+        F.xxhash64(key, text).alias("_key"), F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("_id"),
+        F.col(key).alias("_own"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("_text"))
 
 
 def repeated_windows(docs: DataFrame, window: int = 13, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``_key``, ``_id`` and ``places``: where windows start that a document with a smaller ``key`` also has."""
+    """``_key``, ``_id`` and ``places``: where windows start that a document with a smaller ``key`` also has.
+
+    Columns of the texts stay the same up to each join, so Spark shuffles the texts once for all joins.
+    """
     period = min((window + 1) // 2, PERIOD)
     length, kept = window - period + 1, np.isin(np.arange(period), cover(period))
-    rows = docs.select(*_identified(docs, text, key))
+    rows = _identified(docs, text, key)
     size = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     # A word and its gap take six bytes or more in most texts.
     tasks = 1 + int(size / 6 * kept.mean() / COMPARED)
 
-    def anchors(value: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def anchors(_, value: bytes) -> tuple[np.ndarray, np.ndarray]:
         marks = runs(word_hashes(value), length)
         if len(marks) < period:
             return marks[:0], np.zeros(0, np.int64)
         places = np.flatnonzero(np.resize(kept, len(marks)))
         return marks[places], places
 
-    def windows(value: bytes, near: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def windows(_, value: bytes, near: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         marks = runs(word_hashes(value), window)
         start = np.frombuffer(b"".join(near), "<u4").astype(np.int64)
         change = np.zeros(len(marks) + period + 1, np.int64)
@@ -214,7 +218,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, text: str = "text"
     stay; an empty table gives an empty result; other columns are ignored.
     """
     found = repeated_windows(docs, window, text, key)
-    rows = docs.select(F.col(key).alias("_own"), *_identified(docs, text, key)).join(found, ["_key", "_id"], "left")
+    rows = _identified(docs, text, key).join(found, ["_key", "_id"], "left")
 
     def run(batches):
         for batch in slices(batches):
