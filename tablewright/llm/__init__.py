@@ -12,6 +12,7 @@
 * ``secrets``     - find credentials and tell live-looking ones from copied examples,
 * ``passages``    - remove passages that an earlier document already has,
 * ``manifest``    - certify rows in a tree of digests and prove that they belong to it,
+* ``ranked_search`` - the best documents for a query by weighted terms, through Bloom signatures,
 * ``jobs``        - one job per operator over the stored tables.
 
 The top-level module ``corpus_pipeline`` chains five of them.

@@ -61,6 +61,13 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
             yield batch.slice(at, rows)
 
 
+def identified(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """What tells documents apart - a hash of id and text, and the id, null last - with the id as it is and the text."""
+    return docs.select(
+        F.xxhash64(key, text).alias("_key"), F.coalesce(F.col(key).cast("long"), F.lit(2 ** 63 - 1)).alias("_id"),
+        F.col(key).alias("_own"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("_text"))
+
+
 def hash_range(key: Column) -> Column:
     """The range (an int that grows with the key) of a 64-bit hash."""
     return F.shiftright(key, 64 - RANGE_BITS).cast("int")

@@ -1,7 +1,7 @@
 """One job per operator over the stored tables, each a function of (spark, base folder).
 
 The tables are ``documents`` (doc_id, text, lang, source), ``embeddings`` (vec_id,
-embedding) and ``pages`` (page_id, url, html).
+embedding), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm import (
-    approx_search, boilerplate, exact_search, language, manifest, mixing, packing, passages, secrets, simhash,
-    url_rules, warc,
+    approx_search, boilerplate, exact_search, language, manifest, mixing, packing, passages, ranked_search, secrets,
+    simhash, url_rules, warc,
 )
 from tablewright.llm.common import read
 from tablewright.session import fresh_dir
@@ -29,6 +29,8 @@ SEQUENCE = 2048
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 #: Words in the shortest passage that is removed where it repeats.
 PASSAGE = 13
+#: Documents that are listed for an item.
+BEST = 10
 #: Host, path and verdict.
 URL_RULES = (
     ("com", "/", "allow"),
@@ -169,3 +171,8 @@ def verified_documents(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(), 256).alias("proof_sha256"),
         manifest.folded("shown").alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by their terms."""
+    return ranked_search.search(read(spark, base, "documents"), read(spark, base, "benchmark"), BEST)

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import slices
+from tablewright.llm.common import identified, slices
 
 #: Longest period of a cover; longer windows are marked at the density of this one.
 PERIOD = 21
@@ -35,7 +35,6 @@ GATHERED, COMPARED = 1 << 20, 1 << 21
 SILENT = 2 ** 32 - 1
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-LAST = 2 ** 63 - 1
 
 
 def cover(period: int) -> list[int]:
@@ -166,13 +165,6 @@ def matches(marked: DataFrame, mark: Callable[..., tuple[np.ndarray, np.ndarray]
     return answers.groupBy("_key", "_id").agg(F.collect_list("places").alias("places"))
 
 
-def _identified(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """What tells documents apart - a hash of id and text, and the id, null last - with the id as it is and the text."""
-    return docs.select(
-        F.xxhash64(key, text).alias("_key"), F.coalesce(F.col(key).cast("long"), F.lit(LAST)).alias("_id"),
-        F.col(key).alias("_own"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("_text"))
-
-
 def repeated_windows(docs: DataFrame, window: int = 13, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``_key``, ``_id`` and ``places``: where windows start that a document with a smaller ``key`` also has.
 
@@ -180,7 +172,7 @@ def repeated_windows(docs: DataFrame, window: int = 13, text: str = "text", key:
     """
     period = min((window + 1) // 2, PERIOD)
     length, kept = window - period + 1, np.isin(np.arange(period), cover(period))
-    rows = _identified(docs, text, key)
+    rows = identified(docs, text, key)
     size = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     # A word and its gap take six bytes or more in most texts.
     tasks = 1 + int(size / 6 * kept.mean() / COMPARED)
@@ -218,7 +210,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, text: str = "text"
     stay; an empty table gives an empty result; other columns are ignored.
     """
     found = repeated_windows(docs, window, text, key)
-    rows = _identified(docs, text, key).join(found, ["_key", "_id"], "left")
+    rows = identified(docs, text, key).join(found, ["_key", "_id"], "left")
 
     def run(batches):
         for batch in slices(batches):
