@@ -33,6 +33,8 @@ STEP = 1 << 20
 GATHERED, COMPARED = 1 << 20, 1 << 21
 #: Place of a mark that is sent for others to compare with and needs no answer.
 SILENT = 2 ** 32 - 1
+#: Columns of packed marks.
+PACKET = {"to": pa.int32(), "done": pa.bool_()} | {n: pa.binary() for n in ("keys", "ids", "counts", "marks", "places")}
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -85,17 +87,42 @@ def later(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     return ids > ids[np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
 
 
+def _packets(to: np.ndarray, owner: np.ndarray, keys: np.ndarray, ids: np.ndarray, places: np.ndarray,
+             marks: np.ndarray | None = None, done: bool = False) -> list[tuple]:
+    """Places (and marks) of the documents ``owner``, packed into a row for each value of ``to``."""
+    order = np.lexsort((places, owner, to))
+    out = []
+    for part in np.split(order, np.flatnonzero(np.diff(to[order])) + 1) if len(order) else []:
+        own, counts = np.unique(owner[part], return_counts=True)
+        out.append((int(to[part[0]]), done, keys[own].tobytes(), ids[own].tobytes(), counts.astype("<u4").tobytes(),
+                    b"" if marks is None else marks[part].tobytes(), places[part].astype("<u4").tobytes()))
+    return out
+
+
+def _unpacked(table: pa.Table, marks: str) -> list[np.ndarray]:
+    """Key and id of the packed documents, the document of each place, the places and their marks."""
+    keys, ids, counts, places, found = (
+        np.frombuffer(b"".join(table.column(n).to_pylist()), t)
+        for n, t in (("keys", "<i8"), ("ids", "<i8"), ("counts", "<u4"), ("places", "<u4"), ("marks", marks)))
+    return [keys, ids, np.repeat(np.arange(len(keys)), counts), places, found]
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(PACKET)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, PACKET.values())], names=list(PACKET))
+
+
 def matches(marked: DataFrame, mark: Callable[..., tuple[np.ndarray, np.ndarray]], rule: Callable, bits: int,
             tasks: int) -> DataFrame:
     """``_key``, ``_id`` and ``places`` (packed 32-bit numbers) of the marks that meet ``rule``.
 
-    ``mark(row values)`` gives the marks of a row of ``marked`` (``_key``, ``_id``, others)
+    ``mark`` takes the values of a row of ``marked`` after ``_key`` and ``_id`` and gives its marks
     and their places.  ``rule`` is ``shared`` or ``later``.  Marks are dealt to ``tasks`` groups, within which
     ``bits`` (32 or 64) of them are compared.
     """
     kind = f"<u{bits // 8}"
 
-    def packets(docs: list[tuple[int, int]], found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def asked(docs: list[tuple[int, int]], found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         """What some documents have found, packed by the group that it goes to."""
         keys, ids = np.array(docs, np.int64).T
         owner = np.repeat(np.arange(len(docs)), [len(m) for m, _ in found])
@@ -104,22 +131,13 @@ def matches(marked: DataFrame, mark: Callable[..., tuple[np.ndarray, np.ndarray]
         owner, marks, places = owner[order], marks[order], places[order]
         known = rule(ids[owner], first)
         group = ((marks >> np.uint64(32)) % np.uint64(tasks)).astype(np.int64)
+        marks, told = marks.astype(kind), first & known
         # What is known already goes to any group; one entry of each mark still informs the others.
-        anywhere = np.full(len(group), keys[0] % tasks)
-        out = []
-        for done, rows, to, at in ((True, known, anywhere, places), (False, ~known, group, places),
-                                   (False, first & known, group, np.full(len(group), SILENT))):
-            chosen = np.flatnonzero(rows)
-            chosen = chosen[np.lexsort((places[chosen], owner[chosen], to[chosen]))]
-            cuts = np.flatnonzero(np.diff(to[chosen], prepend=-1, append=-1))
-            for part in np.split(chosen, cuts[1:-1]) if len(chosen) else []:
-                own, counts = np.unique(owner[part], return_counts=True)
-                out.append((int(to[part[0]]), done, keys[own].tobytes(), ids[own].tobytes(),
-                            counts.astype("<u4").tobytes(), b"" if done else marks[part].astype(kind).tobytes(),
-                            at[part].astype("<u4").tobytes()))
-        kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 5]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
-                                          names=["to", "done", "keys", "ids", "counts", "marks", "places"])
+        anywhere = np.full(known.sum(), keys[0] % tasks)
+        return _batch(
+            _packets(anywhere, owner[known], keys, ids, places[known], done=True)
+            + _packets(group[~known], owner[~known], keys, ids, places[~known], marks[~known])
+            + _packets(group[told], owner[told], keys, ids, np.full(told.sum(), SILENT), marks[told]))
 
     def send(batches):
         docs, found, size = [], [], 0
@@ -132,37 +150,37 @@ def matches(marked: DataFrame, mark: Callable[..., tuple[np.ndarray, np.ndarray]
                     found.append((marks, places))
                     size += len(marks)
                 if size > GATHERED:
-                    yield packets(docs, found)
+                    yield asked(docs, found)
                     docs, found, size = [], [], 0
         if docs:
-            yield packets(docs, found)
+            yield asked(docs, found)
 
     def compare(table: pa.Table) -> pa.Table:
-        def joined(name: str, dtype: str) -> np.ndarray:
-            return np.frombuffer(b"".join(part.column(name).to_pylist()), dtype)
-
-        answers = []
+        """The places that meet the rule, packed by document."""
+        out = []
         for done in (True, False):
-            part = table.filter(pc.equal(table.column("done"), done))
-            keys, ids, counts, places = (joined(n, t) for n, t in (
-                ("keys", "<i8"), ("ids", "<i8"), ("counts", "<u4"), ("places", "<u4")))
-            owner = np.repeat(np.arange(len(keys)), counts)
+            keys, ids, owner, places, marks = _unpacked(table.filter(pc.equal(table.column("done"), done)), kind)
             if not done:
-                order, first = _order(joined("marks", kind), ids[owner])
+                order, first = _order(marks, ids[owner])
                 met = np.zeros(len(owner), bool)
                 met[order] = rule(ids[owner][order], first)
                 met &= places != SILENT
                 owner, places = owner[met], places[met]
-            cuts = np.flatnonzero(np.diff(owner, prepend=-1, append=-1))
-            answers += [(int(keys[owner[a]]), int(ids[owner[a]]), places[a:b].tobytes())
-                        for a, b in zip(cuts, cuts[1:])]
-        columns = zip(*answers) if answers else ([], [], [])
-        return pa.table([pa.array(list(c), k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.binary()))],
-                        names=["_key", "_id", "places"])
+            out += _packets(keys[owner] % tasks, owner, keys, ids, places)
+        return pa.Table.from_batches([_batch(out)])
+
+    def gather(table: pa.Table) -> pa.Table:
+        """All places of each document."""
+        keys, ids, owner, places, _ = _unpacked(table, kind)
+        order = np.lexsort((ids[owner], keys[owner]))
+        own = np.stack([keys[owner[order]], ids[owner[order]]])
+        cuts = np.flatnonzero(np.append(True, (own[:, 1:] != own[:, :-1]).any(axis=0))[:len(order)])
+        found = [part.tobytes() for part in np.split(places[order], cuts[1:])][:len(cuts)]
+        return pa.table({"_key": own[0, cuts], "_id": own[1, cuts], "places": pa.array(found, pa.binary())})
 
-    sent = marked.mapInArrow(send, "to int, done boolean, keys binary, ids binary, counts binary, marks binary, places binary")
-    answers = sent.groupBy("to").applyInArrow(compare, "_key long, _id long, places binary")
-    return answers.groupBy("_key", "_id").agg(F.collect_list("places").alias("places"))
+    schema = "to int, done boolean, keys binary, ids binary, counts binary, marks binary, places binary"
+    answers = marked.mapInArrow(send, schema).groupBy("to").applyInArrow(compare, schema)
+    return answers.groupBy("to").applyInArrow(gather, "_key long, _id long, places binary")
 
 
 def repeated_windows(docs: DataFrame, window: int = 13, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -184,9 +202,9 @@ def repeated_windows(docs: DataFrame, window: int = 13, text: str = "text", key:
         places = np.flatnonzero(np.resize(kept, len(marks)))
         return marks[places], places
 
-    def windows(_, value: bytes, near: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def windows(_, value: bytes, near: bytes) -> tuple[np.ndarray, np.ndarray]:
         marks = runs(word_hashes(value), window)
-        start = np.frombuffer(b"".join(near), "<u4").astype(np.int64)
+        start = np.frombuffer(near, "<u4").astype(np.int64)
         change = np.zeros(len(marks) + period + 1, np.int64)
         np.add.at(change, np.maximum(start - period + 1, 0), 1)
         np.add.at(change, np.minimum(start, len(marks) - 1) + 1, -1)
@@ -220,7 +238,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, text: str = "text"
                 total = len(words)
                 if places:
                     change = np.zeros(total + 1, np.int64)
-                    starts = np.frombuffer(b"".join(places), "<u4").astype(np.int64)
+                    starts = np.frombuffer(places, "<u4").astype(np.int64)
                     np.add.at(change, starts, 1)
                     np.add.at(change, starts + window, -1)
                     words = list(itertools.compress(words, np.cumsum(change)[:total] == 0))
