@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import string
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ NEIGHBOURS = 5
 WEIGHTS = (5, 2, 1)
 SHINGLE, RADIUS = 3, 2
 SEQUENCE = 2048
-TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+#: Plain tokens with their ids, and the whole tokenizer.
+TOKENIZER_FILES = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 #: Words in the shortest passage that is removed where it repeats.
 PASSAGE = 13
 #: Documents that are listed for an item.
@@ -74,13 +76,12 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def vocabulary(folder: str | None = None) -> str:
-    """The tokens in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
-        return file.read()
+def vocabulary(folder: str | None = None) -> tuple[str, ...]:
+    """The tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return tuple(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8") for name in TOKENIZER_FILES)
 
 
-def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
+def packed(docs: DataFrame, tokenizer: tuple[str, ...]) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     cut = packing.pieces(docs, tokenizer, SEQUENCE)
     return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)

@@ -9,6 +9,7 @@ place with its own.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -21,7 +22,7 @@ from tablewright.llm.common import slices, without
 
 #: Places in a profile.
 PLACES = 300
-#: Characters of a text, or of a task's training texts, that are counted at once.
+#: About how many characters of a text, or of a task's training texts, are counted at once.
 STEP = 1 << 20
 #: Stands for everything between two words.
 GAP = ord(" ")
@@ -38,6 +39,17 @@ def letters() -> np.ndarray:
     return table
 
 
+def parts(text: str) -> Iterator[str]:
+    """``text`` in steps that end with whole words, so that it has the n-grams of its parts."""
+    at = 0
+    while at < len(text):
+        end = at + STEP
+        while end < len(text) and text[end].isalpha():
+            end += 1
+        yield text[at:end]
+        at = end
+
+
 def grams(text: str) -> np.ndarray:
     """All letters, pairs and triples in the words of ``text``, with a gap before and after each word.
 
@@ -89,9 +101,8 @@ def profiles(labelled: DataFrame, text: str = "text", lang: str = "lang", places
 
         for batch in slices(batches):
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                value = value.as_py()
-                for at in range(0, len(value), STEP):
-                    codes = grams(value[at:at + STEP])
+                for part in parts(value.as_py()):
+                    codes = grams(part)
                     held.setdefault(name, []).append(codes)
                     size += len(codes)
                     if size > 2 * STEP:
@@ -121,13 +132,13 @@ class Judge:
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         """The language and how near its profile is: 1 for the same order, 0 for nothing in common."""
-        parts = [counted(grams((text or "")[at:at + STEP])) for at in range(0, len(text or ""), STEP)]
-        if not self.names or not sum(len(codes) for codes, _ in parts):
+        found = [counted(grams(part)) for part in parts(text or "")]
+        if not self.names or not sum(len(codes) for codes, _ in found):
             return UNKNOWN, 0.0
-        codes, counts = parts[0]
-        if len(parts) > 1:
-            codes, at = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
-            counts = np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
+        codes, counts = found[0]
+        if len(found) > 1:
+            codes, at = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
         own = top(codes, counts, self.places)
         at = np.minimum(np.searchsorted(self.codes, own), len(self.codes) - 1)
         at = np.where(self.codes[at] == own, at, len(self.codes))

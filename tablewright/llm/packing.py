@@ -22,6 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from tablewright.llm.common import number_within, slices, without, written
 
@@ -29,62 +30,66 @@ from tablewright.llm.common import number_within, slices, without, written
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space, other than one leading space, at either end of a word or next to white space.
 WIDE = re.compile(r"^[^\S ]|\s\s|\s\Z|^\Z")
-#: Words whose ids a task remembers, twice over.
-MEMORY = 250_000
+#: Words whose ids a task remembers, twice over, and the most characters of one.
+MEMORY, LONG = 250_000, 200
 
 
 class Encoder:
     """Token ids of texts as little-endian 32-bit numbers, remembering the ids of recurring words.
 
+    ``rules`` is the tokenizer (in JSON) that decides on the ids; ``ranks`` lists its plain tokens in base 64 with their ids.
     No token spans the place before a space that follows and precedes other
-    characters, nor such a place around a line break.  Texts with further white
-    space are encoded as a whole.
+    characters, nor such a place around a line break, so words are encoded one by one, from the ranks alone.  Texts with
+    further white space, very long words or added tokens are encoded as a whole by the rules.
     """
 
-    def __init__(self, ranks: str) -> None:
+    def __init__(self, ranks: str, rules: str) -> None:
         pairs = (line.split() for line in ranks.splitlines())
-        self.tokenizer = tiktoken.Encoding(
+        self.words = tiktoken.Encoding(
             "words", pat_str=PATTERN, special_tokens={},
             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
         )
+        self.texts = Tokenizer.from_str(rules)
+        self.apart = ["\0", *(t.content for t in self.texts.get_added_tokens_decoder().values())]
         self.line_break = {"\n": self._ids("\n")}
         self.known, self.earlier = dict(self.line_break), {}
 
-    def _ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode_ordinary(text)).tobytes()
+    def _ids(self, word: str) -> bytes:
+        return array("I", self.words.encode_ordinary(word)).tobytes()
 
     def _learn(self, words: list[str]) -> bool:
-        """Remember ``words``; false if one of them depends on its neighbours."""
+        """Remember ``words``; false if one of them is very long or depends on its neighbours."""
         if len(self.known) > MEMORY:
             self.known, self.earlier = dict(self.line_break), self.known
         for word in words:
             if word not in self.known:
-                if WIDE.search(word):
+                if len(word) > LONG or WIDE.search(word):
                     return False
                 self.known[word] = self.earlier.get(word) or self._ids(word)
         return True
 
     def __call__(self, text: str) -> bytes:
-        words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            if "\0" in text or not self._learn(words):
-                return self._ids(text)
-            return b"".join(map(self.known.__getitem__, words))
+        if not any(mark in text for mark in self.apart):
+            words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+            try:
+                return b"".join(map(self.known.__getitem__, words))
+            except KeyError:
+                if self._learn(words):
+                    return b"".join(map(self.known.__getitem__, words))
+        return array("I", self.texts.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 @cache
-def encoder(ranks: str) -> Encoder:
+def encoder(ranks: str, rules: str) -> Encoder:
     """One encoder per process, whose memory lasts from task to task."""
-    return Encoder(ranks)
+    return Encoder(ranks, rules)
 
 
-def pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0, text: str = "text",
+def pieces(docs: DataFrame, tokenizer: tuple[str, str], capacity: int = 2048, end: int = 0, text: str = "text",
            key: str = "doc_id") -> DataFrame:
     """Tokenize every text, add the id ``end``, and cut what is longer than ``capacity``.
 
-    ``tokenizer`` lists the tokens of a byte-level BPE vocabulary in base 64 with their ids.  Returns a row per
+    ``tokenizer`` holds the ranks and the rules of a byte-level BPE vocabulary, as for ``Encoder``.  Returns a row per
     piece: ``key``, ``piece`` (from 0), ``start`` (ids before it in its
     document), ``length`` and ``ids`` (little-endian unsigned 32-bit).  Only the
     first piece of a cut document may be shorter than ``capacity``.  A null text counts as empty
@@ -94,7 +99,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0,
     names = [key, "piece", "start", "length", "ids"]
 
     def run(batches):
-        encode, last = encoder(tokenizer), np.array([end], "<u4").tobytes()
+        encode, last = encoder(*tokenizer), np.array([end], "<u4").tobytes()
         for batch in slices(batches):
             out: list[tuple] = []
             for row, value in enumerate(batch.column(1)):

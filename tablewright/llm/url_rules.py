@@ -53,10 +53,10 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", url: str =
     parts = rules.filter("host != ''").select(
         F.col("host"), F.struct(
             F.length(F.concat("host", "path")).alias("length"), F.length("host").alias("host_length"),
-            F.concat("host", "path").alias("rule"), F.col("path"), F.col("verdict"),
+            F.concat("host", "path").alias("rule"), F.col("path"), F.col("verdict"), F.col("host"),
         ).alias("rule"))
     hosts = parts.groupBy("host").agg(F.collect_set("rule").alias("_rules"))
-    depth = hosts.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 0
+    depth = hosts.agg(F.max(F.size(F.split(_key("host"), STOP)))).first()[0] or 0
     copies = hosts.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
     opened = copies.select("_share", F.concat(_key("host"), F.lit(STOP)).alias("_key"), F.lit(1).alias("_step"), "_rules")
     closed = copies.select("_share", F.concat(_key("host"), F.lit(AFTER)).alias("_key"), F.lit(-1).alias("_step"))
@@ -76,8 +76,13 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", url: str =
         for n in range(1, depth + 1)
     ]
     met = level.select("*", *(s.alias(f"_open{n}") for n, s in enumerate(stack, 1))).filter("_url")
+    def fitting(rule: Column) -> Column:
+        # A host may hold the characters that end a label in a key.
+        below = (F.col("host") == rule["host"]) | F.endswith(F.col("host"), F.concat(F.lit("."), rule["host"]))
+        return below & F.startswith(F.col("path"), rule["path"])
+
     fits = [
-        F.when(F.col("_level") >= n, F.filter(f"_open{n}", lambda r: F.startswith(F.col("path"), r["path"])))
+        F.when(F.col("_level") >= n, F.filter(f"_open{n}", fitting))
         for n in range(1, depth + 1)
     ]
     longest = F.greatest(*(F.array_max(f) for f in [*fits, fits[0]])) if fits else F.lit(None)

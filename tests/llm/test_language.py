@@ -1,3 +1,6 @@
+import zlib
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -44,3 +47,44 @@ def test_the_most_frequent_come_first():
     codes, counts = np.array([5, 6, 7, 8], dtype=np.uint64), np.array([1, 3, 3, 2])
     assert language.top(codes, counts, 3).tolist() == [6, 7, 8]
     assert language.top(codes, counts, 9).tolist() == [6, 7, 8, 5]
+
+
+def plain_ranks(texts: list[str]) -> dict[str, int]:
+    """The places of the most frequent n-grams of some texts, counted word by word."""
+    counts: Counter = Counter()
+    for text in texts:
+        for word in "".join(c.lower()[0] if c.isalpha() else " " for c in text).split():
+            counts.update(word)
+            around = f" {word} "
+            counts.update(around[n:n + 2] for n in range(len(around) - 1))
+            counts.update(around[n:n + 3] for n in range(len(around) - 2))
+    order = sorted(counts, key=lambda g: (-counts[g], [*map(ord, g[::-1].rjust(3, "\0"))]))
+    return {g: n for n, g in enumerate(order[:language.PLACES])}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_same_as_plain_distance(spark, data_dir, folder):
+    docs = {(r["doc_id"], r["text"], r["lang"]) for r in jobs.read(spark, f"{data_dir}/{folder}", "documents").collect()}
+    known: dict[str, list[str]] = {}
+    for doc, text, lang in docs:
+        if lang is not None and text is not None and zlib.crc32(str(doc).encode()) % 3 != 1:
+            known.setdefault(lang, []).append(text)
+    rows = jobs.read(spark, f"{data_dir}/{folder}", "documents").distinct().select("doc_id", "text")
+    learned = language.profiles(spark.createDataFrame([(t, n) for n, ts in known.items() for t in ts], "text string, lang string"))
+    profiles = {name: plain_ranks(texts) for name, texts in sorted(known.items())}
+    for r in language.identify(rows, learned).collect():
+        own = plain_ranks([r["text"] or ""])
+        away = {name: sum(abs(n - p[g]) if g in p else language.PLACES for g, n in own.items()) for name, p in profiles.items()}
+        best = min(away, key=away.get)
+        assert r["lang_pred"] == (best if own else language.UNKNOWN)
+        assert r["score"] == pytest.approx(1 - away[best] / (language.PLACES * len(own)) if own else 0)
+
+
+def test_long_texts_have_no_seams(monkeypatch):
+    text = "Straße, ab1c " * 40 + "x" * 90 + " d"
+    whole = language.counted(language.grams(text))
+    monkeypatch.setattr(language, "STEP", 7)
+    parts = list(language.parts(text))
+    assert "".join(parts) == text and len(parts) > 40
+    cut = language.counted(np.concatenate([language.grams(part) for part in parts]))
+    assert (whole[0] == cut[0]).all() and (whole[1] == cut[1]).all()

@@ -74,7 +74,7 @@ def test_rules_equal_best_fit_decreasing(lengths):
 
 
 def test_remembered_words_give_the_ids_of_whole_texts():
-    encode = packing.Encoder(VOCABULARY)
+    encode = packing.Encoder(*VOCABULARY)
     rng = random.Random(3)
     alphabet = [*"ab'st1² .,\n\t\r", "  ", "\x1c", "\x85", "\xa0", " ", "　", "é", "中", "\U0001f600", " the", "'ll", "​"]
     for _ in range(3000):
@@ -82,6 +82,17 @@ def test_remembered_words_give_the_ids_of_whole_texts():
         assert np.frombuffer(encode(text), "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("text", [
+    "a b<|endoftext|>c d", "<|endoftext|>", "a <|endoftext|> b", "<|endoftext|>\n", "<|endoftext", " " * 1_000_000, "\n" * 1_000_000,
+    "a" + " \t" * 500_000 + "b", "x" * 300_000, "word " * 3 + "é" * 5000, "a\0b c",
+])
+def test_special_tokens_and_very_long_runs(text):
+    encode = packing.Encoder(*VOCABULARY)
+    encode("a b c d")
+    assert np.frombuffer(encode(text), "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+    assert max(map(len, encode.known)) <= packing.LONG
+
+
 def test_empty_repeated_and_clashing_rows(spark):
     docs = spark.createDataFrame([(1, None, 5), (1, None, 5), (2, "", 5), (3, "word " * 9, 5)], "doc_id long, text string, offset int")
     rows = packing.pack(packing.pieces(docs, VOCABULARY, 4), 4).collect()

@@ -43,7 +43,7 @@ def test_the_whole_table_goes_through(spark, small):
         assert len(sequences[r["sequence_id"]]) == 4 * r["offset"] and len(r["ids"]) == 4 * r["length"]
         sequences[r["sequence_id"]] += r["ids"]
     assert max(map(len, sequences.values())) <= 4 * jobs.SEQUENCE
-    decode = packing.encoder(jobs.vocabulary()).tokenizer.decode
+    decode = packing.encoder(*jobs.vocabulary()).texts.decode
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
     whole = next(r for r in packed if r["start"] == 0 and 1 < r["length"] < jobs.SEQUENCE)
     words = decode(array("I", whole["ids"][:-4]).tolist()).split()

@@ -23,10 +23,12 @@ def test_every_page_is_judged(spark, request, folder):
 
 
 #: Made up: hosts that only start or end alike, odd urls, nested and crossing rules.
-HOSTS = ["com", "a.com", "b.a.com", "ba.com", "a.comb", "a-b.com", "x.b.a.com", "A.COM", "a.com:80", "com.a", "", "a..com", "é.com"]
+HOSTS = ["com", "a.com", "b.a.com", "ba.com", "a.comb", "a-b.com", "x.b.a.com", "A.COM", "a.com:80", "com.a", "", "a..com", "é.com",
+         "com\x01evil", "com\x01a", "com\x02a", "a\x01b", "c.a\x01b", "a\x01b\x01c", "net\x01a.com"]
 PATHS = ["", "/", "/x", "/x/y?z=/w", "#/x", "?/x", "/X", "\n/x"]
 RULES = [("a.com", "", "block"), ("com", "/x", "allow"), ("b.a.com", "/x/", "block"), ("b.a.com", "/", "allow"),
-         ("a", "/", "block"), ("com", "/x", "allow"), ("", "/", "block"), ("é.com", "/", "block")]
+         ("a", "/", "block"), ("com", "/x", "allow"), ("", "/", "block"), ("é.com", "/", "block"),
+         ("a\x01b", "/", "allow"), ("a\x01b\x01c", "/", "allow")]
 
 
 def test_nested_rules(spark):
