@@ -80,7 +80,7 @@ def timestamp_literal(text: str) -> Column:
 
 
 def elapsed(unit: str, start: Column | str, end: Column | str) -> Column:
-    """Whole units (``DAY`` or ``MINUTE``) from one zone-free timestamp to another, cut toward zero.
+    """Whole units (``DAY``, ``MINUTE`` or ``MICROSECOND``) from one zone-free timestamp to another, cut toward zero.
 
     Taken from the interval between them, so the session's time zone and its
     clock changes play no part.
@@ -89,7 +89,10 @@ def elapsed(unit: str, start: Column | str, end: Column | str) -> Column:
     days = F.extract(F.lit("DAY"), gap).cast("int")
     if unit == "DAY":
         return days
-    return days * 1440 + F.extract(F.lit("HOUR"), gap).cast("int") * 60 + F.extract(F.lit("MINUTE"), gap).cast("int")
+    minutes = days * 1440 + F.extract(F.lit("HOUR"), gap).cast("int") * 60 + F.extract(F.lit("MINUTE"), gap).cast("int")
+    if unit == "MINUTE":
+        return minutes
+    return minutes.cast("long") * 60_000_000 + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("long")
 
 
 def split_first(c: Column | str, sep: str = ",") -> tuple[Column, Column]:

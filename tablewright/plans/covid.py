@@ -670,6 +670,53 @@ SELECT m.location, m.date, m.new_cases, m.seven_day_mean,
 FROM m LEFT JOIN m w ON w.location = m.location AND w.date = m.date - INTERVAL 7 DAY
 """
 
+
+def waves(deaths: DataFrame) -> DataFrame:
+    """Start, peak, end and toll of every wave of cases in each country.
+
+    A wave is a longest run of reports whose seven-day mean of new cases is above the country's overall mean.
+    """
+    reports = countries(current_reports(deaths, ["continent", "new_cases", "new_deaths"]))
+    by_day = Window.partitionBy("location").orderBy("day")
+    high = reports.select(
+        "location", "date", "new_cases", parse_count("new_deaths").alias("new_deaths"), F.unix_date(F.to_date("date")).alias("day"),
+    ).select("*", F.avg("new_cases").over(by_day.rangeBetween(-6, 0)).alias("mean"),
+             F.avg("new_cases").over(Window.partitionBy("location")).alias("overall"))
+    high = high.withColumn("high", F.coalesce(F.col("mean") > F.col("overall"), F.lit(False)))
+    # Reports of one run have the same number of low reports before them.
+    run = F.count_if(~F.col("high")).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    date = F.to_date("date")
+    return (
+        high.withColumn("run", run).where("high").groupBy("location", "run")
+        .agg(
+            F.min(date).alias("started_on"), F.max(date).alias("ended_on"),
+            F.min_by(date, F.struct(-F.col("mean"), "date")).alias("peak_on"), F.max("mean").alias("peak_mean"),
+            F.sum("new_cases").alias("cases"), F.sum("new_deaths").alias("deaths"),
+        )
+        .drop("run")
+    )
+
+
+def covid_waves(spark: SparkSession, base: str) -> DataFrame:
+    return waves(_deaths(spark, base))
+
+
+WAVES_SQL = f"""
+WITH {_CURRENT_DEATHS},
+c AS (SELECT location, date, new_cases, {_count_sql('new_deaths')} AS new_deaths FROM cur_deaths WHERE continent IS NOT NULL),
+m AS (SELECT a.location, a.date, any_value(a.new_cases) AS new_cases, any_value(a.new_deaths) AS new_deaths, avg(b.new_cases) AS mean
+      FROM c a JOIN c b ON a.location = b.location AND b.date BETWEEN a.date - INTERVAL 6 DAY AND a.date GROUP BY 1, 2),
+h AS (SELECT m.*, coalesce(mean > o.overall, false) AS high
+      FROM m JOIN (SELECT location, avg(new_cases) AS overall FROM c GROUP BY 1) o ON m.location = o.location),
+r AS (SELECT *, row_number() OVER (PARTITION BY location ORDER BY date)
+              - row_number() OVER (PARTITION BY location, high ORDER BY date) AS run FROM h)
+SELECT location, CAST(min(date) AS DATE) AS started_on, CAST(max(date) AS DATE) AS ended_on,
+       CAST(arg_min(date, struct_pack(a := -mean, b := date)) AS DATE) AS peak_on, max(mean) AS peak_mean,
+       sum(new_cases) AS cases, CAST(sum(new_deaths) AS BIGINT) AS deaths
+FROM r WHERE high GROUP BY location, run
+"""
+
+
 # ---------------------------------------------------------------- layout
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import elapsed, full_name, mean_money, percent_of, same_text_ci, timestamp_literal
-from tablewright.operators import extreme_rows
+from tablewright.operators import extreme_rows, latest_before, running_totals
 from tablewright.sources import read_table
 
 PAYMENT_COLUMNS = ["payment_id", "customer_id", "staff_id", "rental_id", "amount", "payment_date", "last_update"]
@@ -1176,3 +1176,122 @@ SELECT f.film_id, f.title, coalesce(c.copies, 0) AS copies, coalesce(r.rentals,
        CAST(coalesce(m.revenue, 0) AS DOUBLE) / NULLIF(c.copies, 0) AS revenue_per_copy, r.last_rental
 FROM film f LEFT JOIN c ON f.film_id = c.film_id LEFT JOIN r ON f.film_id = r.film_id LEFT JOIN m ON f.film_id = m.film_id
 """
+
+
+def payment_before_rental(rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Every rental with the customer's last payment before it and the days since then.
+
+    Payments are not made unique first: a repeated row changes nothing about the last one.
+    """
+    facts = payment.select("customer_id", "payment_id", "payment_date", "amount")
+    rows = rental.select("rental_id", "customer_id", "rental_date")
+    found = latest_before(rows, "rental_date", facts, "payment_date", ["customer_id"], "payment_id")
+    return found.select(
+        "rental_id", "customer_id", "rental_date", "latest.payment_id", "latest.payment_date", "latest.amount",
+        F.date_diff(F.to_date("rental_date"), F.to_date("latest.payment_date")).alias("days_since"))
+
+
+def films_payment_before_rental(spark, base):
+    return payment_before_rental(_t(spark, base, "rental"), _t(spark, base, "payment"))
+
+
+PAYMENT_BEFORE_RENTAL_SQL = """
+WITH p AS (SELECT customer_id, payment_date, max(struct_pack(i := payment_id, a := amount)) AS last FROM payment GROUP BY 1, 2)
+SELECT r.rental_id, r.customer_id, r.rental_date, p.last.i AS payment_id, p.payment_date, p.last.a AS amount,
+       CAST(CAST(r.rental_date AS DATE) - CAST(p.payment_date AS DATE) AS INTEGER) AS days_since
+FROM rental r ASOF LEFT JOIN p ON r.customer_id = p.customer_id AND r.rental_date > p.payment_date
+"""
+
+
+def revenue_subtotals(payment: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue, payments and paying customers by city, country and month, with all subtotals.
+
+    A customer lives in one city, so payers add up over places though not over months.  Counting
+    one row for each customer and month, and one for each customer, therefore gives them exactly at every level.
+    """
+    per_month = unique_payments(payment).groupBy("customer_id", F.date_format("payment_date", "yyyy-MM").alias("month")).agg(
+        F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments"))
+    placed = per_month.join(customers.select("customer_id", "country", "city"), "customer_id")
+    totals = placed.groupBy("customer_id", "country", "city").agg(
+        F.sum("revenue").alias("revenue"), F.sum("payments").alias("payments"))
+    sums = (F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("payments").alias("payments"),
+            F.count(F.lit(1)).alias("payers"))
+    by_month = placed.groupingSets([["month", "country", "city"], ["month", "country"], ["month"]], "month", "country", "city")
+    whole_time = totals.rollup("country", "city").agg(*sums).withColumn("month", F.lit(None).cast("string"))
+    both = by_month.agg(*sums).unionByName(whole_time).where("payments > 0")
+    return both.select("country", "city", "month", "revenue", "payments", "payers")
+
+
+def films_revenue_subtotals(spark, base):
+    return revenue_subtotals(_t(spark, base, "payment"), _t(spark, base, "film_customer"))
+
+
+REVENUE_SUBTOTALS_SQL = f"""
+WITH {_PAY}
+SELECT c.country, c.city, strftime(p.payment_date, '%Y-%m') AS month, sum(p.amount) AS revenue, count(*) AS payments,
+       count(DISTINCT p.customer_id) AS payers
+FROM pay p JOIN film_customer c ON p.customer_id = c.customer_id
+GROUP BY GROUPING SETS ((1, 2, 3), (1, 2), (1, 3), (1), (3), ()) HAVING count(*) > 0
+"""
+
+
+def stock_outs(inventory: DataFrame, rental: DataFrame, as_of: str = "2021-01-01 00:00:00") -> DataFrame:
+    """How often and how long all copies of a film were out at once in a store, up to ``as_of``.
+
+    A rental without a return ends at the copy's next rental or at ``as_of``.  Rentals of one copy that overlap
+    or touch are joined into one absence; the running number of absences tells when no copy is left.
+    """
+    epoch = timestamp_literal("1970-01-01 00:00:00")
+    end = elapsed("MICROSECOND", epoch, timestamp_literal(as_of))
+    turns = Window.partitionBy("inventory_id").orderBy("from")
+    # Rentals of one copy at one time all end before the next later one.
+    later = F.min("from").over(
+        Window.partitionBy("inventory_id").orderBy(F.desc("from")).rangeBetween(Window.unboundedPreceding, -1))
+    spans = (
+        rental.select("inventory_id", elapsed("MICROSECOND", epoch, "rental_date").alias("from"), elapsed("MICROSECOND", epoch, "return_date").alias("to"))
+        .withColumn("to", F.least(F.coalesce("to", later, end), end)).where(F.col("to") > F.col("from"))
+    )
+    reached = F.max("to").over(turns.rowsBetween(Window.unboundedPreceding, -1))
+    absences = (
+        spans.withColumn("new", (F.coalesce(F.col("from") > reached, F.lit(True))).cast("int"))
+        .withColumn("number", F.sum("new").over(turns.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("inventory_id", "number").agg(F.min("from").alias("from"), F.max("to").alias("to"))
+    )
+    films = ["store_id", "film_id"]
+    copies = inventory.select("inventory_id", *films)
+    owned = copies.groupBy(*films).agg(F.count(F.lit(1)).alias("copies"))
+    changes = absences.join(copies, "inventory_id").select(*films, F.inline(F.array(
+        F.struct(F.col("from").alias("at"), F.lit(1).cast("long").alias("change")),
+        F.struct(F.col("to").alias("at"), F.lit(-1).cast("long").alias("change")))))
+    missing = running_totals(changes, films, "at", ["change"], F.expr("at div 86400000000")).join(owned, films)
+    order = Window.partitionBy(*films).orderBy("at")
+    none_left = F.col("change") == F.col("copies")
+    gone = (
+        missing.select(*films, "at", none_left.alias("none_left"), F.lag(none_left, 1, False).over(order).alias("before"),
+                       F.lead("at").over(order).alias("until"))
+        .where("none_left").groupBy(*films)
+        .agg(F.count_if(~F.col("before")).alias("stock_outs"), (F.sum(F.col("until") - F.col("at")) / F.lit(3_600_000_000)).alias("hours_out"))
+    )
+    return owned.join(gone, films, "left").select(
+        *films, "copies", F.coalesce("stock_outs", F.lit(0)).alias("stock_outs"), F.coalesce("hours_out", F.lit(0.0)).alias("hours_out"))
+
+
+def films_stock_outs(spark, base):
+    return stock_outs(_t(spark, base, "inventory"), _t(spark, base, "rental"))
+
+
+STOCK_OUTS_SQL = """
+WITH n AS (SELECT a.inventory_id, a.rental_date AS f, least(coalesce(a.return_date,
+             (SELECT min(b.rental_date) FROM rental b WHERE b.inventory_id = a.inventory_id AND b.rental_date > a.rental_date),
+             TIMESTAMP '2021-01-01'), TIMESTAMP '2021-01-01') AS t FROM rental a),
+x AS (SELECT i.store_id, i.film_id, i.inventory_id, n.f, n.t FROM n JOIN inventory i ON n.inventory_id = i.inventory_id WHERE n.t > n.f),
+c AS (SELECT store_id, film_id, count(*) AS copies FROM inventory GROUP BY 1, 2),
+m AS (SELECT store_id, film_id, f AS ts FROM x UNION SELECT store_id, film_id, t FROM x),
+o AS (SELECT m.store_id, m.film_id, m.ts, count(DISTINCT x.inventory_id) AS missing
+      FROM m LEFT JOIN x ON x.store_id = m.store_id AND x.film_id = m.film_id AND x.f <= m.ts AND m.ts < x.t GROUP BY 1, 2, 3),
+g AS (SELECT o.*, (missing = copies) AS gone, lead(ts) OVER w AS until, lag((missing = copies), 1, false) OVER w AS before
+      FROM o JOIN c ON o.store_id = c.store_id AND o.film_id = c.film_id WINDOW w AS (PARTITION BY o.store_id, o.film_id ORDER BY ts))
+SELECT c.store_id, c.film_id, c.copies, count(*) FILTER (WHERE gone AND NOT before) AS stock_outs,
+       coalesce(sum(epoch(until - ts) / 3600) FILTER (WHERE gone), 0) AS hours_out
+FROM c LEFT JOIN g ON g.store_id = c.store_id AND g.film_id = c.film_id GROUP BY 1, 2, 3
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import elapsed, money_ratio, percent_of, same_text_ci
+from tablewright.operators import running_totals
 from tablewright.session import fresh_dir
 from tablewright.sources import read_table
 
@@ -473,3 +474,98 @@ SELECT departure_airport, arrival_airport, count(*) AS landed, avg(left_late) AS
        avg(came_late) AS mean_arrival_delay, count(*) FILTER (WHERE came_late < 15) * 100.0 / count(*) AS on_time_percent
 FROM d GROUP BY 1, 2
 """
+
+
+def in_air(flights: DataFrame) -> DataFrame:
+    """The most flights from each airport that were in the air at once on each day, and when that was first so.
+
+    A flight is in the air from its actual departure up to, but not at, its actual
+    arrival.  Departures add one and landings take one away; the running total of these changes is the number in the
+    air.  A flight over midnight also marks the start of each further day, with no change, so that
+    the day is counted even if nothing else happens on it.
+    """
+    flown = flights.where("actual_arrival > actual_departure").select("departure_airport", "actual_departure", "actual_arrival")
+    left, landed = F.to_date("actual_departure"), F.to_date(F.col("actual_arrival") - F.expr("INTERVAL '0.000001' SECOND"))
+    midnights = F.transform(
+        F.when(landed > left, F.sequence(F.date_add(left, 1), landed)).otherwise(F.array().cast("array<date>")),
+        lambda day: F.struct(day.cast("timestamp_ntz").alias("at"), F.lit(0).cast("long").alias("change")))
+    ends = F.array(*(F.struct(F.col(c).alias("at"), F.lit(n).cast("long").alias("change"))
+                     for c, n in (("actual_departure", 1), ("actual_arrival", -1))))
+    changes = flown.select("departure_airport", F.inline(F.concat(ends, midnights)))
+    totals = running_totals(changes, ["departure_airport"], "at", ["change"], F.to_date("at"))
+    return (
+        totals.where("change > 0").groupBy("departure_airport", F.to_date("at").alias("day"))
+        .agg(F.max("change").alias("peak"), F.min_by("at", F.struct(-F.col("change"), "at")).alias("peak_at"))
+    )
+
+
+def flights_in_air(spark, base):
+    return in_air(_t(spark, base, "flights"))
+
+
+IN_AIR_SQL = """
+WITH f AS (SELECT departure_airport, actual_departure AS d, actual_arrival AS a FROM flights WHERE actual_arrival > actual_departure),
+days AS (SELECT DISTINCT departure_airport, CAST(unnest(generate_series(date_trunc('day', d), a - INTERVAL 1 MICROSECOND,
+                INTERVAL 1 DAY)) AS TIMESTAMP) AS m FROM f),
+moments AS (SELECT departure_airport, m AS t FROM days UNION SELECT departure_airport, d FROM f),
+n AS (SELECT m.departure_airport, m.t, count(*) AS n FROM moments m JOIN f
+      ON f.departure_airport = m.departure_airport AND f.d <= m.t AND m.t < f.a GROUP BY 1, 2)
+SELECT departure_airport, CAST(t AS DATE) AS day, n AS peak, t AS peak_at FROM n
+QUALIFY row_number() OVER (PARTITION BY departure_airport, CAST(t AS DATE) ORDER BY n DESC, t) = 1
+"""
+
+
+def connections(flights: DataFrame, max_legs: int = 3, min_change: int = 45) -> DataFrame:
+    """Earliest arrival from every airport at every other on each day, with up to ``max_legs`` flights.
+
+    The first flight leaves on ``travel_day``, each further one at least
+    ``min_change`` minutes after the arrival before it, and the last arrives before the next day ends.
+
+    Journeys grow by one flight at a time.  After each step only the earliest arrival at each airport is kept: whoever
+    arrives later with as many flights can catch nothing more.  So journeys never number more than pairs of airports on a day.
+    """
+    day = F.to_date("scheduled_departure")
+    legs = flights.where((F.col("scheduled_arrival") > F.col("scheduled_departure")) & (F.coalesce("status", F.lit("")) != "Cancelled"))
+    legs = legs.select(
+        F.col("departure_airport").alias("at"), day.alias("on"), F.col("scheduled_departure").alias("leaves_at"),
+        F.col("arrival_airport").alias("destination"), F.col("scheduled_arrival").alias("arrives_at"), "flight_id")
+    in_time = F.col("arrives_at") < F.date_add("travel_day", 2).cast("timestamp_ntz")
+    places = ["origin", "travel_day", "destination"]
+
+    def earliest(journeys: DataFrame) -> DataFrame:
+        found = journeys.where(in_time & (F.col("destination") != F.col("origin"))).groupBy(*places).agg(
+            F.min(F.struct("arrives_at", "legs", "flight_ids")).alias("best"))
+        return found.select(*places, "best.*")
+
+    reached = earliest(legs.select(F.col("at").alias("origin"), F.col("on").alias("travel_day"), "destination", "arrives_at",
+                                   F.lit(1).alias("legs"), F.array("flight_id").alias("flight_ids")))
+    found = reached
+    for number in range(2, max_legs + 1):
+        # The next flight leaves on the day of arrival or, at the latest, on the day after the first one.
+        ready = F.col("arrives_at") + F.make_dt_interval(mins=F.lit(min_change))
+        waiting = reached.select("origin", "travel_day", F.col("destination").alias("at"), ready.alias("ready_at"), "flight_ids",
+                                 F.explode(F.array("travel_day", F.date_add("travel_day", 1))).alias("on"))
+        onward = waiting.where(F.col("on") >= F.to_date("ready_at")).join(legs, ["at", "on"]).where("leaves_at >= ready_at")
+        reached = earliest(onward.select("origin", "travel_day", "destination", "arrives_at", F.lit(number).alias("legs"),
+                                         F.concat("flight_ids", F.array("flight_id")).alias("flight_ids")))
+        found = found.unionByName(reached)
+    return earliest(found)
+
+
+def flights_connections(spark, base):
+    return connections(_t(spark, base, "flights"))
+
+
+# All columns but flight_ids: several journeys can be equally good.
+EARLIEST_ARRIVALS_SQL = """
+WITH f AS (SELECT departure_airport AS o, arrival_airport AS d, scheduled_departure AS l, scheduled_arrival AS a
+           FROM flights WHERE status <> 'Cancelled' AND scheduled_arrival > scheduled_departure AND arrival_airport <> departure_airport),
+one AS (SELECT o, CAST(l AS DATE) AS day, d, a, 1 AS legs FROM f),
+two AS (SELECT DISTINCT one.o, day, f.d, f.a, 2 AS legs FROM one JOIN f
+        ON f.o = one.d AND f.d <> one.o AND f.l >= one.a + INTERVAL 45 MINUTE AND f.a < day + INTERVAL 2 DAY),
+three AS (SELECT two.o, day, f.d, f.a, 3 AS legs FROM two JOIN f
+          ON f.o = two.d AND f.d <> two.o AND f.l >= two.a + INTERVAL 45 MINUTE AND f.a < day + INTERVAL 2 DAY)
+SELECT o AS origin, day AS travel_day, d AS destination, a AS arrives_at, legs
+FROM (FROM one UNION ALL FROM two UNION ALL FROM three) WHERE a < day + INTERVAL 2 DAY
+QUALIFY row_number() OVER (PARTITION BY o, day, d ORDER BY a, legs) = 1
+"""

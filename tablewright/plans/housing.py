@@ -8,6 +8,7 @@ the order in which each step's input depends on the previous one.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tablewright.operators import (
     interpolated_quantiles,
     lower_median,
     number_within_group,
+    running_totals,
     write_range_clustered,
 )
 from tablewright.operators.layout import default_files
@@ -512,6 +514,132 @@ SELECT unique_id, parcel_id, sold_on, previous_id, CAST(sold_on - earlier AS INT
 FROM p WHERE previous_id IS NOT NULL
 """
 
+
+def comparable_sales(sales: DataFrame, days: int = 90, share: int = 10) -> DataFrame:
+    """Each dated sale with the number and the mean price of similar sales around it.
+
+    Similar are sales of other parcels in the same tax district, at most ``days`` earlier or later, whose total
+    value differs from this sale's by at most one part in ``share`` of it.
+
+    No two sales are ever paired.  Days are joined into blocks of 1, 2, 4 and so on, of which a few make up
+    any period.  In each block, running totals by value tell how many sales there are up to either end of
+    the wanted values, and their prices; the difference is the answer.  Sales of the same parcel are
+    counted in the same way and taken off.
+    """
+    dated = drop_duplicates(standardize_date(sales), CLEANED_KEYS).where("sale_date_converted is not null")
+    once = dated.where("tax_district is not null and total_value is not null").select(
+        "unique_id", PRICE, F.col("sale_date_converted").alias("sold_on"), F.unix_date("sale_date_converted").alias("day"),
+        F.col("total_value").alias("value"),
+        F.array(F.struct("tax_district", F.lit("").alias("parcel_id"), F.lit(1).alias("sign")),
+                F.struct("tax_district", "parcel_id", F.lit(-1).alias("sign"))).alias("groups"))
+    # Written once: the sales are read three times below.
+    folder = fresh_dir(sales.sparkSession, "comparable_sales")
+    once.write.mode("append").parquet(folder)
+    once = sales.sparkSession.read.schema(once.schema).parquet(folder)
+    top = (2 * days + 1).bit_length()
+    block = ["tax_district", "parcel_id", "sign", "level", "block"]
+    priced = once.where(F.col(PRICE).isNotNull()).select("day", "value", PRICE, F.inline("groups"))
+    known = priced.select("*", F.posexplode(F.array(*(F.shiftright("day", n) for n in range(top)))).alias("level", "block")).select(
+        *block, "value", F.lit(1).cast("long").alias("count"), F.col(PRICE).cast("decimal(28,2)").alias("total"))
+
+    def ends(level: int) -> list[Column]:
+        """The blocks that a period takes at a level: the first if it is odd, and the one before the end if the end is odd."""
+        first = F.shiftright(F.col("day") - days + (1 << level) - 1, level)
+        end = F.shiftright(F.col("day") + days + 1, level)
+        odd = [(first, first % 2 != 0), (end - 1, end % 2 != 0)]
+        return [F.when((first < end) & taken, F.struct(F.lit(level).alias("level"), at.alias("block"))) for at, taken in odd]
+
+    margin = F.expr(f"abs(value) div {share}")
+    bounds = F.array(F.struct((F.col("value") + margin).alias("value"), F.lit(1).alias("side")),
+                     F.struct((F.col("value") - margin - 1).alias("value"), F.lit(-1).alias("side")))
+    asked = (
+        once.select("unique_id", "groups", F.explode(bounds).alias("bound"),
+                    F.array_compact(F.array(*(e for n in range(top) for e in ends(n)))).alias("blocks"))
+        .select("unique_id", "bound", "blocks", F.inline("groups"))
+        .select("unique_id", "bound.*", "tax_district", "parcel_id", "sign", F.inline("blocks"))
+    )
+    # Bounds join the totals as moments of their own, without a sale.
+    nothing = asked.select(*block, "value", F.lit(0).cast("long").alias("count"), F.lit(0).cast("decimal(28,2)").alias("total"))
+    totals = running_totals(known.unionByName(nothing), block, "value", ["count", "total"], F.expr("value div 65536"))
+    weight = F.col("sign") * F.col("side")
+    found = (
+        asked.join(totals, [*block, "value"]).groupBy("unique_id")
+        .agg(F.sum(weight * F.col("count")).alias("comparables"), F.sum(weight * F.col("total")).alias("total"))
+    )
+    mean = F.try_divide(F.col("total").cast("double"), F.col("comparables").cast("double"))
+    return once.join(found, "unique_id", "left").select(
+        "unique_id", "sold_on", PRICE, "comparables", mean.alias("mean_price"),
+        F.try_divide(F.col(PRICE).cast("double"), mean).alias("price_ratio"))
+
+
+def housing_comparable_sales(spark: SparkSession, base: str) -> DataFrame:
+    return comparable_sales(_sales(spark, base))
+
+
+COMPARABLE_SALES_SQL = f"""
+WITH s AS (SELECT *, {_DATE_SQL} AS sold_on FROM housing_sales
+           QUALIFY row_number() OVER (PARTITION BY parcel_id, property_address, sale_price, sold_on, legal_reference
+                                      ORDER BY unique_id) = 1),
+a AS (SELECT * FROM s WHERE sold_on IS NOT NULL AND tax_district IS NOT NULL AND total_value IS NOT NULL),
+m AS (SELECT a.unique_id, count(*) AS n, CAST(sum(b.sale_price) AS DOUBLE) / count(*) AS mean
+      FROM a JOIN a b ON a.tax_district = b.tax_district AND a.parcel_id <> b.parcel_id AND b.sale_price IS NOT NULL
+       AND abs(a.sold_on - b.sold_on) <= 90 AND abs(a.total_value - b.total_value) * 10 <= a.total_value GROUP BY 1)
+SELECT a.unique_id, a.sold_on, a.sale_price, coalesce(m.n, 0) AS comparables, m.mean AS mean_price,
+       CAST(a.sale_price AS DOUBLE) / NULLIF(m.mean, 0) AS price_ratio
+FROM a LEFT JOIN m ON a.unique_id = m.unique_id
+"""
+
+
+def price_levels(pairs: list[tuple[int, int, int, float]]) -> dict[int, float | None]:
+    """Price levels of months that fit pairs of sales best, by least squares.
+
+    ``pairs`` lists earlier month, later month, number of pairs and the sum of their log price ratios.  The
+    first month has level 0; months that no chain of pairs links to it have none.
+    """
+    months = sorted({m for pair in pairs for m in pair[:2]})
+    if not months:
+        return {}
+    linked, size = {months[0]}, 0
+    while size < len(linked):
+        size = len(linked)
+        linked |= {m for pair in pairs if linked & set(pair[:2]) for m in pair[:2]}
+    place = {m: n for n, m in enumerate(m for m in months if m in linked)}
+    weights, changes = np.zeros((size, size)), np.zeros(size)
+    for earlier, later, count, change in pairs:
+        if earlier in linked:
+            a, b = place[earlier], place[later]
+            weights[[a, b], [a, b]] += count
+            weights[[a, b], [b, a]] -= count
+            changes[[a, b]] += -change, change
+    levels = np.append(0.0, np.linalg.solve(weights[1:, 1:], changes[1:]))
+    return {m: float(levels[place[m]]) if m in linked else None for m in months}
+
+
+def price_index(sales: DataFrame) -> DataFrame:
+    """Monthly price index from successive sales of the same parcels; the first month has 100.
+
+    Each pair of sales says how much prices rose between two months.  The index fits all pairs as well as can be, so
+    it does not move because other kinds of parcels are sold.  Pairs are summed up by their two months, so what is solved
+    for grows with the calendar and not with the sales.
+    """
+    dated = standardize_date(sales).where(F.col("sale_date_converted").isNotNull() & (F.col(PRICE) > 0))
+    once = dated.groupBy(*CLEANED_KEYS).agg(F.min("unique_id").alias("unique_id"))
+    month = F.year("sale_date_converted") * 12 + F.month("sale_date_converted") - 1
+    order = Window.partitionBy("parcel_id").orderBy("sale_date_converted", "unique_id")
+    sold = once.select(month.alias("later"), F.log(F.col(PRICE).cast("double")).alias("price"),
+                       F.lag(month).over(order).alias("earlier"), F.lag(F.log(F.col(PRICE).cast("double"))).over(order).alias("paid"))
+    sums = sold.where("earlier <> later").groupBy("earlier", "later").agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum(F.col("price") - F.col("paid")).alias("change"))
+    found = [tuple(r) for r in sums.orderBy("earlier", "later").collect()]
+    rows = [(f"{m // 12:04d}-{m % 12 + 1:02d}", sum(n for a, b, n, _ in found if m in (a, b)), None if level is None else float(100 * np.exp(level)))
+            for m, level in price_levels(found).items()]
+    return sales.sparkSession.createDataFrame(rows, "sale_month string, pairs long, price_index double")
+
+
+def housing_price_index(spark: SparkSession, base: str) -> DataFrame:
+    return price_index(_sales(spark, base))
+
+
 # ---------------------------------------------------------------- layout
 
 

@@ -14,6 +14,7 @@ DATED = [
     "films_customer_daily_average", "films_customers_paid_on", "films_rentals_on_day",
     "films_payment_band_count", "films_average_daily_revenue", "films_first_payment_on",
     "films_consecutive_rental_gap", "films_daily_revenue_stream", "flights_monthly_sales",
+    "flights_in_air", "films_stock_outs", "films_payment_before_rental", "housing_comparable_sales", "covid_waves",
     "flights_average_duration", "housing_standardize_date", "housing_clean",
 ]
 
