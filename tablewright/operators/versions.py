@@ -13,19 +13,24 @@ then rewrites only the partitions it names, and a reader takes, for each
 partition, the newest version that wrote it.  Several tables committed
 together share one log file, so readers never see one updated without the
 others.
+
+A large table that many small batches change is kept as a list of changes: each commit
+adds its own rows as one more part, readers combine the parts, and every ``MERGE_AFTER``
+commits all of them are merged into one.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 LOG = "_log"
+MERGE_AFTER = 16
 LOG_SCHEMA = "version long, tbl string, part string, path string, tag long, writer string"
 
 
@@ -35,13 +40,13 @@ def _log_path(root: str) -> str:
 
 def commit_version(tables: DataFrame | dict[str, DataFrame], root: str, tag: int | None = None,
                    writer: str | None = None,
-                   partitions: dict[str, tuple[str, Sequence[str]]] | None = None) -> str:
+                   partitions: dict[str, tuple[str | None, Sequence[str]]] | None = None) -> str:
     """Write ``tables`` as the new current version of the table set at ``root``.
 
     ``tables`` is one DataFrame or several named ones.  ``partitions`` maps a
     table name to (column, values): that table holds exactly the partitions
     ``values`` of ``column``, is written partitioned by it, and replaces only
-    those partitions.  ``tag`` is an optional sequence number of the
+    those partitions.  Without a column, all its rows are the one partition that ``values`` names.  ``tag`` is an optional sequence number of the
     ``writer`` (a stream's batch id and the stream's checkpoint).
     """
     named = tables if isinstance(tables, dict) else {"": tables}
@@ -52,13 +57,13 @@ def commit_version(tables: DataFrame | dict[str, DataFrame], root: str, tag: int
     entries = []
     for name, df in named.items():
         where = f"{path}/{name}" if name else path
-        if name in partitions:
-            column, values = partitions[name]
+        column, values = partitions.get(name, (None, [None]))
+        if column is not None:
             df.write.mode("errorifexists").partitionBy(column).parquet(where)
             entries += [(stamp, name, str(v), f"{where}/{column}={v}", tag, writer) for v in values]
         else:
             df.write.mode("errorifexists").parquet(where)
-            entries.append((stamp, name, None, where, tag, writer))
+            entries.append((stamp, name, values[0], where, tag, writer))
     spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(root))
     return path
 
@@ -118,3 +123,27 @@ def last_tag(spark: SparkSession, root: str, writer: str | None = None) -> int |
     if writer is not None:
         log = log.where(F.col("writer") == writer)
     return log.agg(F.max("tag")).first()[0]
+
+
+def _commits(spark: SparkSession, root: str) -> int:
+    log = committed(spark, root)
+    return 0 if log is None else log.select("version").distinct().count()
+
+
+def read_changes(spark: SparkSession, root: str, schema, name: str) -> DataFrame | None:
+    """All rows committed to the list of changes ``name`` and not merged away; None if there are none."""
+    done = _commits(spark, root)
+    return read_current(spark, root, schema, f"{name}-{(done - 1) // MERGE_AFTER}") if done else None
+
+
+def changes(rows: DataFrame, root: str, schema, name: str, merge: Callable[[DataFrame], DataFrame]) -> tuple[dict, dict]:
+    """The tables and partitions with which ``commit_version`` adds ``rows`` to the list of changes ``name``.
+
+    When it is time, the earlier rows are read as well and ``merge`` makes one of them all.  Every commit
+    below ``root`` must then add to the list.
+    """
+    done = _commits(rows.sparkSession, root)
+    if done and done % MERGE_AFTER == 0:
+        rows = merge(read_changes(rows.sparkSession, root, schema, name).unionByName(rows))
+    table = f"{name}-{done // MERGE_AFTER}"
+    return {table: rows}, {table: (None, [str(done)])}

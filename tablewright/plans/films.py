@@ -1074,13 +1074,18 @@ FROM o LEFT JOIN film_customer c ON o.customer_id = c.customer_id WHERE o.due_at
 """
 
 
+#: Films of one customer that are paired with each other at once, about.
+FILM_BLOCK = 500
+
+
 def rented_together(rental: DataFrame, inventory: DataFrame, top: int = 5, at_least: int = 2) -> DataFrame:
     """For each film the ``top`` others that most customers rented as well, by ``at_least`` customers or more.
 
     Two films that ``at_least`` customers share are also shared by one who is
     not among the ``at_least - 1`` with the most films.  Those few, such as a
     house account that has rented everything, therefore give no pairs of their
-    own; they are only looked up for the pairs that the others give.
+    own; they are only looked up for the pairs that the others give.  The films of any
+    other busy customer are cut into blocks, and each pair of blocks is worked out by itself.
     """
     rented = (
         rental.select("customer_id", "inventory_id").distinct()
@@ -1092,8 +1097,13 @@ def rented_together(rental: DataFrame, inventory: DataFrame, top: int = 5, at_le
         .orderBy(F.desc("films"), "customer_id").limit(at_least - 1).select("customer_id")
     )
     others = rented.join(busiest, "customer_id", "left_anti")
+    blocks = others.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / FILM_BLOCK).cast("int").alias("blocks"))
+    cut = others.join(blocks, "customer_id").withColumn("own", F.pmod(F.hash("film_id"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = (
-        others.withColumnRenamed("film_id", "a").join(others.withColumnRenamed("film_id", "b"), "customer_id")
+        cut.select("customer_id", F.col("own").alias("left"), F.col("other").alias("right"), F.col("film_id").alias("a"))
+        .join(cut.select("customer_id", F.col("other").alias("left"), F.col("own").alias("right"), F.col("film_id").alias("b")),
+              ["customer_id", "left", "right"])
         .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
     )
     busy = rented.join(busiest, "customer_id", "left_semi").groupBy("film_id").agg(F.collect_set("customer_id").alias("by"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import parse_count
 from tablewright.operators import latest_per_key
-from tablewright.operators.versions import commit_version, current_parts, last_tag, read_current
+from tablewright.operators.versions import changes, commit_version, current_parts, last_tag, read_changes, read_current
 from tablewright.session import fresh_dir
 from tablewright.sources import read_stream, read_table
 
@@ -53,19 +53,9 @@ def _month(c: str):
     return F.coalesce(F.date_format(c, "yyyy-MM"), F.lit("unknown"))
 
 
-# Payments are kept in this many buckets.
-BUCKETS = 64
-BUCKET = "__bucket"
-
-
-def _bucket():
-    """Partition label of a payment."""
-    return F.pmod(F.xxhash64("payment_id"), F.lit(BUCKETS)).cast("string")
-
-
-def _labels(df: DataFrame, column: str = MONTH) -> list[str]:
-    """The distinct partition labels in ``df``: months of the data's time span, or buckets."""
-    return sorted(r[0] for r in df.select(column).distinct().collect())
+def _labels(df: DataFrame) -> list[str]:
+    """The months in ``df``, of which its time span has few."""
+    return sorted(r[0] for r in df.select(MONTH).distinct().collect())
 
 
 def _fresh_batch(spark: SparkSession, root: str, batch_id: int, stream: str) -> bool:
@@ -210,10 +200,16 @@ QUARANTINE_COLUMNS = PAYMENT_COLUMNS + ", reason string"
 
 
 def classify_payments(batch: DataFrame, customers: DataFrame, rentals: DataFrame) -> DataFrame:
-    """Payments with ``reason``: 'unknown_customer', 'unknown_rental' or null for a good row."""
-    known_c = customers.select("customer_id").distinct().withColumn("__c", F.lit(True))
-    known_r = rentals.select("rental_id").distinct().withColumn("__r", F.lit(True))
-    j = batch.join(known_c, "customer_id", "left").join(known_r, "rental_id", "left")
+    """Payments with ``reason``: 'unknown_customer', 'unknown_rental' or null for a good row.
+
+    Only the ids asked for are looked up, so a small batch moves neither table.
+    """
+    def known(table: DataFrame, key: str, mark: str) -> DataFrame:
+        asked = batch.select(key).distinct()
+        return table.select(key).join(asked, key, "left_semi").distinct().withColumn(mark, F.lit(True))
+
+    j = batch.join(known(customers, "customer_id", "__c"), "customer_id", "left")
+    j = j.join(known(rentals, "rental_id", "__r"), "rental_id", "left")
     reason = (
         F.when(F.col("__c").isNull(), F.lit("unknown_customer"))
         .when(F.col("rental_id").isNotNull() & F.col("__r").isNull(), F.lit("unknown_rental"))
@@ -222,46 +218,53 @@ def classify_payments(batch: DataFrame, customers: DataFrame, rentals: DataFrame
     return j.select(*cols, reason.alias("reason"))
 
 
+def _good(checked: DataFrame) -> DataFrame:
+    return latest_per_key(checked.where(F.col("reason").isNull()).drop("reason"), ["payment_id"], "last_update")
+
+
+def _bad(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull()).distinct()
+
+
+def _checked(spark: SparkSession, root: str) -> DataFrame:
+    found = read_changes(spark, root, QUARANTINE_COLUMNS, "checked")
+    return found if found is not None else spark.createDataFrame([], QUARANTINE_COLUMNS)
+
+
+def loaded_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The clean payments loaded into ``root``: the latest row of each payment id."""
+    return _good(_checked(spark, root))
+
+
+def quarantined_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The payments refused by loads into ``root``, each once, with the reason."""
+    return _bad(_checked(spark, root))
+
+
 def load_payments(spark: SparkSession, source_base: str, root: str, files_per_batch: int | None = None,
                   checkpoint: str | None = None) -> DataFrame:
     """Load raw payments into a clean table of one row per payment id, quarantining bad rows.
 
-    Among rows sharing a payment id the latest ``last_update`` wins.  Both
-    tables are kept in buckets of the payment id, which never changes, so a
-    correction finds the row it replaces whatever else it changes.  A batch
-    rewrites only the buckets it touches, and the clean table and the
-    quarantine are committed together, so a replayed batch or a rerun over the
-    same input changes nothing.  Returns the final clean table.
+    A batch only adds its own checked rows.  Readers take, among rows sharing a payment id, the one with the latest
+    ``last_update``, so a correction replaces a row wherever that lies, and a replayed batch or a rerun over the
+    same input changes nothing.  From time to time a batch merges all rows so far.  Good and bad
+    rows are committed together.  Returns the final clean table.
     """
     checkpoint = checkpoint or f"{root}/_checkpoint"
     customers = read_table(spark, source_base, "film_customer")
     rentals = read_table(spark, source_base, "rental")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if not _fresh_batch(spark, root, batch_id, checkpoint):
-            return
-        # Written once: the joins do not run again for the labels and the two tables.
-        folder = f"{root}/checked/{batch_id}-{uuid.uuid4().hex[:8]}"
-        classify_payments(batch, customers, rentals).write.parquet(folder)
-        checked = spark.read.schema(QUARANTINE_COLUMNS).parquet(folder).withColumn(BUCKET, _bucket())
-        tables, parts = {}, {}
-        for name, columns, rows in (
-            ("payments", PAYMENT_COLUMNS, checked.where(F.col("reason").isNull()).drop("reason")),
-            ("quarantine", QUARANTINE_COLUMNS, checked.where(F.col("reason").isNotNull())),
-        ):
-            buckets = _labels(rows, BUCKET)
-            if buckets:
-                earlier = read_current(spark, root, columns, name=name, parts=buckets)
-                both = rows if earlier is None else earlier.withColumn(BUCKET, _bucket()).unionByName(rows)
-                tables[name] = latest_per_key(both, ["payment_id"], "last_update") if name == "payments" else both.distinct()
-                parts[name] = (BUCKET, buckets)
-        if tables:
+    def merged(checked: DataFrame) -> DataFrame:
+        return _good(checked).withColumn("reason", F.lit(None).cast("string")).unionByName(_bad(checked))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if _fresh_batch(spark, root, batch_id, checkpoint):
+            rows = classify_payments(batch, customers, rentals)
+            tables, parts = changes(rows, root, QUARANTINE_COLUMNS, "checked", merged)
             commit_version(tables, root, tag=batch_id, writer=checkpoint, partitions=parts)
 
-    stream = read_stream(spark, source_base, "payment", files_per_batch)
-    _run(stream, checkpoint, merge)
-    out = read_current(spark, root, PAYMENT_COLUMNS, name="payments")
-    return out if out is not None else spark.createDataFrame([], PAYMENT_COLUMNS)
+    _run(read_stream(spark, source_base, "payment", files_per_batch), checkpoint, add)
+    return loaded_payments(spark, root)
 
 
 def films_payment_load(spark: SparkSession, base: str) -> DataFrame:
@@ -272,14 +275,6 @@ def films_payment_load(spark: SparkSession, base: str) -> DataFrame:
 
 REVENUE_COLUMNS = "store_id int, day date, revenue decimal(28,2), payments bigint"
 COUNTED_COLUMNS = "payment_id bigint, rental_id bigint, amount decimal(18,2), payment_date timestamp_ntz"
-# Counted payment ids are kept in ranges of this width.
-ID_RANGE = 10_000_000
-RANGE = "__range"
-
-
-def _id_range():
-    """Partition label of a counted payment id; new payments have ids near each other."""
-    return F.coalesce(F.floor(F.col("payment_id") / ID_RANGE).cast("string"), F.lit("none"))
 
 
 def store_revenue(payments: DataFrame, rentals: DataFrame, copies: DataFrame) -> DataFrame:
@@ -305,39 +300,40 @@ def daily_revenue_stream(spark: SparkSession, source_base: str, root: str, files
                          checkpoint: str | None = None) -> DataFrame:
     """Revenue and payment count per store and payment day, from a payment stream.
 
-    The ids of counted payments are kept as a table in ranges of the id; a
-    batch reads and rewrites only the ranges that its own ids fall in, however
-    late they arrive, and nothing is held in streaming state.  Payments not
-    counted before are added to the days they belong to.  Ids and revenue are
+    Payments not counted before are added to the days they belong to, however late they arrive.  The ids of counted
+    payments are kept sorted in one table, to which a batch adds its own; of the
+    others it reads only those between its lowest and highest id.  Nothing is held in streaming state.  Ids and revenue are
     committed together, so a restart neither loses nor double counts.
     """
     checkpoint = checkpoint or f"{root}/_checkpoint"
     rentals = read_table(spark, source_base, "rental")
     copies = read_table(spark, source_base, "inventory")
+    columns = [c.split()[0] for c in COUNTED_COLUMNS.split(", ")]
+
+    def by_id(ids: DataFrame) -> DataFrame:
+        return ids.repartitionByRange("payment_id").sortWithinPartitions("payment_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not _fresh_batch(spark, root, batch_id, checkpoint):
             return
-        ranges = _labels(batch.select(_id_range().alias(RANGE)), RANGE)
-        if not ranges:
-            return
-        arrived = batch.select(*(c.split()[0] for c in COUNTED_COLUMNS.split(", "))).dropDuplicates(["payment_id"])
-        counted = read_current(spark, root, "payment_id bigint", name="counted", parts=ranges)
+        arrived = batch.select(*columns).dropDuplicates(["payment_id"])
+        counted = read_changes(spark, root, "payment_id bigint", "counted")
         if counted is not None:
+            low, high = batch.agg(F.min("payment_id"), F.max("payment_id")).first()
+            near = F.col("payment_id").isNull() | F.col("payment_id").between(low, high)
+            counted = counted.where(near)
             arrived = arrived.join(counted, arrived["payment_id"].eqNullSafe(counted["payment_id"]), "left_anti")
         # Written once: ids and revenue come from the same rows.
         folder = f"{root}/arrived/{batch_id}-{uuid.uuid4().hex[:8]}"
         arrived.write.parquet(folder)
         fresh = spark.read.schema(COUNTED_COLUMNS).parquet(folder)
-        ids = fresh.select("payment_id")
-        ids = (ids if counted is None else counted.unionByName(ids)).withColumn(RANGE, _id_range())
         revenue = store_revenue(fresh, rentals, copies)
         earlier = read_current(spark, root, REVENUE_COLUMNS, name="revenue")
         if earlier is not None:
             revenue = earlier.unionByName(revenue).groupBy("store_id", "day").agg(
                 F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("payments").alias("payments"))
-        commit_version({"revenue": revenue, "counted": ids}, root, tag=batch_id, writer=checkpoint,
-                       partitions={"counted": (RANGE, ranges)})
+        ids, parts = changes(by_id(fresh.select("payment_id")), root, "payment_id bigint", "counted", by_id)
+        commit_version({"revenue": revenue} | ids, root, tag=batch_id, writer=checkpoint, partitions=parts)
 
     _run(read_stream(spark, source_base, "payment", files_per_batch), checkpoint, merge)
     out = read_current(spark, root, REVENUE_COLUMNS, name="revenue")

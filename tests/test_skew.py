@@ -17,6 +17,9 @@ import textwrap
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+
+from tablewright.plans import films
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -87,3 +90,13 @@ def test_hot_group_of_copies_is_spread(data_dir, case):
     # group before the shuffle, numbering range-sorts them over several tasks:
     # no task reads even a third of the hot group.
     assert max(reads) < copies / 3, (max(reads), copies, total)
+
+
+def test_films_of_busy_customers_are_paired_in_blocks(spark, data_dir, monkeypatch):
+    """Two accounts that rented everything: the pairs of the second one are made in many small groups."""
+    monkeypatch.setattr(films, "FILM_BLOCK", 20)
+    inventory = spark.range(300).select(F.col("id").alias("inventory_id"), F.col("id").alias("film_id"))
+    rental = spark.range(900).select((F.col("id") % 300).alias("inventory_id"), (F.floor(F.col("id") / 300)).alias("customer_id"))
+    got = films.rented_together(rental, inventory)
+    assert got.count() == 1500 and {r.customers for r in got.collect()} == {3}
+    assert {r.other_film_id for r in got.where("film_id = 200").collect()} == {0, 1, 2, 3, 4}

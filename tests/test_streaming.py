@@ -8,10 +8,12 @@ import tempfile
 import time
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tablewright.operators.versions import committed, read_current
+from tablewright.operators import versions
+from tablewright.operators.versions import committed
 from tablewright.streaming import jobs
 from tests.compare import assert_same, duck
 
@@ -113,7 +115,9 @@ def _add_bad_payments(base: str, files: list[str]) -> None:
     files.append(path)
 
 
-def test_payment_load_restart_and_rerun(spark, small):
+@pytest.mark.parametrize("merge_after", [2, 100])
+def test_payment_load_restart_and_rerun(spark, small, monkeypatch, merge_after):
+    monkeypatch.setattr(versions, "MERGE_AFTER", merge_after)
     src, con = small
     base, files = split_copy(src, "payment", 5, others=("film_customer", "rental"))
     _add_bad_payments(base, files)
@@ -125,14 +129,16 @@ def test_payment_load_restart_and_rerun(spark, small):
     assert_same(out, con, jobs.PAYMENT_LOAD_SQL)
     again = jobs.load_payments(spark, base, root, checkpoint=os.path.join(root, "_second"))
     assert_same(again, con, jobs.PAYMENT_LOAD_SQL)
-    q = read_current(spark, root, jobs.QUARANTINE_COLUMNS, name="quarantine")
+    q = jobs.quarantined_payments(spark, root)
     reasons = {(r.payment_id, r.reason) for r in q.where("payment_id < 0").collect()}
     assert reasons == {(-1, "unknown_customer"), (-2, "unknown_rental")}
     assert {r.reason for r in q.select("reason").distinct().collect()} <= {"unknown_customer", "unknown_rental"}
     assert q.count() == q.distinct().count()
 
 
-def test_daily_revenue_restart(spark, small):
+@pytest.mark.parametrize("merge_after", [2, 100])
+def test_daily_revenue_restart(spark, small, monkeypatch, merge_after):
+    monkeypatch.setattr(versions, "MERGE_AFTER", merge_after)
     src, con = small
     base, files = split_copy(src, "payment", 4, others=("rental", "inventory"))
     later = hide(files[2:])
@@ -147,16 +153,22 @@ def test_daily_revenue_restart(spark, small):
     assert not os.path.exists(os.path.join(root, "_checkpoint", "state"))
 
 
-def test_daily_revenue_reads_only_the_id_ranges_of_a_batch(spark, small, monkeypatch):
+def test_a_batch_writes_only_its_own_payments(spark, small):
     src, con = small
-    monkeypatch.setattr(jobs, "ID_RANGE", 100)
-    base, _ = split_copy(src, "payment", 3, others=("rental", "inventory"))
-    root = _root()
-    out = jobs.daily_revenue_stream(spark, base, root, files_per_batch=1)
-    assert_same(out, con, jobs.DAILY_REVENUE_STREAM_SQL)
-    log = committed(spark, root).where("tbl = 'counted'")
-    first, last = ({r.part for r in log.where(f"tag = {tag}").collect()} for tag in (0, 2))
-    assert first - last
+    base, files = split_copy(src, "payment", 3, others=("film_customer", "rental", "inventory"))
+    # Ids far apart make no further folders.
+    for path in files:
+        table = pq.read_table(path)
+        ids = pc.multiply(table.column("payment_id"), 1 << 40)
+        pq.write_table(table.set_column(0, table.schema.field(0), ids), path)
+    rows = [pq.read_metadata(f).num_rows for f in files]
+    for run, name in ((jobs.load_payments, "checked"), (jobs.daily_revenue_stream, "counted")):
+        root = _root()
+        run(spark, base, root, files_per_batch=1)
+        parts = committed(spark, root).where(f"tbl = '{name}-0'").orderBy("tag").collect()
+        assert len(parts) == len(rows)
+        written = [spark.read.parquet(p.path).count() for p in parts]
+        assert all(0.9 * n < w <= n for n, w in zip(rows, written))
 
 
 def test_upsert_survives_a_crash_between_commit_and_checkpoint(spark, small, monkeypatch):
