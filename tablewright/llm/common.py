@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,6 +31,14 @@ def without(df: DataFrame, new: list[str], used: list[str]) -> DataFrame:
                        if c in used or not (c.lower() in names or c.startswith("_"))))
 
 
+def carrying(docs: DataFrame, used: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` after ``step``, which sees only the columns ``used``; all others come through as they are, whatever their names."""
+    rest = [c for c in docs.columns if c not in used]
+    kept = F.struct(*(F.col(f"`{c}`") for c in rest)) if rest else F.lit(None)
+    done = step(docs.select(*(c for c in docs.columns if c in used), kept.alias("others")))
+    return done.select(*(F.col(c) if c in used else F.col("others").getField(c).alias(c) for c in docs.columns))
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

@@ -103,18 +103,23 @@ def near_pairs(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, n
     return _forest(*(np.concatenate(side) for side in zip(*found)))
 
 
-def links(marks: DataFrame, radius: int) -> DataFrame:
-    """Edges (u, v) that connect the distinct ``fingerprint`` values within ``radius`` bits of each other."""
+def block_pairs(marks: DataFrame, radius: int) -> DataFrame:
+    """Pairs of blocks, ``a`` and ``b``, that may hold ``fingerprint`` values within ``radius`` bits of each other.
+
+    A dense tile has many blocks.  The numbers of its blocks are paired first, and each block meets its partners
+    under its own tile and number, so the work on one tile spreads over as many tasks as it has blocks.
+    """
     width = 64 // QUARTERS
     tile = F.array(*(
         F.bit_count(F.shiftrightunsigned("fingerprint", width * q).bitwiseAND(F.lit((1 << width) - 1))).cast("int")
         for q in range(QUARTERS)
     ))
     tiled = marks.withColumn("tile", tile)
-    sizes = tiled.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK / 2)).alias("blocks"))
+    # A row for each tile, of which there are at most (width + 1) ** QUARTERS.
+    sizes = written(tiled.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK / 2)).cast("int").alias("blocks")), "tile-sizes")
     blocks = written(
-        tiled.join(sizes, "tile")
-        .groupBy("tile", F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block"))
+        tiled.join(F.broadcast(sizes), "tile")
+        .groupBy("tile", F.pmod(F.xxhash64("fingerprint"), "blocks").cast("int").alias("block"))
         .agg(F.collect_list("fingerprint").alias("marks")),
         "tiles",
     )
@@ -126,9 +131,13 @@ def links(marks: DataFrame, radius: int) -> DataFrame:
     left = blocks.select("tile", F.col("block").alias("a_block"), F.col("marks").alias("a"), step.alias("step"))
     left = left.select("a_block", "a", F.col("tile").alias("a_tile"),
                        F.zip_with("tile", "step", lambda x, y: x + y).alias("tile"))
-    pairs = left.join(blocks.withColumnRenamed("marks", "b"), "tile")
-    pairs = pairs.filter((F.col("tile") != F.col("a_tile")) | (F.col("a_block") <= F.col("block"))).select("a", "b")
+    left = left.join(F.broadcast(sizes), "tile").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    left = left.filter((F.col("tile") != F.col("a_tile")) | (F.col("a_block") <= F.col("block")))
+    return left.join(blocks.withColumnRenamed("marks", "b"), ["tile", "block"]).select("a", "b")
 
+
+def links(marks: DataFrame, radius: int) -> DataFrame:
+    """Edges (u, v) that connect the distinct ``fingerprint`` values within ``radius`` bits of each other."""
     def run(batches):
         for batch in batches:
             sides = []
@@ -143,7 +152,7 @@ def links(marks: DataFrame, radius: int) -> DataFrame:
                 u, v = (np.concatenate(side) for side in zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
 
-    return pairs.mapInArrow(run, "u long, v long")
+    return block_pairs(marks, radius).mapInArrow(run, "u long, v long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, text: str = "text",

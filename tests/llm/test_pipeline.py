@@ -17,12 +17,14 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
 @pytest.mark.parametrize("rows", [ROWS, []])
 def test_stages_keep_the_columns_and_act(spark, rows):
-    docs = spark.createDataFrame([(*r, "x") for r in rows], f"{COLUMNS}, score string")
+    extra = ("_x", "score", "size", "lines", "others", "taken", "_key", "fingerprint")
+    docs = spark.createDataFrame([(*r, *(f"{n}{r[0]}" for n in extra)) for r in rows], ", ".join([COLUMNS, *(f"{n} string" for n in extra)]))
     seen = []
     for name, stage in corpus_pipeline.STAGES:
         out = written(stage(spark, docs, ""), "stage-test")
         if name != "packing":
-            assert out.columns == docs.columns
+            assert out.schema.names == docs.columns
+            assert all(r[n] == f"{n}{r['doc_id']}" for r in out.collect() for n in extra)
         docs = out
         seen.append({r["doc_id"] for r in docs.select("doc_id").collect()})
     assert dict(docs.dtypes)["ids"] == "binary"

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tablewright.llm import jobs, simhash
 from tablewright.llm.components import components
@@ -93,3 +94,25 @@ def test_one_row_of_each_group_stays(spark):
     kept = simhash.deduplicate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["text"].lower(), r["doc_id"]) for r in kept) == [
         ("a text of its own", 7), ("no other text is like this", None), ("one two three", 7), ("twice without a key", None)]
+
+
+def test_a_dense_tile_is_spread_over_tasks(spark, monkeypatch):
+    """Fingerprints with equal bit counts in all quarters: every two of their blocks meet, in many tasks."""
+    monkeypatch.setattr(simhash, "BLOCK", 64)
+    rng = np.random.default_rng(2)
+    marks = set()
+    while len(marks) < 800:
+        marks.add(sum(1 << 16 * q + int(b) for q in range(4) for b in rng.permutation(15)[:8]))
+    frame = spark.createDataFrame([(m,) for m in marks], "fingerprint long")
+    monkeypatch.setattr(simhash, "written", lambda df, label: df.persist())
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    pairs = simhash.block_pairs(frame, 2)
+    tasks = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    met = {frozenset((a, b)) for r in pairs.collect() for a in r["a"] for b in r["b"]}
+    for k, v in before.items():
+        spark.conf.set(k, v)
+    assert all(frozenset(p) in met for p in itertools.combinations(marks, 2))
+    assert len(tasks) > 8 and max(tasks) < sum(tasks) / 3
