@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import boilerplate, jobs, language, mixing, packing, simhash
-from tablewright.llm.common import read, written
+from tablewright.llm.common import carrying, read, written
 
 #: A text less like every known language than this is no prose in any of them.
 LEAST_LIKENESS = 0.15
@@ -18,24 +18,24 @@ LEAST_LIKENESS = 0.15
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the documents written in a language that the labelled documents show."""
-    found = language.identify(docs, language.profiles(docs))
+    known = language.profiles(docs)
     kept = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LIKENESS)
-    return found.filter(kept).select(*docs.columns)
+    return carrying(docs, ["text"], lambda texts: language.identify(texts, known).filter(kept))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop the lines that repeat across a source; all documents stay."""
-    return _resized(boilerplate.drop_repeated_lines(docs)).select(*docs.columns)
+    return _resized(carrying(docs, ["source", "text"], boilerplate.drop_repeated_lines))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return simhash.deduplicate(docs, jobs.SHINGLE, jobs.RADIUS).select(*docs.columns)
+    return simhash.deduplicate(docs, jobs.SHINGLE, jobs.RADIUS)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target shares."""
-    return _resized(mixing.draw(mixing.mix(docs, jobs.by_rank))).select(*docs.columns)
+    return carrying(docs, ["doc_id", "source", "text"], lambda rows: mixing.draw(mixing.mix(rows, jobs.by_rank)))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
