@@ -85,15 +85,25 @@ def encoder(ranks: str, rules: str) -> Encoder:
     return Encoder(ranks, rules)
 
 
+def planes(ids: bytes) -> bytes:
+    """32-bit numbers with their first bytes together, then their second bytes and so on, which compresses far better."""
+    return np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unplaned(stored: bytes) -> bytes:
+    """The numbers behind ``planes``."""
+    return np.frombuffer(stored, np.uint8).reshape(4, -1).T.tobytes()
+
+
 def pieces(docs: DataFrame, tokenizer: tuple[str, str], capacity: int = 2048, end: int = 0, text: str = "text",
-           key: str = "doc_id") -> DataFrame:
+           key: str = "doc_id", planar: bool = False) -> DataFrame:
     """Tokenize every text, add the id ``end``, and cut what is longer than ``capacity``.
 
     ``tokenizer`` holds the ranks and the rules of a byte-level BPE vocabulary, as for ``Encoder``.  Returns a row per
     piece: ``key``, ``piece`` (from 0), ``start`` (ids before it in its
     document), ``length`` and ``ids`` (little-endian unsigned 32-bit).  Only the
     first piece of a cut document may be shorter than ``capacity``.  A null text counts as empty
-    and gives the end id alone.
+    and gives the end id alone.  With ``planar``, ids are stored as ``planes`` for ``pack`` to restore.
     """
     rows = docs.select(key, F.coalesce(text, F.lit("")).alias("_text"))
     names = [key, "piece", "start", "length", "ids"]
@@ -106,7 +116,8 @@ def pieces(docs: DataFrame, tokenizer: tuple[str, str], capacity: int = 2048, en
                 ids = encode(value.as_py()) + last
                 total = len(ids) // 4
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)] if total > capacity else [0, total]
-                out += [(row, n, a, b - a, ids[4 * a:4 * b]) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                stored = planes if planar else bytes
+                out += [(row, n, a, b - a, stored(ids[4 * a:4 * b])) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             if out:
                 row, *columns = zip(*out)
                 kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
@@ -197,11 +208,12 @@ def plan(counts: dict[int, int], capacity: int) -> Rules:
     return Rules(*table.T)
 
 
-def pack(lengths: DataFrame, capacity: int = 2048, order: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
+def pack(lengths: DataFrame, capacity: int = 2048, order: tuple[str, ...] = ("doc_id", "piece"),
+         planar: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     Each sequence is filled from 0 without gaps.  ``order`` names columns that
-    tell pieces apart; rows equal in them may swap places.  A length that is null or
+    tell pieces apart; rows equal in them may swap places.  ``planar`` names a column of ``planes`` to restore.  A length that is null or
     out of range fails the run; an empty table gives an empty result.
     """
     stored = written(without(lengths, ["sequence_id", "offset"], list(order)), "pieces")
@@ -215,10 +227,10 @@ def pack(lengths: DataFrame, capacity: int = 2048, order: tuple[str, ...] = ("do
     def run(batches):
         for batch in batches:
             placed = rules.place(batch.column("length").to_numpy(), batch.column("_number").to_numpy())
-            kept = [n for n in batch.schema.names if n != "_number"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in kept), *map(pa.array, placed)], names=[*kept, "sequence_id", "offset"]
-            )
+            kept = {n: batch.column(n) for n in batch.schema.names if n != "_number"}
+            if planar:
+                kept[planar] = pa.array([unplaned(v) for v in kept[planar].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*kept.values(), *map(pa.array, placed)], names=[*kept, "sequence_id", "offset"])
 
     schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long")
     return numbered.select(*schema.names[:-2], "_number").mapInArrow(run, schema)

@@ -93,6 +93,15 @@ def test_special_tokens_and_very_long_runs(text):
     assert max(map(len, encode.known)) <= packing.LONG
 
 
+def test_planes_are_restored(spark):
+    ids = np.array([0, 1, 255, 256, 50256, 2 ** 32 - 1], "<u4").tobytes()
+    assert packing.unplaned(packing.planes(ids)) == ids and packing.planes(b"") == packing.unplaned(b"") == b""
+    docs = spark.createDataFrame([(1, "some words " * 9), (2, None), (3, "more")], "doc_id long, text string")
+    plain = packing.pack(packing.pieces(docs, VOCABULARY, 8), 8)
+    planar = packing.pack(packing.pieces(docs, VOCABULARY, 8, planar=True), 8, planar="ids")
+    assert sorted(plain.select("doc_id", "piece", "ids").collect()) == sorted(planar.select("doc_id", "piece", "ids").collect())
+
+
 def test_empty_repeated_and_clashing_rows(spark):
     docs = spark.createDataFrame([(1, None, 5), (1, None, 5), (2, "", 5), (3, "word " * 9, 5)], "doc_id long, text string, offset int")
     rows = packing.pack(packing.pieces(docs, VOCABULARY, 4), 4).collect()
