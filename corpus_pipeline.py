@@ -40,7 +40,7 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences: the token ids of every piece and where they go."""
-    return packing.pack(packing.pieces(docs, jobs.vocabulary(), jobs.SEQUENCE), jobs.SEQUENCE)
+    return packing.pack(packing.pieces(docs, jobs.vocabulary(), jobs.SEQUENCE, planar=True), jobs.SEQUENCE, planar="ids")
 
 
 def _resized(docs: DataFrame) -> DataFrame:
