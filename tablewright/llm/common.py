@@ -12,6 +12,8 @@ from tablewright.session import fresh_dir
 
 #: Words are runs of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Most rows that go to Python at once where rows hold whole texts.
+BATCH = 500
 #: A hash is cut into 2 ** RANGE_BITS ranges of equal width.
 RANGE_BITS = 12
 
@@ -62,7 +64,17 @@ def sampled(df: DataFrame, key: str, count: int, total: int) -> DataFrame:
     return df.orderBy(mark, key).limit(count)
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+def small_batches(spark: SparkSession) -> None:
+    """Let this session send at most ``BATCH`` rows at once to Python, from now on; a lower setting stays.
+
+    Both sides hold a batch as a whole, and its texts may be long.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH:
+        spark.conf.set(name, str(BATCH))
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = BATCH) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so that what a task makes of long texts stays small."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):

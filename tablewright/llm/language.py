@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.llm.common import slices, without
+from tablewright.llm.common import slices, small_batches, without
 
 #: Places in a profile.
 PLACES = 300
@@ -84,6 +84,7 @@ def profiles(labelled: DataFrame, text: str = "text", lang: str = "lang", places
     Rows with a null text or language are left out.  What reaches the caller is
     ``places`` numbers per language.
     """
+    small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
 
     def count(batches):
@@ -155,6 +156,7 @@ def identify(docs: DataFrame, known: dict[str, np.ndarray], text: str = "text",
     nothing has been learned.  Equally near languages go to the first by name.  Repeated rows
     stay; an empty table gives an empty result.  Columns named like the new ones are replaced.
     """
+    small_batches(docs.sparkSession)
     plain = without(docs, ["lang_pred", "score"], [text])
 
     def run(batches):

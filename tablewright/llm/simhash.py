@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import slices, written
+from tablewright.llm.common import slices, small_batches, written
 from tablewright.llm.components import components
 
 QUARTERS = 4
@@ -58,6 +58,7 @@ def fingerprints(docs: DataFrame, shingle: int, text: str = "text", key: str = "
     repeats counted.  Fewer words than a shingle make one shingle; a null text
     or one without words has fingerprint 0.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(key, F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("_text"))
 
     def run(batches):
