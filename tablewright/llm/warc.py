@@ -2,14 +2,15 @@
 
 An archive starts with a skippable frame that holds the dictionary; every
 record is a frame of its own, so records can be read one by one.  Spark's text
-writer stores the frames: it keeps bytes as they are, commits whole files only
-and reaches any storage.  What it puts after each row is an empty skippable frame here.
+writer stores each archive as a row and a file: it keeps bytes as they are, commits whole files only
+and reaches any storage.  What it puts after the row is an empty skippable frame here.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 from collections.abc import Iterator
 
@@ -18,21 +19,23 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.common import sampled, written
+from tablewright.llm.common import sampled, small_batches, written
 
 DICTIONARY_MAGIC = 0x184D2A5D
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 #: An empty skippable frame.
 BETWEEN = struct.pack("<II", SKIPPABLE[0], 0).decode("ascii")
-#: Records in one archive at most; a reader holds one archive at a time.
-RECORDS = 1000
+#: An archive ends with the record that takes it over this size; a task holds one archive at a time.
+ARCHIVE_BYTES = 32 << 20
 #: Payloads, and characters of each, that the dictionary is trained on at most.
 SAMPLE, SAMPLE_CHARS, DICTIONARY_BYTES = 400, 20_000, 64 << 10
-VERSION = "WARC/1.1"
+VERSION, VERSIONS = "WARC/1.1", re.compile(r"WARC/(0\.\d+|1\.[01])")
+#: Record ids of pages that this module wrote.
+PAGE = re.compile(r"<urn:page:(-?\d+)>")
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
-          "payload binary, problem string")
+          "payload binary, problem string, record_id string, refers_to_record string, date string")
 
 
 def mark_revisits(pages: DataFrame, least: int = 0, key: str = "page_id", payload: str = "html") -> DataFrame:
@@ -86,27 +89,40 @@ def record(page: int | None, url: str | None, payload: bytes, refers_to: int | N
     return "\r\n".join(lines).encode("utf-8") + block + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, folder: str, date: str, level: int = 3) -> None:
-    """Write pages (as from ``mark_revisits``) as archives of at most 1000 records to a new ``folder``."""
+def write_archives(pages: DataFrame, folder: str, date: str, level: int = 3, size: int = ARCHIVE_BYTES) -> None:
+    """Write pages (as from ``mark_revisits``) to a new ``folder``, as archives that end once they exceed ``size`` bytes."""
     dictionary = train(pages)
+    leading = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
 
-    def frames(batches):
+    def archives(batches):
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         packer = zstandard.ZstdCompressor(level=level, dict_data=known)
-        leading, rows = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary, 0
+
+        def ended(frames: list[bytes]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([b"".join(frames)], pa.binary())], names=["archive"])
+
+        frames, held = [leading], 0
         for batch in batches:
-            out = []
             for page, url, payload, refers_to in zip(*(batch.column(n) for n in range(4))):
-                if rows % (RECORDS + 1) == 0:
-                    out.append(leading)
-                    rows += 1
-                out.append(packer.compress(record(page.as_py(), url.as_py(), payload.as_py(), refers_to.as_py(), date)))
-                rows += 1
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["frame"])
+                frames.append(packer.compress(record(page.as_py(), url.as_py(), payload.as_py(), refers_to.as_py(), date)))
+                held += len(frames[-1])
+                if held > size:
+                    yield ended(frames)
+                    frames, held = [leading], 0
+        if held:
+            yield ended(frames)
+
+    small_batches(pages.sparkSession)
+    pages.select("page_id", "url", "payload", "refers_to").mapInArrow(archives, "archive binary").select(
+        F.col("archive").cast("string")
+    ).write.option("lineSep", BETWEEN).option("maxRecordsPerFile", 1).text(folder)
 
-    pages.select("page_id", "url", "payload", "refers_to").mapInArrow(frames, "frame binary").select(
-        F.col("frame").cast("string")
-    ).write.option("lineSep", BETWEEN).option("maxRecordsPerFile", RECORDS + 1).text(folder)
+
+def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict:
+    """The dictionary of a leading frame, which may itself be compressed."""
+    if data.startswith(zstandard.FRAME_HEADER):
+        data = zstandard.ZstdDecompressor().decompressobj().decompress(data)
+    return zstandard.ZstdCompressionDict(data)
 
 
 def _frames(archive: memoryview) -> Iterator[bytes]:
@@ -116,8 +132,7 @@ def _frames(archive: memoryview) -> Iterator[bytes]:
         magic, length = struct.unpack("<II", archive[at:at + 8])
         if magic in SKIPPABLE:
             if magic == DICTIONARY_MAGIC and at == 0 and length:
-                known = zstandard.ZstdCompressionDict(bytes(archive[8:8 + length]))
-                reader = zstandard.ZstdDecompressor(dict_data=known)
+                reader = zstandard.ZstdDecompressor(dict_data=_dictionary(bytes(archive[8:8 + length])))
             at += 8 + length
             continue
         frame, parts = reader.decompressobj(), []
@@ -132,42 +147,82 @@ def _frames(archive: memoryview) -> Iterator[bytes]:
 
 
 def _number(urn: str | None) -> int | None:
-    digits = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(digits) if digits else None
+    found = PAGE.fullmatch(urn or "")
+    return int(found[1]) if found else None
+
+
+def _fields(lines: list[str]) -> dict[str, str]:
+    """Header fields by lower-case name; the first of a name counts, and indented lines go on with the one before."""
+    fields: dict[str, str] = {}
+    for line in re.sub(r"\n[ \t]+", " ", "\n".join(lines)).split("\n"):
+        name, colon, value = line.partition(":")
+        if colon:
+            fields.setdefault(name.strip().lower(), value.removeprefix(" "))
+    return fields
+
+
+def _matches(digest: str | None, data: bytes) -> bool:
+    """Whether ``data`` has this labelled digest; other algorithms than SHA-1 are not checked."""
+    name, _, value = (digest or "").strip().partition(":")
+    if name.lower() != "sha1":
+        return True
+    sha1 = hashlib.sha1(data)
+    return value.upper() in (base64.b32encode(sha1.digest()).decode(), sha1.hexdigest().upper())
 
 
 def parse(data: bytes) -> tuple:
-    """The fields of a record as in ``RECORD``; a record that breaks its own headers or lengths is refused."""
+    """The fields of a record as in ``RECORD``; a record that breaks its own headers, lengths or digests is refused.
+
+    The payload of an HTTP response is what follows the HTTP header, that of any other record its whole
+    block; a revisit has none.  HTTP length and payload digest are not checked where they need not
+    describe the stored bytes: in truncated records and under a transfer encoding.
+    """
     head, gap, rest = data.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8").split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    length = int(fields["Content-Length"])
+    fields = _fields(lines)
+    length, kind = int(fields["content-length"]), fields["warc-type"].strip().lower()
     block, end = rest[:length], rest[length:]
-    http, between, payload = block.partition(b"\r\n\r\n")
-    size = int(http.rpartition(b": ")[2])
-    kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    payload, size, whole = block, None, "warc-truncated" not in fields
+    if fields.get("content-type", "").strip().lower().startswith("application/http") and kind in ("response", "revisit"):
+        http, *after = re.split(rb"\r?\n\r?\n", block, maxsplit=1)
+        answer = _fields(http.decode("latin-1").splitlines())
+        payload = after[0] if after else b""
+        whole = whole and "transfer-encoding" not in answer
+        stated = answer.get("content-length", "").strip()
+        size = int(stated) if stated.isdecimal() else None
+    own = fields.get("warc-payload-digest")
     sound = {
-        "version": version == VERSION,
-        "type": kind in ("response", "revisit"),
-        "length": bool(gap and between) and len(block) == length and end == b"\r\n\r\n",
-        "payload length": len(payload) == (size if kind == "response" else 0),
-        "payload digest": kind == "revisit" or base64.b32encode(hashlib.sha1(payload).digest()).decode() == digest,
+        "version": VERSIONS.fullmatch(version) is not None,
+        "length": bool(gap) and len(block) == length and end == b"\r\n\r\n",
+        "block digest": _matches(fields.get("warc-block-digest"), block),
+        "payload length": kind == "revisit" or not whole or size in (None, len(payload)),
+        "payload digest": kind == "revisit" or not whole or _matches(own, payload),
     }
     if wrong := [name for name, right in sound.items() if not right]:
         raise ValueError(f"wrong {', '.join(wrong)}")
-    return (_number(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), kind, _number(fields.get("WARC-Refers-To")),
-            size, digest, payload if kind == "response" else None, None)
+    if kind == "revisit":
+        payload, digest = None, own and own.strip().rpartition(":")[2]
+    else:
+        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode("ascii")
+    url = fields.get("warc-target-uri")
+    if url and version != VERSION:
+        url = url.strip().removeprefix("<").removesuffix(">")  # earlier versions put it in brackets
+    name, earlier = (fields[f].strip() if f in fields else None for f in ("warc-record-id", "warc-refers-to"))
+    return (_number(name), url, kind, _number(earlier), size, digest, payload, None, name, earlier,
+            fields.get("warc-date", "").strip() or None)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the archives in ``folder``.
 
-    Columns: page_id, url, record_type, refers_to, payload_bytes, payload_digest (both of the full
-    payload), payload (null for a revisit) and problem.  A record that fails the checks gives a row
-    with ``problem`` only; so does an archive whose frames cannot be decoded, which ends there.
+    Archives of other programs are read too, with records of all types.  Columns: page_id and refers_to
+    (null unless ``write_archives`` named the records), url, record_type, payload_bytes and payload_digest
+    (both of the full payload, also in a revisit), payload (null for a revisit), problem, record_id,
+    refers_to_record and date.  A record that fails the checks gives a row with ``problem`` only; so does an
+    archive whose frames cannot be decoded, which ends there.
     """
     names = [f.split()[0] for f in RECORD.split(", ")]
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.string()]
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary(), *[pa.string()] * 4]
 
     def records(archive: memoryview) -> Iterator[tuple]:
         try:
@@ -175,9 +230,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 try:
                     yield parse(frame)
                 except (ValueError, KeyError) as wrong:
-                    yield (*[None] * 7, f"record: {wrong}")
+                    yield (*[None] * 7, f"record: {wrong}", *[None] * 3)
         except (ValueError, struct.error, zstandard.ZstdError) as wrong:
-            yield (*[None] * 7, f"archive: {wrong}")
+            yield (*[None] * 7, f"archive: {wrong}", *[None] * 3)
 
     def read(batches):
         def packed(rows: list[tuple]) -> pa.RecordBatch:
@@ -186,11 +241,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows: list[tuple] = []
+                held = 0
                 for row in records(memoryview(content.as_buffer())):
                     rows.append(row)
-                    if len(rows) == 100:
+                    held += len(row[6] or b"")
+                    if len(rows) == 100 or held > ARCHIVE_BYTES:
                         yield packed(rows)
-                        rows = []
+                        rows, held = [], 0
                 if rows:
                     yield packed(rows)
 

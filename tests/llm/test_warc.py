@@ -64,3 +64,52 @@ def test_broken_records_are_reported():
     for bad in (good.replace(b"payload", b"pay1oad"), good[:-1], good.replace(b"WARC/1.1", b"WARC/9"), b"", good + b"x"):
         with pytest.raises((ValueError, KeyError)):
             warc.parse(bad)
+
+
+def test_archives_of_other_programs(spark):
+    """Made-up records with headers in another order and case, other types, no HTTP length, and a packed dictionary."""
+    def framed(version, lines, block):
+        return "\r\n".join([version, *lines, f"content-length:{len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+
+    def sha1(data):
+        return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+
+    page = b"<p>caf\xc3\xa9</p>\r\n\r\n."
+    http = b"HTTP/1.1 200 OK\r\ncontent-length: %d\r\nServer: x\r\n no header\r\nSet-Cookie: a: 5\r\n\r\n" % len(page)
+    chunked = b"HTTP/1.1 200 OK\nTransfer-Encoding: chunked\nContent-Length: 3\n\n5\r\nhello\r\n0\r\n\r\n"
+    answer = "Content-Type: application/http; msgtype=response"
+    records = [
+        framed("WARC/1.0", ["WARC-Record-ID: <urn:uuid:0>", "WARC-Type: warcinfo", "WARC-Date: 2020-01-01T00:00:00Z"], b"software: x"),
+        framed("WARC/1.0", [answer, f"WARC-Payload-Digest: {sha1(page)}", "WARC-Target-URI: <http://a/>", "WARC-TYPE:response",
+                            f"WARC-Block-Digest: {sha1(http + page)}", "WARC-Record-ID: <urn:uuid:1>"], http + page),
+        framed("WARC/1.1", ["WARC-Type: request", "WARC-Record-ID: <urn:uuid:2>", "Content-Type: application/http"], b"GET / HTTP/1.1\r\n\r\n"),
+        framed("WARC/1.1", ["WARC-Type: response", answer, "WARC-Record-ID: <urn:uuid:3>", "WARC-Payload-Digest: sha1:of-the-text"], chunked),
+        framed("WARC/1.1", ["WARC-Type: revisit", "WARC-Record-ID: <urn:uuid:4>", "WARC-Refers-To: <urn:uuid:1>",
+                            f"WARC-Payload-Digest: {sha1(page)}"], b""),
+        framed("WARC/1.1", ["WARC-Type: resource", "WARC-Record-ID: <urn:uuid:5>", f"WARC-Block-Digest: {sha1(b'other')}"], b"text"),
+    ]
+    known = zstandard.train_dictionary(2000, [b"made up %d for the test %d" % (n, n * n) for n in range(2000)])
+    stored = zstandard.compress(known.as_bytes())
+    packer = zstandard.ZstdCompressor(dict_data=known)
+    folder = fresh_dir(spark, "other-archives").removeprefix("file:")
+    with open(f"{folder}/a.warc.zst", "wb") as f:
+        f.write(struct.pack("<II", warc.DICTIONARY_MAGIC, len(stored)) + stored + b"".join(map(packer.compress, records)))
+    *sound, broken = warc.read_archives(spark, folder).collect()
+    assert [r["record_type"] for r in sound] == ["warcinfo", "response", "request", "response", "revisit"]
+    assert [r["record_id"] for r in sound] == [f"<urn:uuid:{n}>" for n in range(5)]
+    assert sound[1]["url"] == "http://a/" and bytes(sound[1]["payload"]) == page and sound[1]["page_id"] is None
+    assert bytes(sound[0]["payload"]) == b"software: x" and sound[0]["date"] == "2020-01-01T00:00:00Z"
+    assert bytes(sound[3]["payload"]).startswith(b"5\r\nhello")
+    assert sound[4]["payload"] is None and sound[4]["refers_to_record"] == "<urn:uuid:1>"
+    assert f"sha1:{sound[4]['payload_digest']}" == sha1(page)
+    assert broken["problem"] == "record: wrong block digest"
+
+
+def test_archives_are_cut_by_size(spark):
+    pages = spark.createDataFrame([(n, "http://a", f"{n} " * 2000) for n in range(300)], "page_id long, url string, html string")
+    folder = f"{fresh_dir(spark, 'archive-test')}/warc"
+    warc.write_archives(warc.mark_revisits(pages.coalesce(1)), folder, jobs.CRAWL_DATE, size=4000)
+    files = spark.read.format("binaryFile").load(folder).select("length").collect()
+    assert len(files) > 2
+    got = warc.read_archives(spark, folder)
+    assert got.filter("problem is null").select("page_id").distinct().count() == got.count() == 300
