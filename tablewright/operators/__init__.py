@@ -8,9 +8,11 @@ from tablewright.operators.rows import (
 )
 from tablewright.operators.ranks import interpolated_quantiles, kth_smallest, lower_median
 from tablewright.operators.layout import write_range_clustered
+from tablewright.operators.differences import bag_difference
 from tablewright.operators.timeline import latest_before, running_totals
 
 __all__ = [
+    "bag_difference",
     "extreme_rows",
     "first_per_group",
     "interpolated_quantiles",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import parse_count
-from tablewright.operators import latest_per_key
+from tablewright.operators import bag_difference, latest_per_key
 from tablewright.operators.versions import changes, commit_version, current_parts, last_tag, read_changes, read_current
 from tablewright.session import fresh_dir
 from tablewright.sources import read_stream, read_table
@@ -271,6 +271,17 @@ def films_payment_load(spark: SparkSession, base: str) -> DataFrame:
     return load_payments(spark, base, fresh_dir(spark, "payment_load"))
 
 
+def reconcile_payments(raw: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Payments that the raw and the loaded table do not hold equally often: missing, extra, changed or repeated."""
+    return bag_difference(raw, loaded, "payment_id").withColumnsRenamed(
+        {"left_rows": "raw_rows", "right_rows": "loaded_rows"})
+
+
+def films_payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    loaded = load_payments(spark, base, fresh_dir(spark, "payment_reconciliation"))
+    return reconcile_payments(read_table(spark, base, "payment"), loaded)
+
+
 # ---------------------------------------------------------------- store revenue
 
 REVENUE_COLUMNS = "store_id int, day date, revenue decimal(28,2), payments bigint"
@@ -373,6 +384,19 @@ WHERE p.customer_id IN (SELECT customer_id FROM film_customer)
 QUALIFY row_number() OVER (PARTITION BY p.payment_id ORDER BY p.last_update DESC) = 1
 """
 
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH counted AS (
+  SELECT * EXCLUDE (side), count(*) FILTER (side = 'raw') AS raw_rows, count(*) FILTER (side = 'loaded') AS loaded_rows
+  FROM (SELECT *, 'raw' AS side FROM payment UNION ALL SELECT *, 'loaded' FROM ({PAYMENT_LOAD_SQL})) GROUP BY ALL),
+sides AS (
+  SELECT *, sum(raw_rows) OVER k AS raw_of_id, sum(loaded_rows) OVER k AS loaded_of_id
+  FROM counted WINDOW k AS (PARTITION BY payment_id))
+SELECT * EXCLUDE (raw_of_id, loaded_of_id),
+  CASE WHEN loaded_of_id = 0 THEN 'missing' WHEN raw_of_id = 0 THEN 'extra'
+       WHEN raw_rows > 0 AND loaded_rows > 0 THEN 'repeated' ELSE 'changed' END AS difference
+FROM sides WHERE raw_rows <> loaded_rows
+"""
+
 DAILY_REVENUE_STREAM_SQL = """
 WITH pay AS (SELECT * FROM payment QUALIFY row_number() OVER (PARTITION BY payment_id) = 1),
 st AS (SELECT r.rental_id, i.store_id FROM rental r JOIN inventory i ON r.inventory_id = i.inventory_id)
