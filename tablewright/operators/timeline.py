@@ -33,7 +33,8 @@ def running_totals(changes: DataFrame, keys: Sequence[str], at: str, amounts: Se
         (F.sum(a).over(inside) + F.coalesce(f"__before_{a}", F.lit(0))).alias(a) for a in amounts
     )
     # Every range has its entry; a left join leaves both readers of the moments alike, so they are worked out once.
-    return moments.join(before, [_KEY, _PART], "left").select(*keys, at, *totals)
+    # Merged, not broadcast: small groups have as many ranges as moments, and the window needs the same shuffle.
+    return moments.join(before.hint("merge"), [_KEY, _PART], "left").select(*keys, at, *totals)
 
 
 def latest_before(rows: DataFrame, at: str, facts: DataFrame, fact_at: str, keys: Sequence[str], order: str,

@@ -562,12 +562,13 @@ def comparable_sales(sales: DataFrame, days: int = 90, share: int = 10) -> DataF
     nothing = asked.select(*block, "value", F.lit(0).cast("long").alias("count"), F.lit(0).cast("decimal(28,2)").alias("total"))
     totals = running_totals(known.unionByName(nothing), block, "value", ["count", "total"], F.expr("value div 65536"))
     weight = F.col("sign") * F.col("side")
+    # Each sale asks dozens of times, which size estimates leave out: unhinted, these joins would send all that through the driver.
     found = (
-        asked.join(totals, [*block, "value"]).groupBy("unique_id")
+        asked.join(totals.hint("merge"), [*block, "value"]).groupBy("unique_id")
         .agg(F.sum(weight * F.col("count")).alias("comparables"), F.sum(weight * F.col("total")).alias("total"))
     )
     mean = F.try_divide(F.col("total").cast("double"), F.col("comparables").cast("double"))
-    return once.join(found, "unique_id", "left").select(
+    return once.join(found.hint("merge"), "unique_id", "left").select(
         "unique_id", "sold_on", PRICE, "comparables", mean.alias("mean_price"),
         F.try_divide(F.col(PRICE).cast("double"), mean).alias("price_ratio"))
 

@@ -67,3 +67,8 @@ def test_duplicate_numbering_uses_a_range_sort_not_a_key_window(spark, data_dir)
     windows = [b for b in text.split("\n\n") if re.match(r"\(\d+\) Window", b.strip())]
     # The only windows run over one row per sort partition, never over a duplicate group.
     assert windows and all("Input [2]: [__part" in b for b in windows)
+
+
+def test_comparable_sales_never_broadcast_what_each_sale_asks(spark, data_dir):
+    text = plan(housing.housing_comparable_sales(spark, os.path.join(data_dir, "sf0.001")))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
