@@ -10,6 +10,9 @@ broadcasts a side only when its measured size is under the threshold.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -1074,53 +1077,97 @@ FROM o LEFT JOIN film_customer c ON o.customer_id = c.customer_id WHERE o.due_at
 """
 
 
-#: Films of one customer that are paired with each other at once, about.
+#: Films of one customer that travel in one row at most.
 FILM_BLOCK = 500
+#: Rented films that one group of films is compared with at once, about.
+GROUP_FILMS = 8_000_000
 
 
 def rented_together(rental: DataFrame, inventory: DataFrame, top: int = 5, at_least: int = 2) -> DataFrame:
     """For each film the ``top`` others that most customers rented as well, by ``at_least`` customers or more.
 
+    Pairs of films are never shuffled.  The films are dealt to groups, and each customer's list of films is sent once to
+    every group that has one of them, where the pairs are counted film by film.  There are more groups
+    when the lists that one gets would grow too long.  A film whose customers' lists are too
+    long by themselves is counted over all tasks instead.
+
     Two films that ``at_least`` customers share are also shared by one who is
     not among the ``at_least - 1`` with the most films.  Those few, such as a
     house account that has rented everything, therefore give no pairs of their
-    own; they are only looked up for the pairs that the others give.  The films of any
-    other busy customer are cut into blocks, and each pair of blocks is worked out by itself.
+    own; they are only looked up for the pairs that the others give.
     """
-    rented = (
-        rental.select("customer_id", "inventory_id").distinct()
+    lists = (
+        rental.where("customer_id is not null").select("customer_id", "inventory_id")
         .join(inventory.select("inventory_id", "film_id"), "inventory_id")
-        .select("customer_id", "film_id").distinct()
+        .groupBy("customer_id").agg(F.array_sort(F.collect_set("film_id")).alias("films"))
     )
+    size = F.size("films")
+    # A group of one in 2 ** n films gets a list of k films with the chance 1 - (1 - 2 ** -n) ** k.
+    sent = [(1 << n, F.sum(size * (1 - F.pow(F.lit(1 - 0.5**n), size)))) for n in range(6, 16)]
+    groups = lists.agg(F.coalesce(*(F.when(films <= GROUP_FILMS, n) for n, films in sent), F.lit(1 << 16)).alias("groups"))
     busiest = (
-        rented.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films"))
-        .orderBy(F.desc("films"), "customer_id").limit(at_least - 1).select("customer_id")
+        lists.select("customer_id", size.alias("size")).orderBy(F.desc("size"), "customer_id").limit(at_least - 1)
+        .agg(F.collect_list("customer_id").alias("busiest"))
     )
-    others = rented.join(busiest, "customer_id", "left_anti")
-    blocks = others.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / FILM_BLOCK).cast("int").alias("blocks"))
-    cut = others.join(blocks, "customer_id").withColumn("own", F.pmod(F.hash("film_id"), "blocks")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = (
-        cut.select("customer_id", F.col("own").alias("left"), F.col("other").alias("right"), F.col("film_id").alias("a"))
-        .join(cut.select("customer_id", F.col("other").alias("left"), F.col("own").alias("right"), F.col("film_id").alias("b")),
-              ["customer_id", "left", "right"])
-        .where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    popular = (
+        lists.select(F.explode("films").alias("film_id"), size.alias("size")).groupBy("film_id").agg(F.sum("size").alias("size"))
+        .where(F.col("size") > GROUP_FILMS).agg(F.collect_list("film_id").alias("popular"))
     )
-    busy = rented.join(busiest, "customer_id", "left_semi").groupBy("film_id").agg(F.collect_set("customer_id").alias("by"))
-    both = F.size(F.array_intersect("a_by", "b_by"))
-    counted = (
-        pairs.join(busy.toDF("a", "a_by"), "a", "left").join(busy.toDF("b", "b_by"), "b", "left")
-        .withColumn("customers", F.col("shared") + F.when(F.col("a_by").isNull() | F.col("b_by").isNull(), 0).otherwise(both))
-        .where(F.col("customers") >= at_least)
+    known = lists.crossJoin(F.broadcast(groups)).crossJoin(F.broadcast(busiest)).crossJoin(F.broadcast(popular))
+
+    def group_of(film: Column) -> Column:
+        return F.pmod(F.hash(film), F.col("groups"))
+
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((size - 1) / FILM_BLOCK).cast("int")),
+                         lambda n: F.slice("films", n * FILM_BLOCK + 1, FILM_BLOCK))
+    dealt = (
+        known.where(size > 1).withColumn("dealt", F.array_except("films", "popular"))
+        .withColumn("group", F.explode(F.array_distinct(F.transform("dealt", group_of))))
+        .select("group", F.when(F.array_contains("busiest", F.col("customer_id")), F.col("customer_id")).alias("busy"),
+                F.filter("dealt", lambda film: group_of(film) == F.col("group")).alias("own"), F.explode(pieces).alias("films"))
     )
-    sides = F.array(F.struct(F.col("a").alias("film_id"), F.col("b").alias("other_film_id")),
-                    F.struct(F.col("b").alias("film_id"), F.col("a").alias("other_film_id")))
+    schema = "film_id long, position int, other_film_id long, customers long"
+
+    def count(group: pa.Table) -> pa.Table:
+        """The best companions of the group's own films."""
+        busy, own, films = (group[c].combine_chunks() for c in ("busy", "own", "films"))
+        ids, codes = np.unique(films.flatten().to_numpy(), return_inverse=True)
+        length = films.value_lengths().to_numpy().astype(np.int64)
+        start = np.cumsum(length) - length
+        usual = busy.is_null().to_numpy(zero_copy_only=False)
+        accounts = []
+        for account in busy.drop_null().unique():
+            has = np.zeros(len(ids), bool)
+            has[codes[np.repeat(pc.fill_null(pc.equal(busy, account), False).to_numpy(zero_copy_only=False), length)]] = True
+            accounts.append(has)
+        row = np.repeat(np.arange(len(length)), own.value_lengths().to_numpy())
+        film = np.searchsorted(ids, own.flatten().to_numpy())
+        film, row = film[usual[row]], row[usual[row]]
+        order = np.argsort(film, kind="stable")
+        wanted, first = np.unique(film[order], return_index=True)
+        found = []
+        for one, rows in zip(wanted, np.split(row[order], first[1:]), strict=False):
+            n = length[rows]
+            at = np.arange(n.sum()) + np.repeat(start[rows] - (np.cumsum(n) - n), n)
+            other, customers = np.unique(codes[at], return_counts=True)
+            for has in accounts:
+                if has[one]:
+                    customers += has[other]
+            kept = (other != one) & (customers >= at_least)
+            other, customers = other[kept], customers[kept]
+            best = np.lexsort((other, -customers))[:top]
+            found.append((np.full(len(best), ids[one]), np.arange(1, len(best) + 1, dtype=np.int32), ids[other[best]], customers[best]))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.empty(0, t) for t in ("i8", "i4", "i8", "i8")]
+        return pa.table(dict(zip(("film_id", "position", "other_film_id", "customers"), columns, strict=True)))
+
     best = Window.partitionBy("film_id").orderBy(F.desc("customers"), "other_film_id")
-    return (
-        counted.select(F.inline(sides), "customers")
+    rest = (
+        known.select(F.explode(F.array_intersect("films", "popular")).alias("film_id"), "films")
+        .select("film_id", F.explode("films").alias("other_film_id")).where("film_id <> other_film_id")
+        .groupBy("film_id", "other_film_id").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= at_least)
         .withColumn("position", F.row_number().over(best)).where(F.col("position") <= top)
-        .select("film_id", "position", "other_film_id", "customers")
     )
+    return dealt.groupBy("group").applyInArrow(count, schema).unionByName(rest)
 
 
 def films_rented_together(spark, base):

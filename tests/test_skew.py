@@ -100,3 +100,45 @@ def test_films_of_busy_customers_are_paired_in_blocks(spark, data_dir, monkeypat
     got = films.rented_together(rental, inventory)
     assert got.count() == 1500 and {r.customers for r in got.collect()} == {3}
     assert {r.other_film_id for r in got.where("film_id = 200").collect()} == {0, 1, 2, 3, 4}
+
+
+@pytest.mark.parametrize("at_least", [1, 2, 3])
+def test_films_of_many_customers_are_counted_over_all_tasks(spark, monkeypatch, at_least):
+    """Film 0, which everyone rented, is too popular for one group; all counts stay exact."""
+    monkeypatch.setattr(films, "GROUP_FILMS", 150)
+    rented = {c: {0, *((c * k) % 23 for k in range(1, 3 + c % 7))} for c in range(40)} | {40: set(range(23))}
+    inventory = spark.range(23).select(F.col("id").alias("inventory_id"), F.col("id").alias("film_id"))
+    rental = spark.createDataFrame([(c, f) for c, own in rented.items() for f in own], "customer_id long, inventory_id long")
+    expected = set()
+    for a in range(23):
+        shared = {b: sum({a, b} <= own for own in rented.values()) for b in range(23) if b != a}
+        best = sorted((-n, b) for b, n in shared.items() if n >= at_least)[:5]
+        expected |= {(a, place, b, -n) for place, (n, b) in enumerate(best, 1)}
+    assert {tuple(r) for r in films.rented_together(rental, inventory, at_least=at_least).collect()} == expected
+
+
+def test_pairs_of_films_are_not_shuffled():
+    """300 customers with 100 of 2000 films each have about 1.5 million pairs of films."""
+    logs = tempfile.mkdtemp(prefix="events-", dir="/tmp")
+    script = textwrap.dedent(f"""
+        import sys
+        sys.path.insert(0, {ROOT!r})
+        from pyspark.sql import functions as F
+        from tablewright.plans.films import rented_together
+        from tablewright.session import builder
+        spark = (builder(cores="4").config("spark.eventLog.enabled", "true").config("spark.eventLog.dir", {logs!r})
+                 .config("spark.eventLog.compress", "false").getOrCreate())
+        inventory = spark.range(2000).select(F.col("id").alias("inventory_id"), F.col("id").alias("film_id"))
+        rental = spark.range(30000).select((F.col("id") % 300).alias("customer_id"),
+                                           F.pmod(F.xxhash64("id"), F.lit(2000)).alias("inventory_id"))
+        rented_together(rental, inventory).collect()
+        spark.stop()
+    """)
+    out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600)
+    assert out.returncode == 0, out.stderr[-2000:]
+    written = []
+    for path in filter(os.path.isfile, glob.glob(os.path.join(logs, "**", "*"), recursive=True)):
+        with open(path) as fh:
+            ends = [event for event in map(json.loads, fh) if event.get("Event") == "SparkListenerTaskEnd"] if "local-" in path else []
+        written += [(e.get("Task Metrics") or {}).get("Shuffle Write Metrics", {}).get("Shuffle Records Written", 0) for e in ends]
+    assert 0 < sum(written) < 300_000
