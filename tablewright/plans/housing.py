housing_comparable_sales: shuffle each sale's bounds once

Symptom: comparing 257,500 sales (0.01 GB) shuffled 1265 MB, over a hundred times what was read.
Evidence: every bound was merged into moments, shuffled again for the running totals and a third time to be looked up, and half of all rows only served to leave out the sale's own parcel.
Fix: running_totals can keep the columns of each row, so a bound gets its total where it lies; a parcel's own sales are counted only if it was sold again within the period, else just the sale itself is taken off.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1879 -> 800 s, shuffle 13.30 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.23 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 772 -> 512 MB; at 6 GB of input CPU 9435 -> 3134 s, shuffle 66.19 -> 13.01 GB, spill 5.12 -> 0.00 GB, read 1.22 -> 1.35 GB, longest task 111 -> 37 s, peak JVM execution memory of a task 2114 -> 579 MB; with hot keys, at 1 GB of input CPU 1846 -> 801 s, shuffle 13.30 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.23 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 772 -> 512 MB.

@@ -523,16 +523,26 @@ def comparable_sales(sales: DataFrame, days: int = 90, share: int = 10) -> DataF
 
     No two sales are ever paired.  Days are joined into blocks of 1, 2, 4 and so on, of which a few make up
     any period.  In each block, running totals by value tell how many sales there are up to either end of
-    the wanted values, and their prices; the difference is the answer.  Sales of the same parcel are
-    counted in the same way and taken off.
+    the wanted values, and their prices; the difference is the answer.  Where a parcel was sold
+    again within ``days``, its sales are counted in the same way and taken off; elsewhere only the sale itself is.
     """
+    # Each span of time overlaps half of the next, so that two sales up to ``days`` apart share one.
+    span = F.floor(F.unix_date("sale_date_converted") / (days + 1))
+    resold = (
+        standardize_date(sales).where("sale_date_converted is not null and tax_district is not null")
+        .select("tax_district", "parcel_id", F.explode(F.array(span, span + 1)).alias("span"))
+        .groupBy("tax_district", "parcel_id", "span").agg(F.count(F.lit(1)).alias("entries"))
+        .where("entries > 1").select("tax_district", "parcel_id", F.lit(True).alias("resold")).distinct()
+    )
     dated = drop_duplicates(standardize_date(sales), CLEANED_KEYS).where("sale_date_converted is not null")
-    once = dated.where("tax_district is not null and total_value is not null").select(
+    district = F.struct("tax_district", F.lit("").alias("parcel_id"), F.lit(1).alias("sign"))
+    parcel = F.struct("tax_district", "parcel_id", F.lit(-1).alias("sign"))
+    once = dated.where("tax_district is not null and total_value is not null").join(resold, ["tax_district", "parcel_id"], "left").select(
         "unique_id", PRICE, F.col("sale_date_converted").alias("sold_on"), F.unix_date("sale_date_converted").alias("day"),
         F.col("total_value").alias("value"),
-        F.array(F.struct("tax_district", F.lit("").alias("parcel_id"), F.lit(1).alias("sign")),
-                F.struct("tax_district", "parcel_id", F.lit(-1).alias("sign"))).alias("groups"))
-    # Written once: the sales are read three times below.
+        F.when(F.col("resold"), F.array(district, parcel)).otherwise(F.array(district)).alias("groups"),
+        F.expr("resold is null and parcel_id is not null").alias("alone"))
+    # Written once: the sales are read several times below.
     folder = fresh_dir(sales.sparkSession, "comparable_sales")
     once.write.mode("append").parquet(folder)
     once = sales.sparkSession.read.schema(once.schema).parquet(folder)
@@ -540,7 +550,7 @@ def comparable_sales(sales: DataFrame, days: int = 90, share: int = 10) -> DataF
     block = ["tax_district", "parcel_id", "sign", "level", "block"]
     priced = once.where(F.col(PRICE).isNotNull()).select("day", "value", PRICE, F.inline("groups"))
     known = priced.select("*", F.posexplode(F.array(*(F.shiftright("day", n) for n in range(top)))).alias("level", "block")).select(
-        *block, "value", F.lit(1).cast("long").alias("count"), F.col(PRICE).cast("decimal(28,2)").alias("total"))
+        *block, "value", F.lit(1).cast("long").alias("count"), F.col(PRICE).alias("total"))
 
     def ends(level: int) -> list[Column]:
         """The blocks that a period takes at a level: the first if it is odd, and the one before the end if the end is odd."""
@@ -558,16 +568,22 @@ def comparable_sales(sales: DataFrame, days: int = 90, share: int = 10) -> DataF
         .select("unique_id", "bound", "blocks", F.inline("groups"))
         .select("unique_id", "bound.*", "tax_district", "parcel_id", "sign", F.inline("blocks"))
     )
-    # Bounds join the totals as moments of their own, without a sale.
-    nothing = asked.select(*block, "value", F.lit(0).cast("long").alias("count"), F.lit(0).cast("decimal(28,2)").alias("total"))
-    totals = running_totals(known.unionByName(nothing), block, "value", ["count", "total"], F.expr("value div 65536"))
-    weight = F.col("sign") * F.col("side")
-    # Each sale asks dozens of times, which size estimates leave out: unhinted, these joins would send all that through the driver.
+    # Each bound is a row without a sale that keeps what it is asked for.
+    bounds = asked.select(*block, "value", F.lit(0).cast("long").alias("count"), F.lit(0).cast(PRICE_TYPE).alias("total"),
+                          "unique_id", (F.col("sign") * F.col("side")).alias("weight"))
+    # Shorter blocks hold fewer sales, so their ranges of values are wider.
+    part = F.expr(f"value div shiftleft(16384L, {top - 1} - level)")
+    totals = running_totals(known.unionByName(bounds, allowMissingColumns=True), block, "value", ["count", "total"], part,
+                            ["unique_id", "weight"])
+    itself = once.where(F.col("alone") & F.col(PRICE).isNotNull()).select(
+        "unique_id", F.lit(-1).cast("long").alias("count"), (-F.col(PRICE)).alias("total"))
     found = (
-        asked.join(totals.hint("merge"), [*block, "value"]).groupBy("unique_id")
-        .agg(F.sum(weight * F.col("count")).alias("comparables"), F.sum(weight * F.col("total")).alias("total"))
+        totals.where("weight is not null")
+        .select("unique_id", (F.col("weight") * F.col("count")).alias("count"), (F.col("weight") * F.col("total")).alias("total"))
+        .unionByName(itself).groupBy("unique_id").agg(F.sum("count").alias("comparables"), F.sum("total").alias("total"))
     )
     mean = F.try_divide(F.col("total").cast("double"), F.col("comparables").cast("double"))
+    # Size estimates leave out how often each sale asks: unhinted, this join could send all answers through the driver.
     return once.join(found.hint("merge"), "unique_id", "left").select(
         "unique_id", "sold_on", PRICE, "comparables", mean.alias("mean_price"),
         F.try_divide(F.col(PRICE).cast("double"), mean).alias("price_ratio"))

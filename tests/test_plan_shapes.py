@@ -72,3 +72,9 @@ def test_duplicate_numbering_uses_a_range_sort_not_a_key_window(spark, data_dir)
 def test_comparable_sales_never_broadcast_what_each_sale_asks(spark, data_dir):
     text = plan(housing.housing_comparable_sales(spark, os.path.join(data_dir, "sf0.001")))
     assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_comparable_sales_shuffle_each_bound_once(spark, data_dir):
+    text = plan(housing.housing_comparable_sales(spark, os.path.join(data_dir, "sf0.001")))
+    # Bounds meet the sales in ranges of values; they are not sent on to single values.
+    assert "hashpartitioning(__key" in text and not re.search(r"hashpartitioning\([^)]*\bvalue", text)

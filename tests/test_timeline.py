@@ -25,6 +25,18 @@ def test_running_totals_carry_over_ranges(spark):
         assert {(r["k"], r["at"]): r["n"] for r in got} == want and len(got) == len(want)
 
 
+def test_running_totals_of_rows_that_carry_columns(spark):
+    """Every row stays, also repeated ones and those without an id, and ties count in full."""
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "b", None]), rng.randrange(20), rng.randrange(-3, 4), rng.choice([n, None])) for n in range(200)]
+    rows += rows[:20]
+    want = [(k, at, i, sum(n for q, t, n, _ in rows if q == k and t <= at)) for k, at, _, i in rows]
+    df = spark.createDataFrame(rows, "k string, at int, n long, id int")
+    for width in (1, 7, 1000):
+        got = running_totals(df, ["k"], "at", ["n"], F.expr(f"at div {width}"), ["id"]).collect()
+        assert sorted(((r["k"], r["at"], r["id"], r["n"]) for r in got), key=repr) == sorted(want, key=repr)
+
+
 def test_latest_before_is_strictly_earlier(spark):
     rng = random.Random(2)
     start = dt.datetime(2020, 1, 1)
@@ -43,6 +55,37 @@ def test_latest_before_is_strictly_earlier(spark):
         ((i, plain(k, at)) for i, k, at in rows), key=repr)
 
 
+def test_comparable_sales_leave_out_the_parcel_itself(spark):
+    """Parcels sold again after a day, 90 or 91 days, sales without a parcel or a price, and a row that is there twice."""
+    rng = random.Random(4)
+    start = dt.date(2015, 1, 1)
+    rows = []
+    for parcel in [*"abcdefghijklmnop", None, None, ""]:
+        day = start + dt.timedelta(days=rng.randrange(150))
+        for gap in rng.choice([[0], [0], [0, 1], [0, 90], [0, 91], [0, 0, 300]]):
+            day += dt.timedelta(days=gap)
+            rows.append((len(rows), parcel, rng.choice([None, *range(1, 9)]), day.isoformat(), rng.choice(["A", "A", "B", None]),
+                         rng.choice([0, 95, 100, 105, 110, None])))
+    rows.append(rows[0])
+    table = spark.createDataFrame(rows, "unique_id long, parcel_id string, price int, sale_date string, tax_district string, total_value long")
+    table = table.select("*", F.col("price").cast("decimal(18,2)").alias("sale_price"), F.lit("x").alias("property_address"),
+                         F.col("unique_id").cast("string").alias("legal_reference"))
+
+    def near(a, b):
+        return (a[4] == b[4] and b[2] is not None and b[5] is not None and abs(a[5] - b[5]) <= a[5] // 10 and (a[1] is None or a[1] != b[1])
+                and abs(dt.date.fromisoformat(a[3]) - dt.date.fromisoformat(b[3])).days <= 90)
+
+    want = []
+    for a in rows:
+        if a[4] is not None and a[5] is not None:
+            # A repeated row asks twice.
+            found = [b[2] for b in rows if near(a, b)] * rows.count(a)
+            want.append((a[0], len(found), sum(found) / len(found) if found else None))
+    got = housing.comparable_sales(table).collect()
+    assert sorted((r["unique_id"], r["comparables"], r["mean_price"]) for r in got) == [(i, n, m and pytest.approx(m)) for i, n, m in sorted(want)]
+    assert any(n for _, n, _ in want)
+
+
 def test_flights_over_midnight_count_on_every_day(spark):
     day = dt.datetime(2023, 5, 1)
     hours = [("A", 23, 50), ("A", 23, 24), ("A", 24, 25), ("A", 30, 30), ("A", 31, 30), ("A", None, 3), ("B", 0, 24)]
