films_stock_outs: merge and count changes in one shuffle

Symptom: finding the stock-outs of 100,000 rentals shuffled 14 MB, several times the size of the rentals.
Evidence: changes went to single moments first, then to ranges of a day, of which there were almost as many as changes, and then to their film to see when a stock-out ends.
Fix: running_totals deals changes out by range once and merges them there, and tells what each moment itself adds; starts and ends of stock-outs follow from that and are only summed up by film. Ranges are 30 days long.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 475 -> 321 s, shuffle 1.50 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 534 -> 610 MB; at 6 GB of input CPU 1788 -> 968 s, shuffle 9.35 -> 3.17 GB, spill 0.08 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 2017 -> 1413 MB; with hot keys, at 1 GB of input CPU 407 -> 319 s, shuffle 1.23 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 534 -> 610 MB.

@@ -17,25 +17,28 @@ _KEY, _PART = "__key", "__part"
 
 def running_totals(changes: DataFrame, keys: Sequence[str], at: str, amounts: Sequence[str], part: Column,
                    carried: Sequence[str] = ()) -> DataFrame:
-    """For each group and value of ``at`` the totals of ``amounts`` up to and with it.
+    """For each group and value of ``at`` the totals of ``amounts`` up to and with it, and as ``own_<amount>`` what it adds itself.
 
     ``part`` gives the range that a row falls in: it must not fall as ``at`` rises.  Rows with equal keys
     and ``at`` become one; with ``carried`` columns, every row stays and keeps these.  Null keys form groups of their own.
     """
     rows = changes.select(F.struct(*keys).alias(_KEY), part.alias(_PART), at, *amounts, *carried)
     if not carried:
-        rows = rows.groupBy(_KEY, _PART, at).agg(*(F.sum(a).alias(a) for a in amounts))
+        # Dealt by range first, the rows are merged, summed up and counted on where they lie.
+        rows = rows.repartition(_KEY, _PART).groupBy(_KEY, _PART, at).agg(*(F.sum(a).alias(a) for a in amounts))
     earlier = Window.partitionBy(_KEY).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     before = (
         rows.groupBy(_KEY, _PART).agg(*(F.sum(a).alias(a) for a in amounts))
         .select(_KEY, _PART, *(F.sum(a).over(earlier).alias(f"__before_{a}") for a in amounts))
     )
     inside = Window.partitionBy(_KEY, _PART).orderBy(at)
-    within = rows.select(_KEY, _PART, at, *carried, *(F.sum(a).over(inside).alias(a) for a in amounts))
+    own = [f"own_{a}" for a in amounts]
+    within = rows.select(_KEY, _PART, at, *carried, *(F.col(a).alias(o) for a, o in zip(amounts, own, strict=True)),
+                         *(F.sum(a).over(inside).alias(a) for a in amounts))
     totals = ((F.col(a) + F.coalesce(f"__before_{a}", F.lit(0))).alias(a) for a in amounts)
     # Every range has its entry; a left join leaves both readers of merged rows alike, so they are worked out once.
-    # Merged, not broadcast: small groups have as many ranges as moments, and the window needs the same shuffle.
-    return within.join(before.hint("merge"), [_KEY, _PART], "left").select(f"{_KEY}.*", at, *carried, *totals)
+    # Joined by merging, not broadcast: small groups have as many ranges as moments, and the window needs the same shuffle.
+    return within.join(before.hint("merge"), [_KEY, _PART], "left").select(f"{_KEY}.*", at, *carried, *own, *totals)
 
 
 def latest_before(rows: DataFrame, at: str, facts: DataFrame, fact_at: str, keys: Sequence[str], order: str,

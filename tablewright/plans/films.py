@@ -1317,18 +1317,16 @@ def stock_outs(inventory: DataFrame, rental: DataFrame, as_of: str = "2021-01-01
     films = ["store_id", "film_id"]
     copies = inventory.select("inventory_id", *films)
     owned = copies.groupBy(*films).agg(F.count(F.lit(1)).alias("copies"))
-    changes = absences.join(copies, "inventory_id").select(*films, F.inline(F.array(
+    changes = absences.join(copies.join(owned, films), "inventory_id").select(*films, "copies", F.inline(F.array(
         F.struct(F.col("from").alias("at"), F.lit(1).cast("long").alias("change")),
         F.struct(F.col("to").alias("at"), F.lit(-1).cast("long").alias("change")))))
-    missing = running_totals(changes, films, "at", ["change"], F.expr("at div 86400000000")).join(owned, films)
-    order = Window.partitionBy(*films).orderBy("at")
-    none_left = F.col("change") == F.col("copies")
-    gone = (
-        missing.select(*films, "at", none_left.alias("none_left"), F.lag(none_left, 1, False).over(order).alias("before"),
-                       F.lead("at").over(order).alias("until"))
-        .where("none_left").groupBy(*films)
-        .agg(F.count_if(~F.col("before")).alias("stock_outs"), (F.sum(F.col("until") - F.col("at")) / F.lit(3_600_000_000)).alias("hours_out"))
-    )
+    # Ranges of 30 days: a film has few changes a day.
+    missing = running_totals(changes, [*films, "copies"], "at", ["change"], F.expr("at div (30 * 86400000000)"))
+    none_left, before = F.col("change") == F.col("copies"), F.col("change") - F.col("own_change") == F.col("copies")
+    # Only the starts and ends of stock-outs count: the ends less the starts are the time out.
+    time = F.when(none_left, -F.col("at")).otherwise(F.col("at")).cast("decimal(20,0)")
+    gone = missing.where(none_left != before).groupBy(*films).agg(
+        F.count_if(none_left).alias("stock_outs"), (F.sum(time).cast("long") / F.lit(3_600_000_000)).alias("hours_out"))
     return owned.join(gone, films, "left").select(
         *films, "copies", F.coalesce("stock_outs", F.lit(0)).alias("stock_outs"), F.coalesce("hours_out", F.lit(0.0)).alias("hours_out"))
 

@@ -78,3 +78,10 @@ def test_comparable_sales_shuffle_each_bound_once(spark, data_dir):
     text = plan(housing.housing_comparable_sales(spark, os.path.join(data_dir, "sf0.001")))
     # Bounds meet the sales in ranges of values; they are not sent on to single values.
     assert "hashpartitioning(__key" in text and not re.search(r"hashpartitioning\([^)]*\bvalue", text)
+
+
+def test_stock_outs_shuffle_changes_by_range_only(spark, data_dir):
+    text = plan(films.films_stock_outs(spark, os.path.join(data_dir, "sf0.001")))
+    # Changes are merged and counted on where they lie: neither sent to single moments nor gathered by film.
+    assert "REPARTITION_BY_COL" in text and not re.search(r"hashpartitioning\([^)]*\bat#", text)
+    assert not re.search(r"windowspecdefinition\(store_id", text)

@@ -23,6 +23,7 @@ def test_running_totals_carry_over_ranges(spark):
     for width in (1, 7, 1000):
         got = running_totals(df, ["k"], "at", ["n"], F.expr(f"at div {width}")).collect()
         assert {(r["k"], r["at"]): r["n"] for r in got} == want and len(got) == len(want)
+        assert {(r["k"], r["at"]): r["own_n"] for r in got} == {(k, at): sum(n for q, t, n in rows if (q, t) == (k, at)) for k, at, _ in rows}
 
 
 def test_running_totals_of_rows_that_carry_columns(spark):
@@ -86,6 +87,30 @@ def test_comparable_sales_leave_out_the_parcel_itself(spark):
     assert any(n for _, n, _ in want)
 
 
+def test_stock_outs_day_by_day(spark):
+    """Rentals that touch, overlap or end before they begin, a copy that is listed twice, and copies without a film."""
+    rng = random.Random(5)
+    start = dt.datetime(2020, 1, 1)
+    copies = [(n, rng.choice([1, 2]), n // 3) for n in range(30)] + [(0, 1, 50), (0, 1, 50), (40, 1, None), (41, None, 1)]
+    rentals = []
+    for copy in [*range(30), 0, 40, 41, 99]:
+        day = rng.randrange(20)
+        while day < 200:
+            back = day + rng.choice([-1, 0, 5, 20, 60])
+            rentals.append((copy, start + dt.timedelta(days=day), start + dt.timedelta(days=back)))
+            day = max(day, back) + rng.choice([0, 0, 1, 3])
+    out = {c: {d for i, a, b in rentals if i == c for d in range((a - start).days, (b - start).days)} for c, *_ in copies}
+    want = []
+    for film in {c[1:] for c in copies}:
+        own = [c[0] for c in copies if c[1:] == film]
+        gone = set.intersection(*(out[c] for c in own)) if None not in film else set()
+        want.append((*film, len(own), len([d for d in gone if d - 1 not in gone]), 24.0 * len(gone)))
+    got = films.stock_outs(spark.createDataFrame(copies, "inventory_id long, store_id int, film_id long"),
+                           spark.createDataFrame(rentals, "inventory_id long, rental_date timestamp_ntz, return_date timestamp_ntz")).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == sorted(want, key=repr)
+    assert max(w[3] for w in want) > 1
+
+
 def test_flights_over_midnight_count_on_every_day(spark):
     day = dt.datetime(2023, 5, 1)
     hours = [("A", 23, 50), ("A", 23, 24), ("A", 24, 25), ("A", 30, 30), ("A", 31, 30), ("A", None, 3), ("B", 0, 24)]
