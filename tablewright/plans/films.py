@@ -1077,19 +1077,18 @@ FROM o LEFT JOIN film_customer c ON o.customer_id = c.customer_id WHERE o.due_at
 """
 
 
-#: Films of one customer that travel in one row at most.
+#: Films of one customer that travel in one row at most, on one side of the pairs.
 FILM_BLOCK = 500
-#: Rented films that one group of films is compared with at once, about.
+#: Rented films that are compared with each other at once, at most about.
 GROUP_FILMS = 8_000_000
 
 
 def rented_together(rental: DataFrame, inventory: DataFrame, top: int = 5, at_least: int = 2) -> DataFrame:
     """For each film the ``top`` others that most customers rented as well, by ``at_least`` customers or more.
 
-    Pairs of films are never shuffled.  The films are dealt to groups, and each customer's list of films is sent once to
-    every group that has one of them, where the pairs are counted film by film.  There are more groups
-    when the lists that one gets would grow too long.  A film whose customers' lists are too
-    long by themselves is counted over all tasks instead.
+    Pairs of films are never shuffled.  The films are dealt into parts, and for every two parts the customers' films
+    of both meet in one group, where the pairs are counted.  So a film is sent once for each part that its customer has
+    films of.  Each group passes on only the best companions of a film.  More rentals make more parts, not larger groups.
 
     Two films that ``at_least`` customers share are also shared by one who is
     not among the ``at_least - 1`` with the most films.  Those few, such as a
@@ -1102,72 +1101,68 @@ def rented_together(rental: DataFrame, inventory: DataFrame, top: int = 5, at_le
         .groupBy("customer_id").agg(F.array_sort(F.collect_set("film_id")).alias("films"))
     )
     size = F.size("films")
-    # A group of one in 2 ** n films gets a list of k films with the chance 1 - (1 - 2 ** -n) ** k.
-    sent = [(1 << n, F.sum(size * (1 - F.pow(F.lit(1 - 0.5**n), size)))) for n in range(6, 16)]
-    groups = lists.agg(F.coalesce(*(F.when(films <= GROUP_FILMS, n) for n, films in sent), F.lit(1 << 16)).alias("groups"))
+    parts = lists.agg(F.greatest(F.lit(8), F.ceil(F.sum(size) * 4 / GROUP_FILMS)).cast("int").alias("parts"))
     busiest = (
         lists.select("customer_id", size.alias("size")).orderBy(F.desc("size"), "customer_id").limit(at_least - 1)
         .agg(F.collect_list("customer_id").alias("busiest"))
     )
-    popular = (
-        lists.select(F.explode("films").alias("film_id"), size.alias("size")).groupBy("film_id").agg(F.sum("size").alias("size"))
-        .where(F.col("size") > GROUP_FILMS).agg(F.collect_list("film_id").alias("popular"))
-    )
-    known = lists.crossJoin(F.broadcast(groups)).crossJoin(F.broadcast(busiest)).crossJoin(F.broadcast(popular))
-
-    def group_of(film: Column) -> Column:
-        return F.pmod(F.hash(film), F.col("groups"))
-
-    pieces = F.transform(F.sequence(F.lit(0), F.floor((size - 1) / FILM_BLOCK).cast("int")),
-                         lambda n: F.slice("films", n * FILM_BLOCK + 1, FILM_BLOCK))
-    dealt = (
-        known.where(size > 1).withColumn("dealt", F.array_except("films", "popular"))
-        .withColumn("group", F.explode(F.array_distinct(F.transform("dealt", group_of))))
-        .select("group", F.when(F.array_contains("busiest", F.col("customer_id")), F.col("customer_id")).alias("busy"),
-                F.filter("dealt", lambda film: group_of(film) == F.col("group")).alias("own"), F.explode(pieces).alias("films"))
+
+    def part_of(film: Column) -> Column:
+        return F.pmod(F.hash(film), F.col("parts"))
+
+    blocks = F.transform(F.array_distinct(F.transform("films", part_of)), lambda part: F.struct(
+        part.alias("part"), F.filter("films", lambda film: part_of(film) == part).alias("films")))
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((F.size("b.films") - 1) / FILM_BLOCK).cast("int")),
+                         lambda n: F.slice("b.films", n * FILM_BLOCK + 1, FILM_BLOCK))
+    met = (
+        lists.where(size > 1).withColumn("parts", parts.scalar()).withColumn("busiest", busiest.scalar())
+        .select(F.when(F.array_contains("busiest", F.col("customer_id")), F.col("customer_id")).alias("busy"), blocks.alias("blocks"))
+        .select("busy", "blocks", F.explode("blocks").alias("a")).select("busy", "a", F.explode("blocks").alias("b"))
+        .where("a.part < b.part or a.part = b.part and size(a.films) > 1")
+        .select(F.col("a.part").alias("one"), F.col("b.part").alias("two"), "busy", F.col("a.films").alias("left"), F.explode(pieces).alias("right"))
     )
-    schema = "film_id long, position int, other_film_id long, customers long"
 
     def count(group: pa.Table) -> pa.Table:
-        """The best companions of the group's own films."""
-        busy, own, films = (group[c].combine_chunks() for c in ("busy", "own", "films"))
-        ids, codes = np.unique(films.flatten().to_numpy(), return_inverse=True)
-        length = films.value_lengths().to_numpy().astype(np.int64)
-        start = np.cumsum(length) - length
+        """The best companions that the films of either part have in the other."""
+        busy, left, right = (group[c].combine_chunks() for c in ("busy", "left", "right"))
+        ids, codes = np.unique(np.concatenate([left.flatten().to_numpy(), right.flatten().to_numpy()]), return_inverse=True)
+        sides = [(codes[:len(left.flatten())], left.value_lengths().to_numpy().astype(np.int64)),
+                 (codes[len(left.flatten()):], right.value_lengths().to_numpy().astype(np.int64))]
         usual = busy.is_null().to_numpy(zero_copy_only=False)
         accounts = []
         for account in busy.drop_null().unique():
+            rows = pc.fill_null(pc.equal(busy, account), False).to_numpy(zero_copy_only=False)
             has = np.zeros(len(ids), bool)
-            has[codes[np.repeat(pc.fill_null(pc.equal(busy, account), False).to_numpy(zero_copy_only=False), length)]] = True
+            for films, length in sides:
+                has[films[np.repeat(rows, length)]] = True
             accounts.append(has)
-        row = np.repeat(np.arange(len(length)), own.value_lengths().to_numpy())
-        film = np.searchsorted(ids, own.flatten().to_numpy())
-        film, row = film[usual[row]], row[usual[row]]
-        order = np.argsort(film, kind="stable")
-        wanted, first = np.unique(film[order], return_index=True)
         found = []
-        for one, rows in zip(wanted, np.split(row[order], first[1:]), strict=False):
-            n = length[rows]
-            at = np.arange(n.sum()) + np.repeat(start[rows] - (np.cumsum(n) - n), n)
-            other, customers = np.unique(codes[at], return_counts=True)
-            for has in accounts:
-                if has[one]:
-                    customers += has[other]
-            kept = (other != one) & (customers >= at_least)
-            other, customers = other[kept], customers[kept]
-            best = np.lexsort((other, -customers))[:top]
-            found.append((np.full(len(best), ids[one]), np.arange(1, len(best) + 1, dtype=np.int32), ids[other[best]], customers[best]))
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.empty(0, t) for t in ("i8", "i4", "i8", "i8")]
-        return pa.table(dict(zip(("film_id", "position", "other_film_id", "customers"), columns, strict=True)))
+        for (own, owned), (films, length) in [sides] if group["one"][0] == group["two"][0] else [sides, sides[::-1]]:
+            start = np.cumsum(length) - length
+            row = np.repeat(np.arange(len(owned)), owned)
+            film, row = own[usual[row]], row[usual[row]]
+            order = np.argsort(film, kind="stable")
+            wanted, first = np.unique(film[order], return_index=True)
+            for one, rows in zip(wanted, np.split(row[order], first[1:]), strict=False):
+                n = length[rows]
+                at = np.arange(n.sum()) + np.repeat(start[rows] - (np.cumsum(n) - n), n)
+                other, customers = np.unique(films[at], return_counts=True)
+                for has in accounts:
+                    if has[one]:
+                        customers += has[other]
+                kept = (other != one) & (customers >= at_least)
+                other, customers = other[kept], customers[kept]
+                best = np.lexsort((other, -customers))[:top]
+                found.append((np.full(len(best), ids[one]), ids[other[best]], customers[best]))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.empty(0, "i8")] * 3
+        return pa.table(dict(zip(("film_id", "other_film_id", "customers"), columns, strict=True)))
 
     best = Window.partitionBy("film_id").orderBy(F.desc("customers"), "other_film_id")
-    rest = (
-        known.select(F.explode(F.array_intersect("films", "popular")).alias("film_id"), "films")
-        .select("film_id", F.explode("films").alias("other_film_id")).where("film_id <> other_film_id")
-        .groupBy("film_id", "other_film_id").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= at_least)
+    return (
+        met.groupBy("one", "two").applyInArrow(count, "film_id long, other_film_id long, customers long")
         .withColumn("position", F.row_number().over(best)).where(F.col("position") <= top)
+        .select("film_id", "position", "other_film_id", "customers")
     )
-    return dealt.groupBy("group").applyInArrow(count, schema).unionByName(rest)
 
 
 def films_rented_together(spark, base):

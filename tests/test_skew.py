@@ -136,9 +136,12 @@ def test_pairs_of_films_are_not_shuffled():
     """)
     out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600)
     assert out.returncode == 0, out.stderr[-2000:]
-    written = []
+    written, size = [], 0
     for path in filter(os.path.isfile, glob.glob(os.path.join(logs, "**", "*"), recursive=True)):
         with open(path) as fh:
             ends = [event for event in map(json.loads, fh) if event.get("Event") == "SparkListenerTaskEnd"] if "local-" in path else []
         written += [(e.get("Task Metrics") or {}).get("Shuffle Write Metrics", {}).get("Shuffle Records Written", 0) for e in ends]
+        size += sum((e.get("Task Metrics") or {}).get("Shuffle Write Metrics", {}).get("Shuffle Bytes Written", 0) for e in ends)
     assert 0 < sum(written) < 300_000
+    # A customer's films are sent once for each part of the catalogue, not the whole list with each few films.
+    assert size < 1_400_000
